@@ -46,35 +46,40 @@ def _vstring(v: Column, path: str) -> Column:
     return F.when(_vtype(v, path) == "STRING", F.try_variant_get(v, path, "string")).otherwise(F.lit(""))
 
 
-def parse_error_body(body: Column, fallback_message: Column) -> Column:
-    """struct(type, message, code) read from an error body.
+def parse_error_body(df: DataFrame, body: str = "error_body", fallback: str = "error_message") -> DataFrame:
+    """Add ``_p`` = struct(type, message, code) read from an error body.
 
     An ``error`` object gives its type, message and numeric code. Otherwise a
     top-level string code and message give type ``api_error``. Unparseable or
     null bodies give empty type and code and fall back to the logged message.
+    The body is parsed once into a variant column that later steps reuse.
     """
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    err_is_object = F.coalesce(_vtype(v, "$.error").startswith("OBJECT"), F.lit(False))
-    code_type = _vtype(v, "$.error.code")
+    v = F.col("_v")
+    typed = df.withColumn("_v", F.try_parse_json(F.col(body))).withColumns(
+        {
+            "_is_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
+            "_err_obj": F.coalesce(_vtype(v, "$.error").startswith("OBJECT"), F.lit(False)),
+            "_code_t": _vtype(v, "$.error.code"),
+            "_e_type": _vstring(v, "$.error.type"),
+            "_e_msg": _vstring(v, "$.error.message"),
+            "_e_code": F.try_variant_get(v, "$.error.code", "double"),
+            "_t_code": _vstring(v, "$.code"),
+            "_t_msg": _vstring(v, "$.message"),
+        }
+    )
+    code_t = F.col("_code_t")
     numeric_code = F.when(
-        code_type.isin(*NUMERIC_VARIANT_TYPES) | code_type.startswith("DECIMAL"),
-        F.try_variant_get(v, "$.error.code", "double").cast("long").cast("string"),
+        code_t.isin(*NUMERIC_VARIANT_TYPES) | code_t.startswith("DECIMAL"), F.col("_e_code").cast("long").cast("string")
     ).otherwise(F.lit(""))
-    top_code = _vstring(v, "$.code")
-    top_msg = _vstring(v, "$.message")
+    top_code, top_msg = F.col("_t_code"), F.col("_t_msg")
     unparsed = F.struct(
-        F.lit("").alias("type"), F.coalesce(fallback_message, F.lit("")).alias("message"), F.lit("").alias("code")
+        F.lit("").alias("type"), F.coalesce(F.col(fallback), F.lit("")).alias("message"), F.lit("").alias("code")
     )
-    return (
-        F.when(~is_object, unparsed)
+    parsed = (
+        F.when(~F.col("_is_obj"), unparsed)
         .when(
-            err_is_object,
-            F.struct(
-                _vstring(v, "$.error.type").alias("type"),
-                _vstring(v, "$.error.message").alias("message"),
-                numeric_code.alias("code"),
-            ),
+            F.col("_err_obj"),
+            F.struct(F.col("_e_type").alias("type"), F.col("_e_msg").alias("message"), numeric_code.alias("code")),
         )
         .otherwise(
             F.struct(
@@ -84,11 +89,12 @@ def parse_error_body(body: Column, fallback_message: Column) -> Column:
             )
         )
     )
+    return typed.withColumn("_p", parsed).drop("_v", "_is_obj", "_err_obj", "_code_t", "_e_type", "_e_msg", "_e_code", "_t_code", "_t_msg")
 
 
 def classify_errors(errors: DataFrame) -> DataFrame:
     """Add error_type, error_phase, error_owner, is_business_limited and error_code."""
-    parsed = errors.withColumn("_p", parse_error_body(F.col("error_body"), F.col("error_message")))
+    parsed = parse_error_body(errors)
     raw_type = F.col("_p.type")
     code = F.btrim(F.col("_p.code"))
     msg = F.lower(F.col("_p.message"))
