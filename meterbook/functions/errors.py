@@ -47,7 +47,7 @@ def _vstring(v: Column, path: str) -> Column:
 
 
 def parse_error_body(df: DataFrame, body: str = "error_body", fallback: str = "error_message") -> DataFrame:
-    """Add ``_p`` = struct(type, message, code) read from an error body.
+    """Add ``_type``, ``_msg`` and ``_raw_code`` read from an error body.
 
     An ``error`` object gives its type, message and numeric code. Otherwise a
     top-level string code and message give type ``api_error``. Unparseable or
@@ -57,8 +57,10 @@ def parse_error_body(df: DataFrame, body: str = "error_body", fallback: str = "e
     v = F.col("_v")
     typed = df.withColumn("_v", F.try_parse_json(F.col(body))).withColumns(
         {
-            "_is_obj": F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)),
-            "_err_obj": F.coalesce(_vtype(v, "$.error").startswith("OBJECT"), F.lit(False)),
+            # 0: not a JSON object, 1: has an ``error`` object, 2: other object.
+            "_shape": F.when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.lit(0))
+            .when(F.coalesce(_vtype(v, "$.error").startswith("OBJECT"), F.lit(False)), F.lit(1))
+            .otherwise(F.lit(2)),
             "_code_t": _vtype(v, "$.error.code"),
             "_e_type": _vstring(v, "$.error.type"),
             "_e_msg": _vstring(v, "$.error.message"),
@@ -67,67 +69,62 @@ def parse_error_body(df: DataFrame, body: str = "error_body", fallback: str = "e
             "_t_msg": _vstring(v, "$.message"),
         }
     )
-    code_t = F.col("_code_t")
-    numeric_code = F.when(
-        code_t.isin(*NUMERIC_VARIANT_TYPES) | code_t.startswith("DECIMAL"), F.col("_e_code").cast("long").cast("string")
-    ).otherwise(F.lit(""))
-    top_code, top_msg = F.col("_t_code"), F.col("_t_msg")
-    unparsed = F.struct(
-        F.lit("").alias("type"), F.coalesce(F.col(fallback), F.lit("")).alias("message"), F.lit("").alias("code")
-    )
-    parsed = (
-        F.when(~F.col("_is_obj"), unparsed)
-        .when(
-            F.col("_err_obj"),
-            F.struct(F.col("_e_type").alias("type"), F.col("_e_msg").alias("message"), numeric_code.alias("code")),
-        )
-        .otherwise(
-            F.struct(
-                F.when((top_code != "") | (top_msg != ""), F.lit("api_error")).otherwise(F.lit("")).alias("type"),
-                top_msg.alias("message"),
-                top_code.alias("code"),
-            )
-        )
-    )
-    return typed.withColumn("_p", parsed).drop("_v", "_is_obj", "_err_obj", "_code_t", "_e_type", "_e_msg", "_e_code", "_t_code", "_t_msg")
+    shape, code_t = F.col("_shape"), F.col("_code_t")
+    numeric = code_t.isin(*NUMERIC_VARIANT_TYPES) | code_t.startswith("DECIMAL")
+    top_any = (F.col("_t_code") != "") | (F.col("_t_msg") != "")
+    return typed.withColumns(
+        {
+            "_type": F.when(shape == 1, F.col("_e_type")).when((shape == 2) & top_any, F.lit("api_error")).otherwise(F.lit("")),
+            "_msg": F.when(shape == 1, F.col("_e_msg")).when(shape == 2, F.col("_t_msg")).otherwise(F.coalesce(F.col(fallback), F.lit(""))),
+            "_raw_code": F.when((shape == 1) & numeric, F.col("_e_code").cast("long").cast("string"))
+            .when(shape == 2, F.col("_t_code"))
+            .otherwise(F.lit("")),
+        }
+    ).drop("_v", "_shape", "_code_t", "_e_type", "_e_msg", "_e_code", "_t_code", "_t_msg")
+
+
+def _lookup(pairs: dict, key: Column) -> Column:
+    """``pairs[key]`` as a map lookup, so ``key`` is referenced once however many cases there are."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv]), key)
 
 
 def classify_errors(errors: DataFrame) -> DataFrame:
-    """Add error_type, error_phase, error_owner, is_business_limited and error_code."""
-    parsed = parse_error_body(errors)
-    raw_type = F.col("_p.type")
-    code = F.btrim(F.col("_p.code"))
-    msg = F.lower(F.col("_p.message"))
-    etype = (
-        F.when(raw_type.isin(*KNOWN_ERROR_TYPES), raw_type)
-        .when(code == CODE_INSUFFICIENT_BALANCE, F.lit("billing_error"))
-        .when(code.isin(*SUBSCRIPTION_CODES), F.lit("subscription_error"))
-        .otherwise(F.lit("api_error"))
+    """Add error_type, error_phase, error_owner, is_business_limited and error_code.
+
+    Each class is one lookup over the previous one (maps instead of CASE
+    chains), so filters that Catalyst pushes below the projection stay small.
+    """
+    parsed = parse_error_body(errors).withColumns(
+        {"_code": F.btrim(F.col("_raw_code")), "_msg": F.lower(F.col("_msg")), "error_code": F.col("_raw_code")}
+    ).drop("_raw_code")
+    code, msg = F.col("_code"), F.col("_msg")
+    code_types = {CODE_INSUFFICIENT_BALANCE: "billing_error", **{c: "subscription_error" for c in SUBSCRIPTION_CODES}}
+    etype = F.when(F.col("_type").isin(*KNOWN_ERROR_TYPES), F.col("_type")).otherwise(
+        F.coalesce(_lookup(code_types, code), F.lit("api_error"))
     )
     queue_hit = F.lit(False)
     for word in CALLER_QUEUE_WORDS:
         queue_hit = queue_hit | msg.contains(word)
-    phase = (
-        F.when(code.isin(*REQUEST_PHASE_CODES), F.lit("request"))
-        .when(etype == "authentication_error", F.lit("auth"))
-        .when(etype.isin("billing_error", "subscription_error", "invalid_request_error"), F.lit("request"))
-        .when(etype == "rate_limit_error", F.when(queue_hit, F.lit("request")).otherwise(F.lit("upstream")))
-        .when(etype.isin("upstream_error", "overloaded_error"), F.lit("upstream"))
-        .when(etype == "api_error", F.when(msg.contains(NO_ACCOUNTS_MESSAGE), F.lit("routing")).otherwise(F.lit("internal")))
-        .otherwise(F.lit("internal"))
+    by_type = F.create_map(
+        F.lit("authentication_error"), F.lit("auth"),
+        F.lit("billing_error"), F.lit("request"),
+        F.lit("subscription_error"), F.lit("request"),
+        F.lit("invalid_request_error"), F.lit("request"),
+        F.lit("rate_limit_error"), F.when(queue_hit, F.lit("request")).otherwise(F.lit("upstream")),
+        F.lit("upstream_error"), F.lit("upstream"),
+        F.lit("overloaded_error"), F.lit("upstream"),
+        F.lit("api_error"), F.when(msg.contains(NO_ACCOUNTS_MESSAGE), F.lit("routing")).otherwise(F.lit("internal")),
+    )
+    phase = F.when(code.isin(*REQUEST_PHASE_CODES), F.lit("request")).otherwise(
+        F.coalesce(F.try_element_at(by_type, F.col("error_type")), F.lit("internal"))
     )
+    owners = {"upstream": "provider", "request": "client", "auth": "client"}
     return (
         parsed.withColumn("error_type", etype)
         .withColumn("error_phase", phase)
-        .withColumn(
-            "error_owner",
-            F.when(F.col("error_phase") == "upstream", F.lit("provider"))
-            .when(F.col("error_phase").isin("request", "auth"), F.lit("client"))
-            .otherwise(F.lit("platform")),
-        )
+        .withColumn("error_owner", F.coalesce(_lookup(owners, F.col("error_phase")), F.lit("platform")))
         .withColumn("is_business_limited", code.isin(*BUSINESS_LIMITED_CODES))
-        .withColumn("error_code", F.col("_p.code"))
-        .drop("_p")
+        .drop("_type", "_code", "_msg")
     )
 
 
