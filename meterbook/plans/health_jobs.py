@@ -121,3 +121,52 @@ def probe_daily(spark: SparkSession, root: str) -> DataFrame:
 def platform_daily_report(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return H.platform_daily(H.usage_platform(accepted(t), t.plan_groups), classified_errors(t))
+
+
+def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-01", period="day", min_errors=5, now="2025-04-01") -> DataFrame:
+    """Scheduled digest per period as rows (period_start, section, key, value):
+    overview counts and rates, latency percentiles, the error types seen at
+    least ``min_errors`` times, and account health at report time.
+    """
+    t = tables(spark, root)
+    lo, hi = ts(start), ts(end)
+    usage = H.usage_platform(accepted(t).where(in_range("created_at", lo, hi)), t.plan_groups)
+    errors = classified_errors(t).where(in_range("created_at", lo, hi))
+    bucket = lambda c: F.date_trunc(period, c)
+    sla = H.sla_errors_frame(errors)
+    counts = usage.select(bucket("created_at").alias("p"), F.lit(1).alias("s"), F.lit(0).alias("e"), "duration_ms").unionByName(
+        sla.select(bucket("created_at").alias("p"), F.lit(0).alias("s"), (~F.col("is_business_limited")).cast("int").alias("e"), F.lit(None).cast("int").alias("duration_ms"))
+    ).groupBy("p").agg(
+        F.sum("s").alias("successes"), F.sum("e").alias("sla_errors"), F.percentile("duration_ms", [0.5, 0.99]).alias("_lat")
+    )
+    den = F.col("successes") + F.col("sla_errors")
+    overview = counts.select(
+        F.col("p").alias("period_start"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("overview").alias("section"), F.lit("successes").alias("key"), F.col("successes").cast("double").alias("value")),
+                F.struct(F.lit("overview").alias("section"), F.lit("sla_errors").alias("key"), F.col("sla_errors").cast("double").alias("value")),
+                F.struct(F.lit("overview").alias("section"), F.lit("sla").alias("key"), H.rate4(F.col("successes"), den).alias("value")),
+                F.struct(F.lit("latency").alias("section"), F.lit("duration_p50").alias("key"), F.col("_lat")[0].alias("value")),
+                F.struct(F.lit("latency").alias("section"), F.lit("duration_p99").alias("key"), F.col("_lat")[1].alias("value")),
+            )
+        ).alias("r"),
+    ).select("period_start", "r.*")
+    digest = (
+        sla.groupBy(bucket("created_at").alias("period_start"), F.col("error_type").alias("key"))
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+        .where(F.col("value") >= min_errors)
+        .select("period_start", F.lit("error_digest").alias("section"), "key", "value")
+    )
+    health = (
+        H.account_availability(t.upstream_accounts, ts(now))
+        .where(F.col("group_id").isNull())
+        .select(
+            F.lit(None).cast("timestamp").alias("period_start"),
+            F.explode(
+                F.array(*[F.struct(F.lit("account_health").alias("section"), F.concat(F.col("platform"), F.lit(f":{c}")).alias("key"), F.col(c).cast("double").alias("value")) for c in ("total", "available", "rate_limited", "overloaded", "error")])
+            ).alias("r"),
+        )
+        .select("period_start", "r.*")
+    )
+    return overview.unionByName(digest).unionByName(health)
