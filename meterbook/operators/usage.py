@@ -419,3 +419,21 @@ def last_activity(usage: DataFrame, users: DataFrame) -> DataFrame:
     """U15: last request time per user, null for users who never made one."""
     last = usage.groupBy("user_id").agg(F.max("created_at").alias("last_used_at"))
     return users.select(F.col("id").alias("user_id")).join(last, "user_id", "left")
+
+
+def group_margin(usage: DataFrame, groups: DataFrame, tz: str) -> DataFrame:
+    """Per group (null group is 0) and local day: revenue, supplier cost and margin."""
+    agg = usage.groupBy(F.coalesce(F.col("group_id"), F.lit(0).cast("long")).alias("group_id"), local_date("created_at", tz).alias("day")).agg(
+        money_sum("actual_cost").alias("revenue"), F.sum(account_cost()).alias("_supplier")
+    )
+    names = F.broadcast(groups.select(F.col("id").alias("group_id"), F.btrim("name").alias("group_name")))
+    margin = (F.col("revenue") - F.col("_supplier")).cast(MONEY)
+    return agg.join(names, "group_id", "left").select(
+        "group_id",
+        "day",
+        "group_name",
+        "revenue",
+        F.col("_supplier").cast(MONEY).alias("supplier_cost"),
+        margin.alias("margin"),
+        F.when(F.col("revenue") != 0, F.round(margin.cast("double") / F.col("revenue").cast("double") * 100, 2)).alias("margin_pct"),
+    )

@@ -96,3 +96,8 @@ def recent_rates(spark: SparkSession, root: str, now="2025-03-31 12:00") -> Data
 def last_activity(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return U.last_activity(t.usage_logs, t.app_users)
+
+
+def group_margin(spark: SparkSession, root: str, tz=DEFAULT_TZ) -> DataFrame:
+    t = tables(spark, root)
+    return U.group_margin(accepted(t), t.plan_groups, tz)
