@@ -9,7 +9,6 @@ rows converge to the same table as a full rebuild.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,27 +75,36 @@ def touched_hours(usage: DataFrame, since: Column, tz: str) -> DataFrame:
     return usage.where(F.col("created_at") >= since).select(local_floor("created_at", "hour", tz).alias("hour_start")).distinct()
 
 
-def refresh_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str, tz: str = DEFAULT_TZ, full: bool = False) -> dict:
+def _read_watermark(spark: SparkSession, path: str):
+    try:
+        row = spark.read.schema("watermark timestamp").json(path).first()
+    except Exception:
+        return None
+    return row["watermark"] if row else None
+
+
+def refresh_usage_rollups(
+    spark: SparkSession, usage: DataFrame, out_root: str, tz: str = DEFAULT_TZ, full: bool = False, arrived: DataFrame | None = None
+) -> dict:
     """R4: incremental refresh of the hourly, daily and active-user tables under ``out_root``.
 
-    Reads the watermark (latest ``created_at`` already folded in), re-reads
-    rows from 120 s before it, widens them to whole local days, recomputes
-    those days from every usage row in them, and overwrites exactly those day
-    partitions; a day left empty is overwritten with nothing, so its buckets
-    vanish. The new watermark is written last, so a stop before it only
-    repeats idempotent work.
+    Reads the watermark (latest ``created_at`` already folded in) and re-reads
+    rows from 120 s before it; ``arrived`` (the rows ingested since the last
+    run, whatever their ``created_at``) adds the days that late rows touch.
+    Touched local days are recomputed from every usage row in them and their
+    partitions overwritten, so a bucket left empty vanishes with its day. The
+    new watermark is written last; a stop before it only repeats idempotent work.
     """
-    mark_path = os.path.join(out_root, "_watermark.json")
-    mark = None
-    if not full and os.path.exists(mark_path):
-        with open(mark_path) as fh:
-            mark = _dt.datetime.fromisoformat(json.load(fh)["watermark"])
+    mark_path = os.path.join(out_root, "_watermark")
+    mark = None if full else _read_watermark(spark, mark_path)
     with_day = usage.withColumn("_day", local_date("created_at", tz))
     if mark is None:
         days = with_day.select("_day").distinct()
     else:
         since = F.lit(mark - _dt.timedelta(seconds=LOOK_BACK_SECONDS)).cast("timestamp")
         days = with_day.where(F.col("created_at") >= since).select("_day").distinct()
+        if arrived is not None:
+            days = days.unionByName(arrived.select(local_date("created_at", tz).alias("_day"))).distinct()
     touched = with_day.join(F.broadcast(days), "_day", "left_semi")
     hourly = usage_hourly(touched.drop("_day"), tz).withColumn("day", local_date("hour_start", tz))
     hour_users, day_users = active_user_sets(touched.drop("_day"), tz)
@@ -116,12 +124,29 @@ def refresh_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str,
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    newest = usage.agg(F.max("created_at")).first()[0]
-    if newest is not None:
-        os.makedirs(out_root, exist_ok=True)
-        with open(mark_path, "w") as fh:
-            json.dump({"watermark": newest.isoformat()}, fh)
-    return {"watermark": newest}
+    newest = usage.agg(F.max("created_at").alias("watermark"))
+    if mark is not None:
+        newest = newest.select(F.greatest(F.col("watermark"), F.lit(mark).cast("timestamp")).alias("watermark"))
+    newest.coalesce(1).write.mode("overwrite").json(mark_path)
+    return {"watermark": _read_watermark(spark, mark_path)}
+
+
+def backfill_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str, days: list, tz: str = DEFAULT_TZ) -> None:
+    """Rebuild the given local days one at a time (bounded work per step), leaving the watermark alone."""
+    for day in days:
+        one = usage.where(local_date("created_at", tz) == F.lit(day).cast("date"))
+        hourly = usage_hourly(one, tz).withColumn("day", local_date("hour_start", tz))
+        _, day_users = active_user_sets(one, tz)
+        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            hourly.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_root, "hourly"))
+            usage_daily(hourly, day_users, tz).withColumn("d", F.col("day")).write.mode("overwrite").partitionBy("d").parquet(os.path.join(out_root, "daily"))
+        finally:
+            if prev is None:
+                spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+            else:
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
 def _ops_usage(usage: DataFrame, groups: DataFrame) -> DataFrame:

@@ -226,6 +226,13 @@ def spending_ranking(usage: DataFrame, users: DataFrame, n: int = 12) -> DataFra
     top = per_user.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     emails = users.select(F.col("id").alias("user_id"), "email")
+    totals = per_user.select(
+        F.struct(
+            money_sum0("actual_cost").alias("a"),
+            F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("r"),
+            F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("t"),
+        )
+    ).scalar()
     return ranked.join(emails, "user_id", "left").select(
         "rank",
         "user_id",
@@ -233,9 +240,9 @@ def spending_ranking(usage: DataFrame, users: DataFrame, n: int = 12) -> DataFra
         "actual_cost",
         "requests",
         "tokens",
-        per_user.select(money_sum0("actual_cost")).scalar().alias("total_actual_cost"),
-        per_user.select(F.coalesce(F.sum("requests"), F.lit(0)).cast("long")).scalar().alias("total_requests"),
-        per_user.select(F.coalesce(F.sum("tokens"), F.lit(0)).cast("long")).scalar().alias("total_tokens"),
+        totals["a"].alias("total_actual_cost"),
+        totals["r"].alias("total_requests"),
+        totals["t"].alias("total_tokens"),
     )
 
 
