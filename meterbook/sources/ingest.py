@@ -34,14 +34,56 @@ def effective_request_type() -> Column:
     )
 
 
+# Canonical inbound endpoints, checked in this order; other paths are kept as sent.
+CANONICAL_ENDPOINTS = [
+    ("/v1/chat/completions", "/v1/chat/completions"),
+    ("/v1/messages", "/v1/messages"),
+    ("/v1/images/generations", "/v1/images/generations"),
+    ("/images/generations", "/v1/images/generations"),
+    ("/v1/images/edits", "/v1/images/edits"),
+    ("/images/edits", "/v1/images/edits"),
+    ("/v1/responses", "/v1/responses"),
+    ("/v1beta/models", "/v1beta/models"),
+]
+
+
+def canonical_endpoint(c: str) -> Column:
+    """The endpoint family a logged path belongs to (trimmed path when none matches)."""
+    path = F.btrim(F.col(c))
+    out = path
+    for fragment, name in reversed(CANONICAL_ENDPOINTS):
+        out = F.when(path.contains(fragment), F.lit(name)).otherwise(out)
+    return out
+
+
+# Log levels and components kept when indexing system log events.
+INDEXED_LEVELS = ("warn", "warning", "error", "fatal", "panic", "dpanic")
+INDEXED_COMPONENTS = ("http.access", "audit")
+
+
+def index_system_logs(events: DataFrame) -> DataFrame:
+    """S3: system log events worth indexing: warn and above, plus access and audit components.
+
+    ``events(level, component, fields map<string,string>, ...)``; a component
+    in ``fields`` overrides the logger's own.
+    """
+    level = F.lower(F.btrim("level"))
+    comp = F.lower(F.btrim(F.coalesce(F.nullif(F.btrim(F.col("fields")["component"]), F.lit("")), F.col("component"))))
+    keep = level.isin(*INDEXED_LEVELS)
+    for c in INDEXED_COMPONENTS:
+        keep = keep | F.coalesce(comp.contains(c), F.lit(False))
+    return events.where(keep)
+
+
 def normalize_usage(raw: DataFrame) -> DataFrame:
-    """trimmed request id, effective request type, requested and upstream model, log date."""
+    """trimmed request id, effective request type, requested and upstream model, canonical endpoint, log date."""
     requested = F.coalesce(trim_or_null("requested_model"), F.col("model"))
     return (
         raw.withColumn("request_id", trim_blanks("request_id"))
         .withColumn("effective_request_type", effective_request_type())
         .withColumn("requested_model", requested)
         .withColumn("upstream_model", F.coalesce(trim_or_null("upstream_model"), F.col("requested_model")))
+        .withColumn("inbound_canonical", canonical_endpoint("inbound_endpoint"))
         .withColumn("log_date", F.to_date("created_at"))
     )
 

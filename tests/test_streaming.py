@@ -52,3 +52,21 @@ def test_rollup_stream_equals_batch(spark, sf0001, scratch):
     got = rollups.stream_rollups(spark, root, max_files_per_trigger=1, folder=os.path.join(scratch, "roll"))
     want = R.usage_hourly(accepted_usage(usage), "Asia/Shanghai")
     pd.testing.assert_frame_equal(_frame(got, "hour_start"), _frame(want.select(*got.columns), "hour_start"))
+
+
+def test_alert_episode_stream_equals_batch(spark, sf001, scratch):
+    from meterbook.operators import alerts as A
+    from meterbook.plans import alert_jobs
+    from meterbook.streaming import alerts as W
+
+    metrics = alert_jobs.alert_metrics(spark, sf001)
+    src = os.path.join(scratch, "metrics")
+    chunk = F.floor((F.unix_seconds("minute_end") - 1 - F.lit(1743292800)) / 21600)
+    for c in range(4):
+        metrics.where(chunk == c).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(metrics.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    folder = os.path.join(scratch, "episodes")
+    W.start_alert_episodes(spark, stream, folder).awaitTermination()
+    got = W.read_episodes(spark, folder)
+    want = A.alert_episodes(metrics)
+    pd.testing.assert_frame_equal(_frame(got, ["rule_id", "fired_at"]), _frame(want, ["rule_id", "fired_at"]))
