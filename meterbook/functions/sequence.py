@@ -68,3 +68,28 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], step: Callabl
                     yield out
 
     return ordered.mapInPandas(run, schema)
+
+
+def greedy_window_starts(t, length, start=None, end=None):
+    """Window starts for sorted values ``t``: a value at or after the current end opens a window.
+
+    ``(start, end)`` is the window carried in from earlier rows of the key.
+    Jumps window by window with a binary search, so the Python work is per
+    window, not per row. Returns (starts per row, last start, last end).
+    """
+    import numpy as np
+
+    n = len(t)
+    out = np.empty(n, dtype=np.int64)
+    i = 0
+    if end is not None:
+        j = int(np.searchsorted(t, end, side="left"))
+        out[:j] = start
+        i = j
+    while i < n:
+        start = int(t[i])
+        end = start + length
+        j = int(np.searchsorted(t, end, side="left"))
+        out[i:j] = start
+        i = j
+    return out, start, end

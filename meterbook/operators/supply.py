@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.measures import MONEY, MULT, account_cost
-from meterbook.functions.sequence import ordered_fold
+from meterbook.functions.sequence import greedy_window_starts, ordered_fold
 from meterbook.operators import rating as P
 
 # Lookup steps of the price cascade, in the order they are tried.
@@ -117,17 +117,12 @@ DAY_US = 86_400 * 1_000_000
 
 
 def _rolling_step(key, batch: pd.DataFrame, state: dict) -> pd.DataFrame:
-    t = batch["t"].to_numpy()
+    t = batch["t"].to_numpy(dtype=np.int64)
     out = {}
     for name, length in (("daily", DAY_US), ("weekly", 7 * DAY_US)):
         start, end = state.get(name, (None, None))
-        starts = np.empty_like(t)
-        for i in range(len(t)):
-            if end is None or t[i] >= end:
-                start, end = t[i], t[i] + length
-            starts[i] = start
+        out[name], start, end = greedy_window_starts(t, length, start, end)
         state[name] = (start, end)
-        out[name] = starts
     return pd.DataFrame({"id": batch["id"].to_numpy(), "daily_start": out["daily"], "weekly_start": out["weekly"]})
 
 
