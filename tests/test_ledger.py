@@ -143,3 +143,16 @@ def test_subscription_terms_match_sequential_extension(spark):
     subs = frame(spark, "user_subscriptions", rows)
     got = {r["user_id"]: r["expires_at"].replace(tzinfo=dt.timezone.utc) for r in L.subscription_terms(subs, F.lit(t("2024-06-01")).cast("timestamp")).collect()}
     assert got == expect
+
+
+def test_folds_carry_state_across_small_arrow_batches(spark):
+    """One key's rows split over many Arrow batches give the same windows and counts."""
+    prev = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_five_hour_windows_match_brute_force(spark)
+        from tests.test_payloads import test_violation_counts_match_brute_force
+
+        test_violation_counts_match_brute_force(spark)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
