@@ -85,7 +85,7 @@ HOURLY_COLUMNS = ["hour_start", "requests", "input_tokens", "output_tokens", "ca
 
 
 def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(folder, "hourly")).where(F.col("requests") > 0).select(*HOURLY_COLUMNS)
+    return spark.read.parquet(os.path.join(folder, "hourly")).where(F.col("hour_start").isNotNull()).select(*HOURLY_COLUMNS)
 
 
 def stream_rollups(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, folder: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -166,7 +166,8 @@ def start_minute_metrics(spark: SparkSession, usage_stream: DataFrame, error_str
 
 def read_minutes(spark: SparkSession, folder: str) -> DataFrame:
     m = spark.read.parquet(os.path.join(folder, "minutes"))
-    return m.where((F.col("successes") > 0) | (F.col("errors") > 0) | (F.col("failovers") > 0) | (F.col("tokens") > 0)).select(
+    # Days recomputed to nothing leave one tombstone row with a null minute.
+    return m.where(F.col("window_start").isNotNull()).select(
         "window_start", "successes", "errors", "tokens", "duration_p50", "duration_p99", "failovers"
     )
 

@@ -70,3 +70,26 @@ def test_alert_episode_stream_equals_batch(spark, sf001, scratch):
     got = W.read_episodes(spark, folder)
     want = A.alert_episodes(metrics)
     pd.testing.assert_frame_equal(_frame(got, ["rule_id", "fired_at"]), _frame(want, ["rule_id", "fired_at"]))
+
+
+def test_session_stream_equals_batch(spark, sf0001, scratch):
+    from meterbook.operators.alerts import traffic_sessions
+    from meterbook.streaming import sessions
+
+    root = os.path.join(scratch, "in")
+    usage = _split_table(spark, sf0001, root, "usage_logs", N_FILES)
+    got = sessions.stream_sessions(spark, root, max_files_per_trigger=1, folder=os.path.join(scratch, "sess"))
+    want = traffic_sessions(accepted_usage(usage), ["account_id", "api_key_id"])
+    key = ["account_id", "api_key_id", "session_start"]
+    pd.testing.assert_frame_equal(_frame(got, key), _frame(want.select(*got.columns), key))
+
+
+def test_minute_metric_stream_equals_batch(spark, sf0001, scratch):
+    from meterbook.streaming.rollups import minute_metrics, stream_minute_metrics
+
+    root = os.path.join(scratch, "in")
+    usage = _split_table(spark, sf0001, root, "usage_logs", N_FILES)
+    errors = _split_table(spark, sf0001, root, "error_logs", N_FILES)
+    got = stream_minute_metrics(spark, root, max_files_per_trigger=1, folder=os.path.join(scratch, "minutes"))
+    want = minute_metrics(accepted_usage(usage), errors)
+    pd.testing.assert_frame_equal(_frame(got, "window_start"), _frame(want.select(*got.columns), "window_start"))
