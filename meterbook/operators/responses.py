@@ -76,7 +76,9 @@ def extract_usage(events: DataFrame) -> DataFrame:
         F.max_by("g", F.when(F.col("g").isNotNull(), F.col("seq"))).alias("g"),
     )
     vendor = F.col("vendor")
-    pick = lambda a, o, gg: F.coalesce(F.when(vendor == "anthropic", a).when(vendor == "openai", o).when(vendor == "gemini", gg), F.lit(0)).cast("long")
+    def pick(a, o, gg):
+        return F.coalesce(F.when(vendor == "anthropic", a).when(vendor == "openai", o).when(vendor == "gemini", gg), F.lit(0)).cast("long")
+
     return agg.select(
         "request_id",
         "vendor",
@@ -126,7 +128,9 @@ IMAGE_ITEM_TYPES = ("", "image_generation_call", "image_generation.completed")
 def _image_items(v: Column) -> Column:
     """Candidate image items of one payload: done items, completed outputs, completion events."""
     etype = F.coalesce(F.btrim(F.try_variant_get(v, "$.type", "string")), F.lit(""))
-    single = lambda p: F.array(F.try_variant_get(v, p, "variant"))
+    def single(p):
+        return F.array(F.try_variant_get(v, p, "variant"))
+
     outputs = F.coalesce(F.try_variant_get(v, "$.response.output", "array<variant>"), F.array().cast("array<variant>"))
     body_outputs = F.concat(
         F.coalesce(F.try_variant_get(v, "$.output", "array<variant>"), F.array().cast("array<variant>")),

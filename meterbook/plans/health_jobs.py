@@ -132,7 +132,9 @@ def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-
     lo, hi = ts(start), ts(end)
     usage = H.usage_platform(accepted(t).where(in_range("created_at", lo, hi)), t.plan_groups)
     errors = classified_errors(t).where(in_range("created_at", lo, hi))
-    bucket = lambda c: F.date_trunc(period, c)
+    def bucket(c):
+        return F.date_trunc(period, c)
+
     sla = H.sla_errors_frame(errors)
     counts = usage.select(bucket("created_at").alias("p"), F.lit(1).alias("s"), F.lit(0).alias("e"), "duration_ms").unionByName(
         sla.select(bucket("created_at").alias("p"), F.lit(0).alias("s"), (~F.col("is_business_limited")).cast("int").alias("e"), F.lit(None).cast("int").alias("duration_ms"))
