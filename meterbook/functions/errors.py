@@ -1,4 +1,4 @@
-"""Error classification from captured error bodies (O1).
+"""Error classification from captured error bodies.
 
 Bodies are parsed once with ``try_parse_json`` into a variant; malformed
 bodies parse to null and are kept. The class columns feed every SLA, trend,

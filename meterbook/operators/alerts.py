@@ -1,4 +1,4 @@
-"""Alert metrics over sliding windows and alert episodes (W4, W5), and traffic sessions (W6).
+"""Alert metrics over sliding windows and alert episodes, and traffic sessions.
 
 Batch twins of the streaming jobs: minute counts on a zero-filled minute
 spine give sliding windows as row frames; episodes are a per-rule ordered
@@ -56,7 +56,7 @@ def minute_counts(usage: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 def alert_metrics(usage: DataFrame, errors: DataFrame, start_epoch: int, end_epoch: int, rules=DEFAULT_RULES) -> DataFrame:
-    """W4: each rule's metric over [t - window, t) for minute ends t in (start, end], and whether it breaches."""
+    """Each rule's metric over [t - window, t) for minute ends t in (start, end], and whether it breaches."""
     spark = usage.sparkSession
     longest = max(r.window_minutes for r in rules)
     first = start_epoch - longest * 60
@@ -115,7 +115,7 @@ def _episode_step(rules: dict):
 
 
 def alert_episodes(metrics: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """W5: firing and resolved episodes with sustain and cooldown, from per-minute breaches.
+    """Firing and resolved episodes with sustain and cooldown, from per-minute breaches.
 
     The fold writes firing and resolution events; an episode is its firing
     joined to its resolution (none while still active).

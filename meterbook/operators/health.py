@@ -1,4 +1,4 @@
-"""Service health: SLA, latency, traffic, errors, probes and account state (O1-O19, R8).
+"""Service health: SLA, latency, traffic, errors, probes and account state.
 
 Usage and error logs are unioned into one narrow frame (platform, bucket and
 0/1 flags) before aggregating, so a report over both logs is a single shuffle.
@@ -70,7 +70,7 @@ def rate4(num: Column, den: Column) -> Column:
 
 
 def sla_overview(usage: DataFrame, errors: DataFrame) -> DataFrame:
-    """O3: per platform plus 'all'. ``usage`` carries platform; ``errors`` are classified."""
+    """Per platform plus 'all'. ``usage`` carries platform; ``errors`` are classified."""
     both = usage.select("platform", *_success_flags()).unionByName(sla_errors_frame(errors).select("platform", *_error_flags()))
     agg = both.groupingSets([[], ["platform"]], "platform").agg(F.grouping_id("platform").alias("_g"), *_sla_counts())
     den = F.col("successes") + F.col("sla_errors")
@@ -94,7 +94,7 @@ def _rounded_long(c: Column) -> Column:
 
 
 def latency_percentiles(usage: DataFrame) -> DataFrame:
-    """O4: exact interpolated percentiles of duration and time to first token, per model and overall."""
+    """Exact interpolated percentiles of duration and time to first token, per model and overall."""
     metrics = F.array(
         F.struct(F.lit("duration").alias("metric"), F.col("duration_ms").alias("v")),
         F.struct(F.lit("ttft").alias("metric"), F.col("first_token_ms").alias("v")),
@@ -131,7 +131,7 @@ LATENCY_BINS = [("0-100", 100), ("100-200", 200), ("200-500", 500), ("500-1000",
 
 
 def latency_histogram(usage: DataFrame) -> DataFrame:
-    """O5: counts in six duration bins; empty bins are kept."""
+    """Counts in six duration bins; empty bins are kept."""
     d = F.col("duration_ms")
     order = F.lit(len(LATENCY_BINS))
     for i, (_, upper) in reversed(list(enumerate(LATENCY_BINS))):
@@ -153,7 +153,7 @@ def _traffic(usage: DataFrame, errors: DataFrame, start: Column, end: Column) ->
 
 
 def traffic_rates(usage: DataFrame, errors: DataFrame, start: Column, end: Column, range_seconds: int) -> DataFrame:
-    """O6: requests and tokens per second now (last minute), at the busiest minute and on average."""
+    """Requests and tokens per second now (last minute), at the busiest minute and on average."""
     per_minute = (
         _traffic(usage, errors, start, end)
         .groupBy(F.date_trunc("minute", "created_at").alias("minute"))
@@ -205,7 +205,7 @@ def epoch_bucket(c: str | Column, step: int) -> Column:
 
 
 def throughput_trend(usage: DataFrame, errors: DataFrame, start_epoch: int, end_epoch: int) -> DataFrame:
-    """O7: requests, tokens, failovers and rates per epoch-aligned bucket, zero-filled."""
+    """Requests, tokens, failovers and rates per epoch-aligned bucket, zero-filled."""
     step = throughput_bucket_seconds(end_epoch - start_epoch)
     start, end = F.timestamp_seconds(F.lit(start_epoch)), F.timestamp_seconds(F.lit(end_epoch))
     fails = errors.where(in_range("created_at", start, end)).select(
@@ -225,7 +225,7 @@ def throughput_trend(usage: DataFrame, errors: DataFrame, start_epoch: int, end_
 
 
 def failover_counts(errors: DataFrame) -> DataFrame:
-    """O8: failover attempts and requests with any, per UTC hour (recovered requests included)."""
+    """Failover attempts and requests with any, per UTC hour (recovered requests included)."""
     return (
         errors.select(F.date_trunc("hour", "created_at").alias("hour_start"), failover_attempts().alias("f"))
         .where(F.col("f") > 0)
@@ -235,7 +235,7 @@ def failover_counts(errors: DataFrame) -> DataFrame:
 
 
 def traffic_breakdown(usage: DataFrame, errors: DataFrame, n: int = 10) -> DataFrame:
-    """O9: successes and errors per platform, and the top ``n`` groups within each platform."""
+    """Successes and errors per platform, and the top ``n`` groups within each platform."""
     both = usage.select("platform", "group_id", F.lit(1).alias("s"), F.lit(0).alias("e")).unionByName(
         sla_errors_frame(errors).select("platform", "group_id", F.lit(0).alias("s"), F.lit(1).alias("e"))
     )
@@ -276,7 +276,7 @@ ERROR_COUNTERS = ("errors", "business_limited", "sla_errors", "upstream", "upstr
 
 
 def error_trend(errors: DataFrame, start_epoch: int, end_epoch: int, step: int = 3600) -> DataFrame:
-    """O10: the six error counters per bucket, zero-filled."""
+    """The six error counters per bucket, zero-filled."""
     start, end = F.timestamp_seconds(F.lit(start_epoch)), F.timestamp_seconds(F.lit(end_epoch))
     agg = error_counters(errors.where(in_range("created_at", start, end)), epoch_bucket("created_at", step))
     spine = bucket_spine(errors.sparkSession, start_epoch, end_epoch, step, "hour_start")
@@ -286,7 +286,7 @@ def error_trend(errors: DataFrame, start_epoch: int, end_epoch: int, step: int =
 
 
 def error_distribution(errors: DataFrame, n: int = 20) -> DataFrame:
-    """O11: top statuses (upstream status preferred), split into SLA and business-limited counts."""
+    """Top statuses (upstream status preferred), split into SLA and business-limited counts."""
     status = F.coalesce(F.col("upstream_status_code"), F.col("status_code"))
     agg = (
         errors.where(~F.col("is_count_tokens") & status.isNotNull())
@@ -304,7 +304,7 @@ def error_distribution(errors: DataFrame, n: int = 20) -> DataFrame:
 
 
 def generation_speed(usage: DataFrame, prefix: str = "gpt", n: int = 20) -> DataFrame:
-    """O12: per model with the prefix: mean output tokens per second, first-token time and duration."""
+    """Per model with the prefix: mean output tokens per second, first-token time and duration."""
     out, dur = F.col("output_tokens"), F.col("duration_ms")
     agg = (
         usage.where(F.lower("model").startswith(prefix.lower()))
@@ -324,7 +324,7 @@ def _trim_all(c: str) -> Column:
 
 
 def correlate_errors(errors: DataFrame) -> DataFrame:
-    """O13: link failed requests to provider errors by request id, else by client request id."""
+    """Link failed requests to provider errors by request id, else by client request id."""
     a = errors.select(F.col("id").alias("error_id"), _trim_all("request_id").alias("rid"), _trim_all("client_request_id").alias("crid"))
     b = errors.where(F.col("error_owner") == "provider").select(
         F.col("id").alias("provider_error_id"), _trim_all("request_id").alias("b_rid"), _trim_all("client_request_id").alias("b_crid")
@@ -404,7 +404,7 @@ def account_states(accounts: DataFrame, now: Column) -> DataFrame:
 
 
 def account_availability(accounts: DataFrame, now: Column) -> DataFrame:
-    """O15: counts by platform (group_id null) and by (platform, group); an account counts once per group."""
+    """Counts by platform (group_id null) and by (platform, group); an account counts once per group."""
     s = account_states(accounts, now)
     scopes = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(F.array_distinct("group_ids"), F.array().cast("array<bigint>")))
     return (
@@ -421,7 +421,7 @@ def account_availability(accounts: DataFrame, now: Column) -> DataFrame:
 
 
 def probe_availability(probes: DataFrame, now: Column, windows=(7, 15, 30)) -> DataFrame:
-    """O17: availability over trailing windows, degraded counted as up; mean latency truncated."""
+    """Availability over trailing windows, degraded counted as up; mean latency truncated."""
     longest = max(windows)
     recent = probes.where(in_range("checked_at", now - F.make_dt_interval(days=F.lit(longest)), now))
     hit = F.filter(F.array(*[F.lit(d) for d in windows]), lambda d: F.col("checked_at") >= now - F.make_dt_interval(days=d))
@@ -446,7 +446,7 @@ def probe_availability(probes: DataFrame, now: Column, windows=(7, 15, 30)) -> D
 
 
 def probe_timeline(probes: DataFrame, n: int = 5) -> DataFrame:
-    """O18: the last ``n`` probes per monitor and model (map-side group limit applies)."""
+    """The last ``n`` probes per monitor and model (map-side group limit applies)."""
     w = Window.partitionBy("monitor_id", "model").orderBy(F.col("checked_at").desc(), F.col("id").desc())
     return (
         probes.withColumn("position", F.row_number().over(w))
@@ -456,7 +456,7 @@ def probe_timeline(probes: DataFrame, n: int = 5) -> DataFrame:
 
 
 def probe_daily(probes: DataFrame) -> DataFrame:
-    """R8: per monitor, model and UTC day: counts by status and latency sums and counts."""
+    """Per monitor, model and UTC day: counts by status and latency sums and counts."""
     st = F.col("status")
     return probes.groupBy("monitor_id", "model", F.to_date("checked_at").alias("day")).agg(
         F.count(F.lit(1)).alias("total"),
@@ -494,7 +494,7 @@ RULE_LIMIT = 10_000
 
 
 def tag_errors(errors: DataFrame, rules: DataFrame) -> DataFrame:
-    """O2: the first enabled pass-through rule, by ascending priority, that matches each error.
+    """The first enabled pass-through rule, by ascending priority, that matches each error.
 
     ``rules(rule_id, priority, enabled, platforms array<string>, status_codes
     array<int>, keywords array<string>, match_mode)``. A rule with no status

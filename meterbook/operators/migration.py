@@ -1,4 +1,4 @@
-"""Migration from another gateway's export (D1, D3).
+"""Migration from another gateway's export.
 
 Legacy tables keep money as quota units, times as epoch seconds, states as
 integer codes and group memberships as comma-separated names. Conversion is
@@ -84,7 +84,7 @@ def import_topups(topups: DataFrame) -> DataFrame:
 
 
 def import_legacy(legacy: dict[str, DataFrame], per_unit: int = QUOTA_PER_UNIT) -> dict[str, DataFrame]:
-    """D1: converted users, keys, usage and orders, plus the rejected usage rows."""
+    """Converted users, keys, usage and orders, plus the rejected usage rows."""
     usage, rejected = import_usage(legacy["logs"], legacy["tokens"], per_unit)
     return {
         "app_users": import_users(legacy["users"]),
@@ -104,7 +104,7 @@ def import_report(converted: dict[str, DataFrame]) -> DataFrame:
 
 
 def derive_memberships(users: DataFrame, channels: DataFrame, groups: DataFrame) -> DataFrame:
-    """D3: user and account group links from comma lists, group platforms and fallback accounts.
+    """User and account group links from comma lists, group platforms and fallback accounts.
 
     ``users(id, group_list)``, ``channels(id, platform, group_list, priority)``,
     ``groups(id, name)``. A group's platform is its most common account

@@ -1,4 +1,4 @@
-"""Payments and referrals (M1-M9): revenue, order amounts, refunds, limits and rebates."""
+"""Payments and referrals: revenue, order amounts, refunds, limits and rebates."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def _round_half(x: Column, digits: Column) -> Column:
 
 
 def order_amounts(orders: DataFrame) -> DataFrame:
-    """M2: payable = amount + percentage fee rounded up to the currency's digits; credited to 2 digits."""
+    """Payable = amount + percentage fee rounded up to the currency's digits; credited to 2 digits."""
     digits = currency_digits()
     fee = F.when(F.col("fee_rate") <= 0, F.lit(0).cast("decimal(38,3)")).otherwise(
         _round_up(F.col("amount") * F.col("fee_rate") / 100, digits)
@@ -51,7 +51,7 @@ def order_amounts(orders: DataFrame) -> DataFrame:
 
 
 def refund_amounts(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """M3: gateway refund (pro rata of payable, or all of it within 0.01) and balance clawback."""
+    """Gateway refund (pro rata of payable, or all of it within 0.01) and balance clawback."""
     refunds = orders.where(F.col("status").isin("REFUNDED", "REFUND_REQUESTED"))
     amounts = order_amounts(refunds).select("id", "digits", "payable")
     u = users.select(F.col("id").alias("user_id"), F.col("balance").alias("_bal"))
@@ -75,7 +75,7 @@ def refund_amounts(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def payment_limit_usage(orders: DataFrame) -> DataFrame:
-    """M4: daily volume per provider instance and per user, and pending orders per user."""
+    """Daily volume per provider instance and per user, and pending orders per user."""
     provider = (
         orders.where(F.col("provider_instance_id").isNotNull() & F.col("status").isin("PENDING", *REVENUE_STATUSES))
         .groupBy(F.col("provider_instance_id").alias("subject"), F.to_date("created_at").alias("day"))
@@ -98,7 +98,7 @@ def payment_limit_usage(orders: DataFrame) -> DataFrame:
 
 
 def revenue_report(orders: DataFrame, now: Column, days: int = 30, top: int = 10) -> DataFrame:
-    """M1: totals, today, average, pending count, zero-filled daily series, methods and top payers.
+    """Totals, today, average, pending count, zero-filled daily series, methods and top payers.
 
     Revenue orders are paid, recharging or completed orders created in the last
     ``days`` days; amounts are summed regardless of currency.
@@ -155,7 +155,7 @@ REBATE_CAP = "50.00"
 
 
 def accrue_rebates(orders: DataFrame, users: DataFrame, rate: str = REBATE_RATE, days: int | None = REBATE_DAYS, cap: str | None = REBATE_CAP) -> DataFrame:
-    """M5: rebates on invitees' completed top-ups, within the eligibility period and under the cap.
+    """Rebates on invitees' completed top-ups, within the eligibility period and under the cap.
 
     rebate = min(cum, cap) - min(cum - raw, cap) over the running sum of raw
     rebates per (inviter, invitee), which equals capping each in turn.
@@ -180,7 +180,7 @@ def accrue_rebates(orders: DataFrame, users: DataFrame, rate: str = REBATE_RATE,
 
 
 def affiliate_balances(ledger: DataFrame, now: Column) -> DataFrame:
-    """M6: available, frozen and lifetime rebates and distinct rebated invitees.
+    """Available, frozen and lifetime rebates and distinct rebated invitees.
 
     A transfer empties every accrual that came before it and had matured by its
     time, so an accrual is transferred exactly when the user's last transfer
@@ -216,7 +216,7 @@ def mask_email(c: Column) -> Column:
 
 
 def affiliate_records(users: DataFrame, ledger: DataFrame) -> DataFrame:
-    """M7: invitees per inviter with masked emails, join dates and the rebate each produced."""
+    """Invitees per inviter with masked emails, join dates and the rebate each produced."""
     inv = users.where(F.col("inviter_id").isNotNull()).select(
         F.col("inviter_id"), F.col("id").alias("invitee_id"), mask_email(F.col("email")).alias("masked_email"), F.col("created_at").alias("joined_at")
     )
@@ -231,7 +231,7 @@ def affiliate_records(users: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def reconcile_rebates(ledger: DataFrame, orders: DataFrame, users: DataFrame, rate: str = REBATE_RATE, minutes: int = 10) -> DataFrame:
-    """M8: link unlinked accruals to the one order with the same parties and amount within +-10 minutes."""
+    """Link unlinked accruals to the one order with the same parties and amount within +-10 minutes."""
     cand = ledger.where((F.col("action") == "accrue") & F.col("source_order_id").isNull()).select(
         F.col("id").alias("ledger_id"), F.col("user_id").alias("inviter"), F.col("source_user_id").alias("invitee"), F.col("amount").alias("l_amount"), F.col("created_at").alias("l_at")
     )
@@ -252,7 +252,7 @@ def reconcile_rebates(ledger: DataFrame, orders: DataFrame, users: DataFrame, ra
 
 
 def balance_history(orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """M9: completed top-ups and rebate transfers in one timeline, plus total positive recharges."""
+    """Completed top-ups and rebate transfers in one timeline, plus total positive recharges."""
     tops = orders.where((F.col("status") == "COMPLETED") & (F.col("order_type") == "balance")).select(
         "user_id", F.lit("topup").alias("kind"), F.col("id").alias("source_id"), F.coalesce("paid_at", "created_at").alias("event_time"), F.col("amount").cast(BALANCE).alias("amount")
     )

@@ -1,4 +1,4 @@
-"""Captured responses: token usage, assembled output and billable images (T1-T3).
+"""Captured responses: token usage, assembled output and billable images.
 
 Input is an event table ``(request_id, vendor, seq, data)``: one JSON
 payload per row (a whole body or one SSE ``data:`` line), ``seq`` ordering
@@ -25,7 +25,7 @@ def _last_positive(value: Column) -> Column:
 
 
 def extract_usage(events: DataFrame) -> DataFrame:
-    """T1: token counts per request from Anthropic, OpenAI and Gemini payloads.
+    """Token counts per request from Anthropic, OpenAI and Gemini payloads.
 
     Anthropic: the last positive value of each field over the stream.
     OpenAI: turns summed; a turn whose usage is malformed counts nothing.
@@ -101,7 +101,7 @@ DELTA_KINDS = {
 
 
 def assemble_responses(events: DataFrame) -> DataFrame:
-    """T2: full text, reasoning and tool-call arguments per response from its ordered deltas."""
+    """Full text, reasoning and tool-call arguments per response from its ordered deltas."""
     v = F.try_parse_json("data")
     etype = F.try_variant_get(v, "$.type", "string")
     kind = F.try_element_at(F.create_map(*[F.lit(x) for kv in DELTA_KINDS.items() for x in kv]), etype)
@@ -147,7 +147,7 @@ def _image_items(v: Column) -> Column:
 
 
 def count_images(events: DataFrame) -> DataFrame:
-    """T3: billable images per response: distinct finished items by id, call id or content hash,
+    """Billable images per response: distinct finished items by id, call id or content hash,
     or the longest ``data`` array when that is larger; partial images never count."""
     v = F.try_parse_json("data")
     e = events.select("request_id", v.alias("_v"))

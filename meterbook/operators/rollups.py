@@ -1,4 +1,4 @@
-"""Rollups (R1-R7): hourly and daily usage, active-user sets and ops metrics.
+"""Rollups: hourly and daily usage, active-user sets and ops metrics.
 
 Additive measures are summed; distinct users always come from the exact
 (hour, user) and (day, user) sets, never from summed counts. The incremental
@@ -40,21 +40,21 @@ def _hourly_aggs() -> list[Column]:
 
 
 def usage_hourly(usage: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """R1: per local hour (start as a UTC instant): requests, four token sums, two costs, duration, active users."""
+    """Per local hour (start as a UTC instant): requests, four token sums, two costs, duration, active users."""
     return usage.groupBy(local_floor("created_at", "hour", tz).alias("hour_start")).agg(
         *_hourly_aggs(), F.count_distinct("user_id").alias("active_users")
     )
 
 
 def active_user_sets(usage: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
-    """R3: exact (hour, user) and (day, user) sets; the day set folds the hour set."""
+    """Exact (hour, user) and (day, user) sets; the day set folds the hour set."""
     hours = usage.select(local_floor("created_at", "hour", tz).alias("hour_start"), "user_id").distinct()
     days = hours.select(local_date("hour_start", tz).alias("day"), "user_id").distinct()
     return hours, days
 
 
 def usage_daily(hourly: DataFrame, daily_users: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """R2: sum hours into local days; distinct users come from the daily user set."""
+    """Sum hours into local days; distinct users come from the daily user set."""
     sums = hourly.groupBy(local_date("hour_start", tz).alias("day")).agg(
         *[F.sum(c).alias(c) for c in HOURLY_MEASURES]
     )
@@ -86,7 +86,7 @@ def _read_watermark(spark: SparkSession, path: str):
 def refresh_usage_rollups(
     spark: SparkSession, usage: DataFrame, out_root: str, tz: str = DEFAULT_TZ, full: bool = False, arrived: DataFrame | None = None
 ) -> dict:
-    """R4: incremental refresh of the hourly, daily and active-user tables under ``out_root``.
+    """Incremental refresh of the hourly, daily and active-user tables under ``out_root``.
 
     Reads the watermark (latest ``created_at`` already folded in) and re-reads
     rows from 120 s before it; ``arrived`` (the rows ingested since the last
@@ -181,7 +181,7 @@ def _ops_errors(errors: DataFrame) -> DataFrame:
 
 
 def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> DataFrame:
-    """R5: ops metrics per hour at three levels (hour, + platform, + group) in one Expand and one shuffle."""
+    """Ops metrics per hour at three levels (hour, + platform, + group) in one Expand and one shuffle."""
     both = _ops_usage(usage, groups).unionByName(_ops_errors(errors))
     agg = both.groupingSets(
         [["hour_start"], ["hour_start", "platform"], ["hour_start", "platform", "group_id"]], "hour_start", "platform", "group_id"
@@ -219,7 +219,7 @@ def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> DataFr
 
 
 def ops_daily(hourly: DataFrame) -> DataFrame:
-    """R6: sums of counts; p50 weighted by successes; p99 and max as maxima (an approximation by design)."""
+    """Sums of counts; p50 weighted by successes; p99 and max as maxima (an approximation by design)."""
     w = F.when(F.col("duration_p50").isNotNull(), F.col("success_count"))
     return hourly.groupBy("level", F.to_date("hour_start").alias("day"), "platform", "group_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("success_count", "error_count", "sla_error_count", "tokens")],

@@ -1,4 +1,4 @@
-"""Search, timelines and segmentation (F1-F8).
+"""Search, timelines and segmentation.
 
 Searches are filters pushed into the scan, a top-k sort (``orderBy().limit()``
 becomes ``TakeOrderedAndProject``, one bounded heap per task) and joins of the
@@ -27,7 +27,7 @@ def page(df: DataFrame, order: list[Column], page_no: int, size: int) -> DataFra
 
 
 def search_usage(usage: DataFrame, users: DataFrame, keys: DataFrame, accounts: DataFrame, groups: DataFrame, condition: Column, page_no: int = 1, size: int = 20) -> DataFrame:
-    """one page of filtered usage, newest first (id breaks ties), with four dimensions attached."""
+    """One page of filtered usage, newest first (id breaks ties), with four dimensions attached."""
     hits = page(usage.where(condition), [F.col("created_at").desc(), F.col("id").desc()], page_no, size)
     return (
         hits.join(users.select(F.col("id").alias("user_id"), "email"), "user_id", "left")
@@ -49,7 +49,7 @@ def error_view(errors: DataFrame, view: str) -> DataFrame:
 
 
 def search_errors(errors: DataFrame, users: DataFrame, condition: Column, email_suffix: str | None, view: str = "errors", size: int = 50) -> DataFrame:
-    """error search by view, status, owner, text and user email, newest first."""
+    """Error search by view, status, owner, text and user email, newest first."""
     hits = error_view(errors, view).where(condition)
     if email_suffix is not None:
         matched = users.where(F.lower(F.btrim("email")).endswith(email_suffix.lower())).select(F.col("id").alias("user_id"))
@@ -58,14 +58,14 @@ def search_errors(errors: DataFrame, users: DataFrame, condition: Column, email_
 
 
 def search_moderation(logs: DataFrame, condition: Column, size: int = 100) -> DataFrame:
-    """moderation log search, newest first."""
+    """Moderation log search, newest first."""
     return page(logs.where(condition), [F.col("created_at").desc(), F.col("id").desc()], 1, size).select(
         "position", "id", "created_at", "highest_category"
     )
 
 
 def request_timeline(usage: DataFrame, errors: DataFrame, groups: DataFrame, accounts: DataFrame) -> DataFrame:
-    """successes and errors in one list; platform falls back from row to group to account."""
+    """Successes and errors in one list; platform falls back from row to group to account."""
     g = bounded_broadcast(groups.select(F.col("id").alias("group_id"), F.col("platform").alias("_gp")))
     a = bounded_broadcast(accounts.select(F.col("id").alias("account_id"), F.col("platform").alias("_ap")))
     u = usage.select(
@@ -83,7 +83,7 @@ def request_timeline(usage: DataFrame, errors: DataFrame, groups: DataFrame, acc
 
 
 def users_by_attributes(users: DataFrame, conditions: list[tuple[str, str]]) -> DataFrame:
-    """users matching every (attribute, substring) condition, ignoring case (relational division).
+    """Users matching every (attribute, substring) condition, ignoring case (relational division).
 
     Attributes are unpivoted to (user, attribute, value); the small condition
     table is broadcast; a user qualifies when it meets all conditions.
@@ -108,7 +108,7 @@ def active_subscription_groups(subs: DataFrame, now: Column) -> DataFrame:
 
 
 def audience(users: DataFrame, subs: DataFrame, rule_groups: list[list[dict]], now: Column) -> DataFrame:
-    """segment live users by an OR of AND groups over balance and active subscriptions.
+    """Segment live users by an OR of AND groups over balance and active subscriptions.
 
     A condition is ``{"balance": (op, value)}`` or ``{"subscribed_to": [group ids]}``.
     No groups matches everyone; an empty group matches nobody.
@@ -173,7 +173,7 @@ def ip_violation(ip: pd.Series, allow: pd.Series, deny: pd.Series) -> pd.Series:
 
 
 def ip_policy_audit(usage: DataFrame, keys: DataFrame) -> DataFrame:
-    """F8: requests whose client address breaks the key's allow or deny list (deny wins)."""
+    """Requests whose client address breaks the key's allow or deny list (deny wins)."""
     k = keys.where((F.size(F.coalesce("ip_whitelist", F.array())) > 0) | (F.size(F.coalesce("ip_blacklist", F.array())) > 0)).select(
         F.col("id").alias("api_key_id"), "ip_whitelist", "ip_blacklist"
     )

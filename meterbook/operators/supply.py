@@ -1,4 +1,4 @@
-"""Supplier side: price lookup cascade, supplier cost, account quotas, capacity, re-rating (P2, P9, L6, O16)."""
+"""Supplier side: price lookup cascade, supplier cost, account quotas, capacity, re-rating."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def _base_name(c: Column) -> Column:
 
 
 def resolve_prices(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """P2: catalog entry of each used model name through exact, version-spelling, base-name and family steps.
+    """Catalog entry of each used model name through exact, version-spelling, base-name and family steps.
 
     Runs on the distinct names only (a vocabulary, not the fact table); ties
     take the smallest catalog name. Names no step resolves are 'unpriced'.
@@ -55,7 +55,7 @@ def resolve_prices(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def rate_account_cost(usage: DataFrame, prices: DataFrame, groups: DataFrame, accounts: DataFrame, use_list_cost: bool = False) -> DataFrame:
-    """P9: supplier cost per usage row.
+    """Supplier cost per usage row.
 
     Rules come from the price book of the usage group's channel (account and
     group rules priced per model); intervals there use all four token kinds.
@@ -127,7 +127,7 @@ def _rolling_step(key, batch: pd.DataFrame, state: dict) -> pd.DataFrame:
 
 
 def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> DataFrame:
-    """L6: supplier spend against total, daily and weekly quotas, with warning and exhaustion points.
+    """Supplier spend against total, daily and weekly quotas, with warning and exhaustion points.
 
     Fixed mode resets at the account's local hour (shifted ``date_trunc``;
     weeks start Monday); rolling mode opens 24 h and 168 h windows at the
@@ -175,7 +175,7 @@ def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> Dat
 
 
 def capacity_utilization(usage: DataFrame, accounts: DataFrame, groups: DataFrame, users: DataFrame, sample_seconds: int = 60) -> DataFrame:
-    """O16: in-flight requests at each sample instant against account, group and user concurrency.
+    """In-flight requests at each sample instant against account, group and user concurrency.
 
     A request is in flight over [created_at - duration, created_at); samples
     fall on multiples of ``sample_seconds``. Each request explodes only into

@@ -1,4 +1,4 @@
-"""Usage analytics over accepted usage (U1-U15).
+"""Usage analytics over accepted usage.
 
 Every report is one pruned scan, a map-side partial aggregate and one shuffle
 on the report's key. Small dimensions (plans, accounts) are broadcast; user and
@@ -36,7 +36,7 @@ def _core_measures() -> list[Column]:
 
 
 def usage_totals(usage: DataFrame) -> DataFrame:
-    """U1: one shared scan, grouping sets overall / user / key / account / model."""
+    """One shared scan, grouping sets overall / user / key / account / model."""
     dims = ["user_id", "api_key_id", "account_id", "model"]
     agg = usage.groupingSets([[], ["user_id"], ["api_key_id"], ["account_id"], ["model"]], *dims).agg(
         F.grouping_id(*dims).alias("_gid"),
@@ -99,7 +99,7 @@ def bucket_label(granularity: str, c: str | Column, tz: str) -> Column:
 
 
 def usage_trend(usage: DataFrame, tz: str, granularities=TREND_GRANULARITIES) -> DataFrame:
-    """U2: measures per local bucket for several granularities in one shuffle; gaps are not filled."""
+    """Measures per local bucket for several granularities in one shuffle; gaps are not filled."""
     labels = F.array(*[F.struct(F.lit(g).alias("granularity"), bucket_label(g, "created_at", tz).alias("bucket")) for g in granularities])
     return (
         usage.select(
@@ -125,7 +125,7 @@ def usage_trend(usage: DataFrame, tz: str, granularities=TREND_GRANULARITIES) ->
 
 
 def model_stats(usage: DataFrame) -> DataFrame:
-    """U3: by requested model, upstream model and mapping path, most tokens first."""
+    """By requested model, upstream model and mapping path, most tokens first."""
     names = F.array(
         F.struct(F.lit("requested").alias("source"), F.col("requested_model").alias("name")),
         F.struct(F.lit("upstream").alias("source"), F.col("upstream_model").alias("name")),
@@ -149,7 +149,7 @@ def model_stats(usage: DataFrame) -> DataFrame:
 
 
 def group_stats(usage: DataFrame, groups: DataFrame, today: Column, tz: str) -> DataFrame:
-    """U4: usage per group (null group is 0), every group listed, with today's cost."""
+    """Usage per group (null group is 0), every group listed, with today's cost."""
     agg = (
         usage.withColumn("group_id", F.coalesce(F.col("group_id"), F.lit(0).cast("long")))
         .groupBy("group_id")
@@ -178,7 +178,7 @@ def endpoint_label(c: str) -> Column:
 
 
 def endpoint_stats(usage: DataFrame) -> DataFrame:
-    """U5: by inbound endpoint, upstream endpoint and 'in -> out' path; blanks are 'unknown'."""
+    """By inbound endpoint, upstream endpoint and 'in -> out' path; blanks are 'unknown'."""
     inbound, upstream = endpoint_label("inbound_endpoint"), endpoint_label("upstream_endpoint")
     kinds = F.array(
         F.struct(F.lit("inbound").alias("kind"), inbound.alias("endpoint")),
@@ -193,7 +193,7 @@ def endpoint_stats(usage: DataFrame) -> DataFrame:
 
 
 def user_breakdown(usage: DataFrame, users: DataFrame, by: str = "group_id", n: int = 10) -> DataFrame:
-    """U6: top ``n`` users by charged cost inside each value of ``by``.
+    """Top ``n`` users by charged cost inside each value of ``by``.
 
     ``row_number() <= n`` lets Spark insert a map-side group limit, so a hot
     group ships at most ``n`` rows per input partition to its reducer.
@@ -206,7 +206,7 @@ def user_breakdown(usage: DataFrame, users: DataFrame, by: str = "group_id", n:
 
 
 def top_n_trend(usage: DataFrame, tz: str, entity: str = "api_key_id", n: int = 5) -> DataFrame:
-    """U7: pick the top ``n`` entities by tokens over the range, then their daily series."""
+    """Pick the top ``n`` entities by tokens over the range, then their daily series."""
     totals = usage.groupBy(entity).agg(F.sum(tokens()).alias("_t"))
     top = totals.orderBy(F.col("_t").desc(), F.col(entity).asc()).limit(n).select(entity)
     return (
@@ -217,7 +217,7 @@ def top_n_trend(usage: DataFrame, tz: str, entity: str = "api_key_id", n: int =
 
 
 def spending_ranking(usage: DataFrame, users: DataFrame, n: int = 12) -> DataFrame:
-    """U8: top ``n`` users by charged cost, with grand totals taken before the limit.
+    """Top ``n`` users by charged cost, with grand totals taken before the limit.
 
     The totals are uncorrelated scalar subqueries over the per-user aggregate.
     """
@@ -247,7 +247,7 @@ def spending_ranking(usage: DataFrame, users: DataFrame, n: int = 12) -> DataFra
 
 
 def period_costs(usage: DataFrame, ids: DataFrame, start: Column, now: Column, tz: str, entity: str = "user_id") -> DataFrame:
-    """U9: cost over [start, now) and over today per entity; 0 for entities without usage."""
+    """Cost over [start, now) and over today per entity; 0 for entities without usage."""
     midnight = local_midnight(now, tz)
     agg = (
         usage.where(in_range("created_at", F.least(start, midnight), now))
@@ -275,7 +275,7 @@ def _cost_measures() -> list[Column]:
 
 
 def account_window_stats(usage: DataFrame, windows: DataFrame, now: Column) -> DataFrame:
-    """U10: measures per (account_id, window) over [start, now); empty windows give 0s.
+    """Measures per (account_id, window) over [start, now); empty windows give 0s.
 
     ``windows(account_id, window, start)`` is small (a few rows per supplier
     account), so it is broadcast into a range-conditioned equi join.
@@ -296,7 +296,7 @@ def account_window_stats(usage: DataFrame, windows: DataFrame, now: Column) -> D
 
 
 def account_report(usage: DataFrame, today: Column, tz: str) -> DataFrame:
-    """U11: per account, daily history folded into averages over active days and best days."""
+    """Per account, daily history folded into averages over active days and best days."""
     daily = usage.groupBy("account_id", local_date("created_at", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(tokens()).alias("tokens"),
@@ -315,7 +315,7 @@ def account_report(usage: DataFrame, today: Column, tz: str) -> DataFrame:
 
 
 def dashboard_snapshot(usage: DataFrame, start: Column, now: Column, tz: str) -> DataFrame:
-    """U12: period and today's totals, overall and per user, in one pass of conditional sums."""
+    """Period and today's totals, overall and per user, in one pass of conditional sums."""
     midnight = local_midnight(now, tz)
     hour = local_floor(now, "hour", tz)
     per_user = (
@@ -371,7 +371,7 @@ def dashboard_snapshot(usage: DataFrame, start: Column, now: Column, tz: str) ->
 
 
 def entity_census(users: DataFrame, keys: DataFrame, accounts: DataFrame, now: Column) -> DataFrame:
-    """U13: counts of live users, new users, active keys and accounts by status, platform and group."""
+    """Counts of live users, new users, active keys and accounts by status, platform and group."""
 
     def alive(df):
         return df.where(F.col("deleted_at").isNull() | (F.col("deleted_at") > now))
@@ -402,7 +402,7 @@ def entity_census(users: DataFrame, keys: DataFrame, accounts: DataFrame, now: C
 
 
 def recent_rates(usage: DataFrame, now: Column, minutes: int = 5) -> DataFrame:
-    """U14: requests and tokens per minute over the last minutes, overall and per key.
+    """Requests and tokens per minute over the last minutes, overall and per key.
 
     The overall row counts input + output tokens; the per-key rows count all four kinds.
     """
@@ -423,7 +423,7 @@ def recent_rates(usage: DataFrame, now: Column, minutes: int = 5) -> DataFrame:
 
 
 def last_activity(usage: DataFrame, users: DataFrame) -> DataFrame:
-    """U15: last request time per user, null for users who never made one."""
+    """Last request time per user, null for users who never made one."""
     last = usage.groupBy("user_id").agg(F.max("created_at").alias("last_used_at"))
     return users.select(F.col("id").alias("user_id")).join(last, "user_id", "left")
 

@@ -1,4 +1,4 @@
-"""Idempotent ingestion of usage and error logs (S2, S3, F2).
+"""Idempotent ingestion of usage and error logs.
 
 The recorder may send a request twice (a retry under a new id) and may send the
 same row twice (same id). The stored usage table keeps the first row per
@@ -62,7 +62,7 @@ INDEXED_COMPONENTS = ("http.access", "audit")
 
 
 def index_system_logs(events: DataFrame) -> DataFrame:
-    """S3: system log events worth indexing: warn and above, plus access and audit components.
+    """System log events worth indexing: warn and above, plus access and audit components.
 
     ``events(level, component, fields map<string,string>, ...)``; a component
     in ``fields`` overrides the logger's own.
@@ -76,7 +76,7 @@ def index_system_logs(events: DataFrame) -> DataFrame:
 
 
 def normalize_usage(raw: DataFrame) -> DataFrame:
-    """trimmed request id, effective request type, requested and upstream model, canonical endpoint, log date."""
+    """Trimmed request id, effective request type, requested and upstream model, canonical endpoint, log date."""
     requested = F.coalesce(trim_or_null("requested_model"), F.col("model"))
     return (
         raw.withColumn("request_id", trim_blanks("request_id"))
@@ -169,7 +169,7 @@ def append_usage(spark: SparkSession, batch: DataFrame, table_path: str) -> Data
 
 
 def ingest_errors(raw: DataFrame) -> DataFrame:
-    """S3: classify raw error rows and stamp their UTC log date."""
+    """Classify raw error rows and stamp their UTC log date."""
     return classify_errors(raw).withColumn("log_date", F.to_date("created_at"))
 
 

@@ -1,4 +1,4 @@
-"""Typed table scans (S1).
+"""Typed table scans.
 
 ``Tables(spark, root)`` reads ``<root>/<name>.parquet`` (a file or a folder of
 parts) with the declared schema, so a drifting file fails loudly instead of

@@ -1,4 +1,4 @@
-"""Table upkeep: retention, purges, billing-key archive and exports (S5-S8).
+"""Table upkeep: retention, purges, billing-key archive and exports.
 
 Writers never delete what they did not write: retention and purges produce a
 new snapshot of the table (only the boundary date partitions are filtered row
@@ -61,7 +61,7 @@ def write_retained(df: DataFrame, table: str, now: Column, out_path: str, date_c
 
 
 def purge_rows(df: DataFrame, start: Column | None, end: Column | None, condition: Column) -> DataFrame:
-    """S7: the rows that survive a purge. A purge needs a time range; a null condition keeps the row."""
+    """The rows that survive a purge. A purge needs a time range; a null condition keeps the row."""
     if start is None or end is None:
         raise ValueError("a usage purge needs a time range")
     doomed = (F.col("created_at") >= start) & (F.col("created_at") < end) & condition
@@ -93,7 +93,7 @@ def billing_keys(usage: DataFrame) -> DataFrame:
 
 
 def archive_billing_keys(hot: DataFrame, archive: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
-    """S8: move hot keys older than ``cutoff`` into the archive, each key once.
+    """Move hot keys older than ``cutoff`` into the archive, each key once.
 
     Returns the new (hot, archive). Moving is an anti join on the key, so a
     rerun moves nothing and the archive never holds a key twice.
@@ -119,7 +119,7 @@ def neutralise_formula(c: Column) -> Column:
 
 
 def usage_export_rows(usage: DataFrame) -> DataFrame:
-    """S5: usage rows as export cells; costs with 10 decimals."""
+    """Usage rows as export cells; costs with 10 decimals."""
     return usage.select(
         "id",
         "created_at",

@@ -1,4 +1,4 @@
-"""W5: alert episodes kept current from a stream of per-minute rule metrics.
+"""Alert episodes kept current from a stream of per-minute rule metrics.
 
 State per rule is the breach streak, the active episode and the last firing,
 held in the state store by ``applyInPandasWithState``. Rows of a rule are

@@ -1,4 +1,4 @@
-"""W7: one low-balance event per downward threshold crossing, from streams of charges and top-ups.
+"""One low-balance event per downward threshold crossing, from streams of charges and top-ups.
 
 Charges and top-ups are staged by user bucket (and batch id). After each
 micro-batch the running balances of the touched buckets are recomputed from

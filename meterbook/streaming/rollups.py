@@ -1,4 +1,4 @@
-"""W2 and W3: minute metrics and the hourly usage rollup, kept current from the streams.
+"""Minute metrics and the hourly usage rollup, kept current from the streams.
 
 Each micro-batch stages its newly seen rows and label events partitioned by
 day (and batch id, so a replay overwrites its own files), then recomputes
@@ -99,7 +99,7 @@ MINUTE_SCHEMA = "window_start timestamp, successes long, errors long, tokens lon
 
 
 def minute_metrics(usage: DataFrame, errors: DataFrame) -> DataFrame:
-    """Batch twin of W2: per UTC minute: successes, SLA-relevant errors, tokens, p50/p99 duration, failovers."""
+    """Batch twin of the minute stream: per UTC minute, successes, SLA-relevant errors, tokens, p50/p99 duration, failovers."""
     u = usage.select(
         F.date_trunc("minute", "created_at").alias("window_start"), F.lit(1).alias("s"), F.lit(0).alias("e"), tokens().alias("t"), "duration_ms", F.lit(0).cast("long").alias("f")
     )

@@ -1,4 +1,4 @@
-"""W6: traffic sessions per (account, key) kept current from the usage stream.
+"""Traffic sessions per (account, key) kept current from the usage stream.
 
 Accepted rows are staged by (account, key) bucket and batch id; after each
 micro-batch the sessions of the touched buckets are rebuilt from everything
