@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 
@@ -30,11 +32,15 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: Colu
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
     inner = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        b.join(offsets, [*keys, "_bk"])
-        .withColumn(out, F.col("_off") + F.sum("_val").over(inner))
-        .drop("_bk", "_val", "_off")
-    )
+    total = F.col("_off") + F.sum("_val").over(inner)
+    kind = b.schema["_val"].dataType
+    if isinstance(kind, DecimalType):
+        # Keep the type of a plain running SUM: adding two decimal(38, s) values
+        # would otherwise round the result to s - 1 digits.
+        exact = DecimalType(min(38, kind.precision + 10), kind.scale)
+        wide = DecimalType(min(37, exact.precision), kind.scale)
+        total = (F.col("_off").cast(wide) + F.sum("_val").over(inner).cast(wide)).cast(exact)
+    return b.join(offsets, [*keys, "_bk"]).withColumn(out, total).drop("_bk", "_val", "_off")
 
 
 FoldFn = Callable[[object, pd.DataFrame, dict], pd.DataFrame]
@@ -70,6 +76,51 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], step: Callabl
     return ordered.mapInPandas(run, schema)
 
 
+def greedy_windows(df: DataFrame, keys: list[str], t: str, length: int, out: str) -> DataFrame:
+    """Add ``out``: the start of each row's window, where per key, in order of
+    the integer column ``t``, a row at or after the current window's end opens
+    a new window of ``length`` at its own ``t``.
+
+    Only the narrow ``(keys, t)`` columns go through the ordered fold, and it
+    emits one row per window, not per input row. Openings are at least
+    ``length`` apart, so each aligned bucket ``[k*length, (k+1)*length)`` holds
+    at most one; a row's window is its bucket's opening if that is not after
+    the row, else the previous bucket's. Rows find both by an equi-join on
+    ``(keys, bucket)`` that never multiplies rows and spreads a hot key over
+    its buckets. Rows with a null key or ``t`` get a null window.
+    """
+    schema = StructType([*(df.schema[k] for k in keys), StructField("_open", LongType())])
+
+    def step(key, batch: pd.DataFrame, state: dict) -> pd.DataFrame | None:
+        carried = state.get("start")
+        starts, state["start"], state["end"] = greedy_window_starts(batch[t].to_numpy(dtype=np.int64), length, carried, state.get("end"))
+        fresh = starts[np.r_[True, starts[1:] != starts[:-1]]]
+        if carried is not None:
+            fresh = fresh[fresh != carried]
+        if not len(fresh):
+            return None
+        first = batch.iloc[0]
+        return pd.DataFrame({**{k: [first[k]] * len(fresh) for k in keys}, "_open": fresh})
+
+    present = df.select(*keys, t).where(F.col(t).isNotNull())
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    opens = ordered_fold(present, keys, [t], step, schema)
+
+    def bucket(c: Column) -> Column:
+        return ((c - F.pmod(c, F.lit(length))) / F.lit(length)).cast("long")
+
+    current = opens.select(*keys, bucket(F.col("_open")).alias("_b"), F.col("_open").alias("_cur"))
+    previous = opens.select(*keys, (bucket(F.col("_open")) + 1).alias("_b"), F.col("_open").alias("_prev"))
+    slots = current.join(previous, [*keys, "_b"], "full")
+    return (
+        df.withColumn("_b", bucket(F.col(t)))
+        .join(slots, [*keys, "_b"], "left")
+        .withColumn(out, F.when(F.col("_cur") <= F.col(t), F.col("_cur")).otherwise(F.col("_prev")))
+        .drop("_b", "_cur", "_prev")
+    )
+
+
 def greedy_window_starts(t, length, start=None, end=None):
     """Window starts for sorted values ``t``: a value at or after the current end opens a window.
 
@@ -77,8 +128,6 @@ def greedy_window_starts(t, length, start=None, end=None):
     Jumps window by window with a binary search, so the Python work is per
     window, not per row. Returns (starts per row, last start, last end).
     """
-    import numpy as np
-
     n = len(t)
     out = np.empty(n, dtype=np.int64)
     i = 0

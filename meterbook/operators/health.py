@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.errors import effective_status, error_status, failover_attempts
 from meterbook.functions.measures import MONEY, in_range, money_sum, round_half_away, tokens
 
@@ -20,7 +21,7 @@ PERCENTILES = [0.5, 0.9, 0.95, 0.99]
 
 def usage_platform(usage: DataFrame, groups: DataFrame) -> DataFrame:
     """Attach the platform of each usage row's plan group ('unknown' without one)."""
-    g = F.broadcast(groups.select(F.col("id").alias("_gid"), F.col("platform").alias("_gplatform")))
+    g = bounded_broadcast(groups.select(F.col("id").alias("_gid"), F.col("platform").alias("_gplatform")))
     return (
         usage.join(g, usage["group_id"] == g["_gid"], "left")
         .withColumn("platform", F.coalesce(F.col("_gplatform"), F.lit("unknown")))

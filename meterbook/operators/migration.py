@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterbook.functions.broadcast import bounded_broadcast
+
 # Quota units per unit of money in the legacy system.
 QUOTA_PER_UNIT = 500_000
 # Legacy state codes.
@@ -112,14 +114,15 @@ def derive_memberships(users: DataFrame, channels: DataFrame, groups: DataFrame)
     accounts of its platform at the lowest priority.
     """
     names = groups.select(F.col("id").alias("group_id"), F.lower(F.btrim("name")).alias("gname"))
+    names_b = bounded_broadcast(names)
 
     def explode_list(df, id_col):
         return df.select(F.col(id_col).alias("entity_id"), F.explode(F.split("group_list", ",")).alias("g"), *[c for c in df.columns if c not in (id_col, "group_list")]).where(
             F.btrim("g") != ""
         ).withColumn("gname", F.lower(F.btrim("g")))
 
-    u = explode_list(users, "id").join(F.broadcast(names), "gname").select(F.lit("user").alias("kind"), "entity_id", "group_id", F.lit(None).cast("int").alias("priority"), F.lit("listed").alias("source"))
-    c = explode_list(channels, "id").join(F.broadcast(names), "gname")
+    u = explode_list(users, "id").join(names_b, "gname").select(F.lit("user").alias("kind"), "entity_id", "group_id", F.lit(None).cast("int").alias("priority"), F.lit("listed").alias("source"))
+    c = explode_list(channels, "id").join(names_b, "gname")
     lowest = channels.agg(F.max("priority")).scalar()
     acc = c.select(F.lit("account").alias("kind"), "entity_id", "group_id", F.coalesce(F.col("priority"), lowest).cast("int").alias("priority"), F.lit("listed").alias("source"))
     counts = c.groupBy("group_id", "platform").agg(F.count(F.lit(1)).alias("n"))

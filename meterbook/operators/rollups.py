@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.errors import effective_status, error_status
 from meterbook.functions.measures import DEFAULT_TZ, MONEY, local_date, local_floor, tokens
 
@@ -150,7 +151,7 @@ def backfill_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str,
 
 
 def _ops_usage(usage: DataFrame, groups: DataFrame) -> DataFrame:
-    g = F.broadcast(groups.select(F.col("id").alias("group_id"), F.col("platform")))
+    g = bounded_broadcast(groups.select(F.col("id").alias("group_id"), F.col("platform")))
     return usage.join(g, "group_id").select(
         F.date_trunc("hour", "created_at").alias("hour_start"),
         "platform",

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.measures import MONEY, MULT, account_cost
-from meterbook.functions.sequence import greedy_window_starts, ordered_fold
+from meterbook.functions.sequence import greedy_windows, running_sum
 from meterbook.operators import rating as P
 
 # Lookup steps of the price cascade, in the order they are tried.
@@ -116,16 +113,6 @@ def quota_settings(accounts: DataFrame) -> DataFrame:
 DAY_US = 86_400 * 1_000_000
 
 
-def _rolling_step(key, batch: pd.DataFrame, state: dict) -> pd.DataFrame:
-    t = batch["t"].to_numpy(dtype=np.int64)
-    out = {}
-    for name, length in (("daily", DAY_US), ("weekly", 7 * DAY_US)):
-        start, end = state.get(name, (None, None))
-        out[name], start, end = greedy_window_starts(t, length, start, end)
-        state[name] = (start, end)
-    return pd.DataFrame({"id": batch["id"].to_numpy(), "daily_start": out["daily"], "weekly_start": out["weekly"]})
-
-
 def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> DataFrame:
     """Supplier spend against total, daily and weekly quotas, with warning and exhaustion points.
 
@@ -134,22 +121,18 @@ def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> Dat
     first charge after the previous window ends (an ordered fold per account).
     """
     s = quota_settings(accounts)
-    u = usage.join(F.broadcast(s), "account_id").withColumn("cost", account_cost().cast(MONEY))
+    u = usage.join(bounded_broadcast(s), "account_id").withColumn("cost", account_cost().cast(MONEY))
     shifted = F.from_utc_timestamp("created_at", tz) - F.make_dt_interval(hours=F.col("reset_hour"))
     def fixed_start(unit):
         return F.to_utc_timestamp(F.date_trunc(unit, shifted) + F.make_dt_interval(hours=F.col("reset_hour")), tz)
 
-    rolling = ordered_fold(
-        u.where(F.col("reset_mode") == "rolling").select("account_id", "id", F.unix_micros("created_at").alias("t")),
-        ["account_id"], ["t", "id"], _rolling_step, "id long, daily_start long, weekly_start long",
-    )
-    u = u.join(rolling, "id", "left").withColumns(
-        {
-            "daily_start": F.when(F.col("reset_mode") == "rolling", F.timestamp_micros("daily_start")).otherwise(fixed_start("day")),
-            "weekly_start": F.when(F.col("reset_mode") == "rolling", F.timestamp_micros("weekly_start")).otherwise(fixed_start("week")),
-            "total_start": F.lit(None).cast("timestamp"),
-        }
-    )
+    u = u.withColumn("_t", F.unix_micros("created_at"))
+    rolling = greedy_windows(u.where(F.col("reset_mode") == "rolling"), ["account_id"], "_t", DAY_US, "_day_open")
+    rolling = greedy_windows(rolling, ["account_id"], "_t", 7 * DAY_US, "_week_open").withColumns(
+        {"daily_start": F.timestamp_micros("_day_open"), "weekly_start": F.timestamp_micros("_week_open")}
+    ).drop("_day_open", "_week_open")
+    fixed = u.where(F.col("reset_mode") != "rolling").withColumns({"daily_start": fixed_start("day"), "weekly_start": fixed_start("week")})
+    u = rolling.unionByName(fixed).withColumn("total_start", F.lit(None).cast("timestamp"))
     dims = F.explode(
         F.array(
             F.struct(F.lit("total").alias("dimension"), F.col("total_start").alias("window_start"), F.col("total_limit").alias("limit")),
@@ -160,8 +143,10 @@ def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> Dat
     rows = u.select("account_id", "id", "created_at", "cost", "notify_threshold", dims.alias("d")).select(
         "account_id", "id", "created_at", "cost", "notify_threshold", "d.*"
     ).where(F.col("limit").isNotNull())
-    w = Window.partitionBy("account_id", "dimension", "window_start").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
-    run = rows.withColumn("used", F.sum("cost").over(w))
+    # Running spend per window, split by hour so one busy account is not one task; the
+    # all-time window has no start and stands in as the epoch for the split's join keys.
+    rows = rows.withColumn("_ws", F.coalesce(F.col("window_start"), F.timestamp_micros(F.lit(0))))
+    run = running_sum(rows, ["account_id", "dimension", "_ws"], [F.col("created_at"), F.col("id")], F.col("cost"), F.date_trunc("hour", "created_at"), "used")
     remaining = F.col("limit") - F.col("used")
     raw = F.btrim(F.col("notify_threshold"))
     # A threshold is a fixed remainder, or a percentage of the limit when written with '%'.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.measures import (
     MONEY,
     account_cost,
@@ -282,7 +283,7 @@ def account_window_stats(usage: DataFrame, windows: DataFrame, now: Column) -> D
     """
     hits = (
         usage.where(F.col("created_at") < now)
-        .join(F.broadcast(windows), (usage["account_id"] == windows["account_id"]) & (usage["created_at"] >= windows["start"]))
+        .join(bounded_broadcast(windows), (usage["account_id"] == windows["account_id"]) & (usage["created_at"] >= windows["start"]))
         .groupBy(windows["account_id"], windows["window"])
         .agg(*_cost_measures())
     )
@@ -433,7 +434,7 @@ def group_margin(usage: DataFrame, groups: DataFrame, tz: str) -> DataFrame:
     agg = usage.groupBy(F.coalesce(F.col("group_id"), F.lit(0).cast("long")).alias("group_id"), local_date("created_at", tz).alias("day")).agg(
         money_sum("actual_cost").alias("revenue"), F.sum(account_cost()).alias("_supplier")
     )
-    names = F.broadcast(groups.select(F.col("id").alias("group_id"), F.btrim("name").alias("group_name")))
+    names = bounded_broadcast(groups.select(F.col("id").alias("group_id"), F.btrim("name").alias("group_name")))
     margin = (F.col("revenue") - F.col("_supplier")).cast(MONEY)
     return agg.join(names, "group_id", "left").select(
         "group_id",

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from meterbook.functions.sequence import running_sum
+from meterbook.functions.sequence import greedy_windows, running_sum
 from meterbook.operators import ledger as L
 
 from tests.rows import frame, t
@@ -156,3 +156,51 @@ def test_folds_carry_state_across_small_arrow_batches(spark):
         test_violation_counts_match_brute_force(spark)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
+
+
+def _brute_greedy(rows, length):
+    """Per key, in order of t: a row at or after the current window's end opens a window at its t."""
+    out, state = {}, {}
+    for rid, k, x in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        start, end = state.get(k, (None, None))
+        if end is None or x >= end:
+            start, end = x, x + length
+            state[k] = (start, end)
+        out[rid] = start
+    return out
+
+
+def test_greedy_windows_match_brute_force_with_a_hot_key_ties_and_nulls(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(4000):
+        k = 0 if rnd.random() < 0.4 else rnd.randint(1, 30)
+        rows.append((i, k, rnd.randint(0, 200)))
+    rows += [(5000, 3, 40), (5001, 3, 40), (5002, 3, 49), (5003, 3, 50)]
+    with_nulls = rows + [(6000, None, 7), (6001, 4, None)]
+    df = spark.createDataFrame(with_nulls, "id long, k long, t long")
+    for batch in (None, "5"):
+        prev = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        if batch:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        try:
+            got = {r["id"]: r["w"] for r in greedy_windows(df, ["k"], "t", 10, "w").collect()}
+        finally:
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
+        want = _brute_greedy(rows, 10)
+        assert len(got) == len(with_nulls)
+        assert got[6000] is None and got[6001] is None
+        assert {i: got[i] for i in want} == want
+
+
+def test_running_sum_keeps_the_decimal_scale(spark):
+    rows = [(i, 1, dt.datetime(2025, 1, 1, i % 24, tzinfo=dt.timezone.utc), Decimal("0.0000000001") * (i + 1)) for i in range(48)]
+    df = spark.createDataFrame(rows, "id long, k long, ts timestamp, v decimal(38,10)")
+    run = running_sum(df, ["k"], [F.col("ts"), F.col("id")], F.col("v"), F.date_trunc("hour", "ts"))
+    assert run.schema["running"].dataType.scale == 10
+    got = {r["id"]: r["running"] for r in run.collect()}
+    acc, want = Decimal(0), {}
+    for i, _, _, v in sorted(rows, key=lambda r: (r[2], r[0])):
+        acc += v
+        want[i] = acc
+    assert got == want

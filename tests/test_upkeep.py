@@ -77,8 +77,11 @@ def test_csv_export_neutralises_formulas(spark, scratch):
     usage = frame(spark, "usage_logs", [{"id": 1, "model": "=cmd()", "user_agent": "\tx", "inbound_endpoint": None, "actual_cost": "0.5", "created_at": "2025-03-01"}])
     out = os.path.join(scratch, "csv")
     S.export_csv(S.usage_export_rows(usage), out)
-    part = glob.glob(os.path.join(out, "part-*.csv"))[0]
-    rows = list(csv.DictReader(open(part)))
+    rows = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
+        with open(part, newline="") as fh:
+            rows += list(csv.DictReader(fh))
+    assert len(rows) == 1
     assert rows[0]["model"] == "'=cmd()" and rows[0]["user_agent"] == "'\tx" and rows[0]["actual_cost"] == "0.5000000000"
 
 
