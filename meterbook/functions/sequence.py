@@ -110,9 +110,17 @@ def greedy_windows(df: DataFrame, keys: list[str], t: str, length: int, out: str
     def bucket(c: Column) -> Column:
         return ((c - F.pmod(c, F.lit(length))) / F.lit(length)).cast("long")
 
-    current = opens.select(*keys, bucket(F.col("_open")).alias("_b"), F.col("_open").alias("_cur"))
-    previous = opens.select(*keys, (bucket(F.col("_open")) + 1).alias("_b"), F.col("_open").alias("_prev"))
-    slots = current.join(previous, [*keys, "_b"], "full")
+    # Each opening fills the current slot of its bucket and the previous slot of the next one.
+    none = F.lit(None).cast("long")
+    placed = F.explode(
+        F.array(
+            F.struct(bucket(F.col("_open")).alias("_b"), F.col("_open").alias("_cur"), none.alias("_prev")),
+            F.struct((bucket(F.col("_open")) + 1).alias("_b"), none.alias("_cur"), F.col("_open").alias("_prev")),
+        )
+    )
+    slots = opens.select(*keys, placed.alias("_s")).groupBy(*keys, F.col("_s._b").alias("_b")).agg(
+        F.max("_s._cur").alias("_cur"), F.max("_s._prev").alias("_prev")
+    )
     return (
         df.withColumn("_b", bucket(F.col(t)))
         .join(slots, [*keys, "_b"], "left")
