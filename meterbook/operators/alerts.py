@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterbook.functions.errors import effective_status, error_status
-from meterbook.functions.sequence import ordered_fold
+from meterbook.functions.sequence import ordered_fold, running_sum
 
 
 @dataclass(frozen=True)
@@ -154,8 +154,8 @@ def peak_concurrent_sessions(sessions: DataFrame, accounts: DataFrame) -> DataFr
     edges = sessions.select("account_id", F.col("session_start").alias("at"), F.lit(1).alias("d")).unionByName(
         sessions.select("account_id", F.col("session_end").alias("at"), F.lit(-1).alias("d"))
     )
-    w = Window.partitionBy("account_id").orderBy("at", "d").rowsBetween(Window.unboundedPreceding, 0)
-    live = edges.withColumn("live", F.sum("d").over(w))
+    # Running count split by hour, so one busy account does not land in one task.
+    live = running_sum(edges, ["account_id"], [F.col("at"), F.col("d")], F.col("d"), F.date_trunc("hour", "at"), "live")
     peak = live.groupBy("account_id").agg(F.max("live").alias("peak_sessions"))
     return peak.join(accounts.select(F.col("id").alias("account_id"), "concurrency"), "account_id", "left").withColumn(
         "over_limit", F.col("peak_sessions") > F.col("concurrency")

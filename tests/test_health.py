@@ -133,3 +133,32 @@ def test_system_log_index_and_canonical_endpoints(spark):
     assert sorted(r["id"] for r in index_system_logs(logs).collect()) == [2, 3, 4]
     paths = spark.createDataFrame([(" /v1/chat/completions/ ",), ("/openai/v1/responses",), ("/images/edits",), ("/other",)], "p string")
     assert [r[0] for r in paths.select(canonical_endpoint("p")).collect()] == ["/v1/chat/completions", "/v1/responses", "/v1/images/edits", "/other"]
+
+
+def test_peak_concurrent_sessions_matches_a_sequential_sweep(spark):
+    import datetime as dt
+    import random
+
+    from meterbook.operators.alerts import peak_concurrent_sessions
+
+    rnd = random.Random(13)
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    sessions = []
+    for _ in range(1500):
+        account = 1 if rnd.random() < 0.5 else rnd.randint(2, 12)
+        start = base + dt.timedelta(minutes=rnd.randint(0, 3 * 24 * 60))
+        sessions.append((account, start, start + dt.timedelta(minutes=rnd.randint(1, 180))))
+    # Sessions that touch: the second starts exactly when the first ends.
+    sessions += [(20, base, base + dt.timedelta(hours=1)), (20, base + dt.timedelta(hours=1), base + dt.timedelta(hours=2))]
+    df = spark.createDataFrame(sessions, "account_id long, session_start timestamp, session_end timestamp")
+    accounts = spark.createDataFrame([(a, 3) for a in range(1, 21)], "id long, concurrency int")
+    got = {r["account_id"]: r["peak_sessions"] for r in peak_concurrent_sessions(df, accounts).collect()}
+    want = {}
+    for a in {s[0] for s in sessions}:
+        edges = sorted([(s, 1) for k, s, _ in sessions if k == a] + [(e, -1) for k, _, e in sessions if k == a], key=lambda x: (x[0], x[1]))
+        live = peak = 0
+        for _, d in edges:
+            live += d
+            peak = max(peak, live)
+        want[a] = peak
+    assert got == want and got[20] == 1
