@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 
@@ -76,57 +76,62 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], step: Callabl
     return ordered.mapInPandas(run, schema)
 
 
-def greedy_windows(df: DataFrame, keys: list[str], t: str, length: int, out: str) -> DataFrame:
-    """Add ``out``: the start of each row's window, where per key, in order of
-    the integer column ``t``, a row at or after the current window's end opens
-    a new window of ``length`` at its own ``t``.
+def greedy_windows(df: DataFrame, keys: list[str], t: str, lengths: dict[str, int]) -> DataFrame:
+    """Add one column per ``{out: length}``: the start of each row's window,
+    where per key, in order of the integer column ``t``, a row at or after the
+    current window's end opens a new window of ``length`` at its own ``t``.
 
-    Only the narrow ``(keys, t)`` columns go through the ordered fold, and it
-    emits one row per window, not per input row. Openings are at least
-    ``length`` apart, so each aligned bucket ``[k*length, (k+1)*length)`` holds
-    at most one; a row's window is its bucket's opening if that is not after
-    the row, else the previous bucket's. Rows find both by an equi-join on
-    ``(keys, bucket)`` that never multiplies rows and spreads a hot key over
-    its buckets. Rows with a null key or ``t`` get a null window.
+    One ordered fold emits one row per window, not per input row, for all
+    lengths at once. The window holding a
+    row is the latest opening at or before it, which lies in the row's bucket
+    of the longest length ``L`` or the one before, so rows find their windows
+    by one equi-join on ``(keys, bucket)`` that never multiplies rows and
+    spreads a hot key over its buckets. Per bucket each length keeps at most
+    about ``2 * L / length + 2`` openings. Rows with a null key or ``t`` get
+    null windows.
     """
-    schema = StructType([*(df.schema[k] for k in keys), StructField("_open", LongType())])
+    names = list(lengths)
+    span = max(lengths.values())
+    schema = StructType([*(df.schema[k] for k in keys), StructField("_i", IntegerType()), StructField("_open", LongType())])
 
     def step(key, batch: pd.DataFrame, state: dict) -> pd.DataFrame | None:
-        carried = state.get("start")
-        starts, state["start"], state["end"] = greedy_window_starts(batch[t].to_numpy(dtype=np.int64), length, carried, state.get("end"))
-        fresh = starts[np.r_[True, starts[1:] != starts[:-1]]]
-        if carried is not None:
-            fresh = fresh[fresh != carried]
-        if not len(fresh):
+        present = batch[t].notna()
+        if pd.isna(key) or not present.any():
+            return None
+        batch = batch[present]
+        times = batch[t].to_numpy(dtype=np.int64)
+        index, opened = [], []
+        for i, name in enumerate(names):
+            carried, end = state.get(name, (None, None))
+            starts, start, end = greedy_window_starts(times, lengths[name], carried, end)
+            state[name] = (start, end)
+            fresh = starts[np.r_[True, starts[1:] != starts[:-1]]]
+            if carried is not None:
+                fresh = fresh[fresh != carried]
+            index.append(np.full(len(fresh), i, dtype=np.int32))
+            opened.append(fresh)
+        n = sum(len(o) for o in opened)
+        if not n:
             return None
         first = batch.iloc[0]
-        return pd.DataFrame({**{k: [first[k]] * len(fresh) for k in keys}, "_open": fresh})
+        return pd.DataFrame({**{k: [first[k]] * n for k in keys}, "_i": np.concatenate(index), "_open": np.concatenate(opened)})
 
-    present = df.select(*keys, t).where(F.col(t).isNotNull())
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    opens = ordered_fold(present, keys, [t], step, schema)
+    # The fold reads the same frame as the join below, so Spark can reuse the
+    # shuffles that produce it instead of computing it twice.
+    opens = ordered_fold(df, keys, [t], step, schema)
 
     def bucket(c: Column) -> Column:
-        return ((c - F.pmod(c, F.lit(length))) / F.lit(length)).cast("long")
-
-    # Each opening fills the current slot of its bucket and the previous slot of the next one.
-    none = F.lit(None).cast("long")
-    placed = F.explode(
-        F.array(
-            F.struct(bucket(F.col("_open")).alias("_b"), F.col("_open").alias("_cur"), none.alias("_prev")),
-            F.struct((bucket(F.col("_open")) + 1).alias("_b"), none.alias("_cur"), F.col("_open").alias("_prev")),
-        )
-    )
-    slots = opens.select(*keys, placed.alias("_s")).groupBy(*keys, F.col("_s._b").alias("_b")).agg(
-        F.max("_s._cur").alias("_cur"), F.max("_s._prev").alias("_prev")
-    )
-    return (
-        df.withColumn("_b", bucket(F.col(t)))
-        .join(slots, [*keys, "_b"], "left")
-        .withColumn(out, F.when(F.col("_cur") <= F.col(t), F.col("_cur")).otherwise(F.col("_prev")))
-        .drop("_b", "_cur", "_prev")
+        return ((c - F.pmod(c, F.lit(span))) / F.lit(span)).cast("long")
+
+    # Each opening is listed in its own bucket and in the next one.
+    placed = opens.select(*keys, "_i", "_open", F.explode(F.array(bucket(F.col("_open")), bucket(F.col("_open")) + 1)).alias("_b"))
+    slots = placed.groupBy(*keys, "_b").agg(
+        *[F.collect_list(F.when(F.col("_i") == i, F.col("_open"))).alias(f"_o{i}") for i in range(len(names))]
     )
+    joined = df.withColumn("_b", bucket(F.col(t))).join(slots, [*keys, "_b"], "left")
+    return joined.withColumns(
+        {name: F.array_max(F.filter(F.col(f"_o{i}"), lambda o: o <= F.col(t))) for i, name in enumerate(names)}
+    ).drop("_b", *[f"_o{i}" for i in range(len(names))])
 
 
 def greedy_window_starts(t, length, start=None, end=None):

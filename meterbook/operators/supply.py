@@ -121,18 +121,22 @@ def account_quota(usage: DataFrame, accounts: DataFrame, tz: str = "UTC") -> Dat
     first charge after the previous window ends (an ordered fold per account).
     """
     s = quota_settings(accounts)
-    u = usage.join(bounded_broadcast(s), "account_id").withColumn("cost", account_cost().cast(MONEY))
+    modes = bounded_broadcast(s.select("account_id", "reset_mode", "reset_hour"))
+    u = usage.join(modes, "account_id").select("account_id", "id", "created_at", account_cost().cast(MONEY).alias("cost"), "reset_mode", "reset_hour")
     shifted = F.from_utc_timestamp("created_at", tz) - F.make_dt_interval(hours=F.col("reset_hour"))
     def fixed_start(unit):
         return F.to_utc_timestamp(F.date_trunc(unit, shifted) + F.make_dt_interval(hours=F.col("reset_hour")), tz)
 
-    u = u.withColumn("_t", F.unix_micros("created_at"))
-    rolling = greedy_windows(u.where(F.col("reset_mode") == "rolling"), ["account_id"], "_t", DAY_US, "_day_open")
-    rolling = greedy_windows(rolling, ["account_id"], "_t", 7 * DAY_US, "_week_open").withColumns(
-        {"daily_start": F.timestamp_micros("_day_open"), "weekly_start": F.timestamp_micros("_week_open")}
-    ).drop("_day_open", "_week_open")
-    fixed = u.where(F.col("reset_mode") != "rolling").withColumns({"daily_start": fixed_start("day"), "weekly_start": fixed_start("week")})
-    u = rolling.unionByName(fixed).withColumn("total_start", F.lit(None).cast("timestamp"))
+    # The window fold reads every column it is given, so it gets only the narrow rows.
+    narrow = u.where(F.col("reset_mode") == "rolling").select("account_id", "id", "created_at", "cost", F.unix_micros("created_at").alias("_t"))
+    rolling = greedy_windows(narrow, ["account_id"], "_t", {"_day_open": DAY_US, "_week_open": 7 * DAY_US}).select(
+        "account_id", "id", "created_at", "cost", F.timestamp_micros("_day_open").alias("daily_start"), F.timestamp_micros("_week_open").alias("weekly_start")
+    )
+    fixed = u.where(F.col("reset_mode") != "rolling").select(
+        "account_id", "id", "created_at", "cost", fixed_start("day").alias("daily_start"), fixed_start("week").alias("weekly_start")
+    )
+    limits = bounded_broadcast(s.select("account_id", "total_limit", "daily_limit", "weekly_limit", "notify_threshold"))
+    u = rolling.unionByName(fixed).join(limits, "account_id").withColumn("total_start", F.lit(None).cast("timestamp"))
     dims = F.explode(
         F.array(
             F.struct(F.lit("total").alias("dimension"), F.col("total_start").alias("window_start"), F.col("total_limit").alias("limit")),

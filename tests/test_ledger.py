@@ -184,13 +184,13 @@ def test_greedy_windows_match_brute_force_with_a_hot_key_ties_and_nulls(spark):
         if batch:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         try:
-            got = {r["id"]: r["w"] for r in greedy_windows(df, ["k"], "t", 10, "w").collect()}
+            got = {r["id"]: (r["w"], r["w3"]) for r in greedy_windows(df, ["k"], "t", {"w": 10, "w3": 3}).collect()}
         finally:
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
-        want = _brute_greedy(rows, 10)
+        want, want3 = _brute_greedy(rows, 10), _brute_greedy(rows, 3)
         assert len(got) == len(with_nulls)
-        assert got[6000] is None and got[6001] is None
-        assert {i: got[i] for i in want} == want
+        assert got[6000] == (None, None) and got[6001] == (None, None)
+        assert {i: got[i] for i in want} == {i: (want[i], want3[i]) for i in want}
 
 
 def test_running_sum_keeps_the_decimal_scale(spark):
