@@ -234,16 +234,17 @@ def spending_ranking(usage: DataFrame, users: DataFrame, n: int = 12) -> DataFra
             F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("t"),
         )
     ).scalar()
-    return ranked.join(emails, "user_id", "left").select(
+    # Bind the subquery once; reading its fields off the column keeps it to one evaluation.
+    return ranked.join(emails, "user_id", "left").withColumn("_totals", totals).select(
         "rank",
         "user_id",
         "email",
         "actual_cost",
         "requests",
         "tokens",
-        totals["a"].alias("total_actual_cost"),
-        totals["r"].alias("total_requests"),
-        totals["t"].alias("total_tokens"),
+        F.col("_totals.a").alias("total_actual_cost"),
+        F.col("_totals.r").alias("total_requests"),
+        F.col("_totals.t").alias("total_tokens"),
     )
 
 
