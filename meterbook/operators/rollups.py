@@ -48,8 +48,8 @@ def usage_hourly(usage: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def active_user_sets(usage: DataFrame, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
-    """Exact (hour, user) and (day, user) sets; the day set folds the hour set."""
-    hours = usage.select(local_floor("created_at", "hour", tz).alias("hour_start"), "user_id").distinct()
+    """Exact (hour, user) and (day, user) sets; the day set folds the hour set. Rows without a user are no user."""
+    hours = usage.where(F.col("user_id").isNotNull()).select(local_floor("created_at", "hour", tz).alias("hour_start"), "user_id").distinct()
     days = hours.select(local_date("hour_start", tz).alias("day"), "user_id").distinct()
     return hours, days
 

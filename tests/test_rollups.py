@@ -53,3 +53,18 @@ def test_incremental_refresh_equals_full_rebuild_with_late_rows_and_reruns(spark
     _, day_users = R.active_user_sets(usage, "Asia/Shanghai")
     want = R.usage_daily(R.usage_hourly(usage, "Asia/Shanghai"), day_users, "Asia/Shanghai")
     assert sorted(tuple(r) for r in daily.select(*want.columns).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_daily_users_ignore_rows_without_a_user(spark):
+    usage = frame(
+        spark,
+        "usage_logs",
+        [
+            {"id": 1, "request_id": "a", "user_id": 7, "created_at": "2025-01-01 01:00:00"},
+            {"id": 2, "request_id": "b", "user_id": None, "created_at": "2025-01-01 02:00:00"},
+            {"id": 3, "request_id": "c", "user_id": 7, "created_at": "2025-01-01 03:00:00"},
+        ],
+    )
+    _, day_users = R.active_user_sets(usage, "UTC")
+    daily = R.usage_daily(R.usage_hourly(usage, "UTC"), day_users, "UTC").collect()
+    assert [(r["requests"], r["active_users"]) for r in daily] == [(3, 1)]
