@@ -150,7 +150,11 @@ def traffic_sessions(usage: DataFrame, keys: list[str], idle_minutes: int = 5) -
 
 
 def peak_concurrent_sessions(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Peak number of live sessions per account (+1 at start, -1 at end) against its concurrency."""
+    """Peak number of live sessions per account (+1 at start, -1 at end) against its concurrency.
+
+    Sessions without an account belong to no account and are left out.
+    """
+    sessions = sessions.where(F.col("account_id").isNotNull())
     edges = sessions.select("account_id", F.col("session_start").alias("at"), F.lit(1).alias("d")).unionByName(
         sessions.select("account_id", F.col("session_end").alias("at"), F.lit(-1).alias("d"))
     )

@@ -26,3 +26,10 @@ def alert_episodes(spark: SparkSession, root: str, start="2025-03-30", end="2025
 
 def account_sessions(spark: SparkSession, root: str, idle_minutes=5) -> DataFrame:
     return A.traffic_sessions(accepted(tables(spark, root)), ["account_id", "api_key_id"], idle_minutes)
+
+
+def peak_sessions(spark: SparkSession, root: str, idle_minutes=5) -> DataFrame:
+    """Per supplier account: the most traffic sessions live at once, against its concurrency."""
+    t = tables(spark, root)
+    sessions = A.traffic_sessions(accepted(t), ["account_id", "api_key_id"], idle_minutes)
+    return A.peak_concurrent_sessions(sessions, t.upstream_accounts)
