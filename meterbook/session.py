@@ -21,17 +21,23 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "meterbook") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "meterbook") -> SparkSession:
     """A session with the settings the library is tuned for.
 
-    AQE coalesces small shuffles and splits skewed join partitions at run time;
-    the broadcast threshold stays at Spark's size-checked default.
+    ``master`` and ``shuffle_partitions`` are left to the deployment unless
+    given (local runs and tests pass small values). On a cluster the shuffle
+    partition count should be sized for the largest shuffle, roughly its bytes
+    over 128-256 MB; AQE then coalesces small shuffles and splits skewed join
+    partitions at run time. The broadcast threshold stays at Spark's
+    size-checked default.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", UTC)
@@ -46,11 +52,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the deployment. Only when it is unset (a
-    local run or a test) does this fall back to a fresh local folder.
+    On a cluster this must be set by the deployment; a machine-local folder
+    would not survive the loss of that machine, so it is an error to leave it
+    unset there. Only a local run (or a test) falls back to a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="meterbook-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
