@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.sources.ingest import accepted_usage
 from meterbook.sources.tables import Tables
@@ -12,6 +13,15 @@ def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def accepted(t: Tables) -> DataFrame:
-    """Accepted usage: the rows an idempotent ingest of the raw usage log keeps."""
-    return accepted_usage(t.usage_logs)
+def accepted(t: Tables, before: Column | None = None) -> DataFrame:
+    """Accepted usage: the rows an idempotent ingest of the raw usage log keeps.
+
+    ``before`` is the end of the caller's time range. Rows at or after it are
+    dropped ahead of the dedup, where the scan can skip them: such a row never
+    wins over an earlier copy of its request, and the range excludes it anyway.
+    A row without a time is kept, since it can win its request.
+    """
+    raw = t.usage_logs
+    if before is not None:
+        raw = raw.where(F.col("created_at").isNull() | (F.col("created_at") < before))
+    return accepted_usage(raw)

@@ -39,7 +39,7 @@ def ingest_error_logs(spark: SparkSession, root: str) -> DataFrame:
 def sla_overview(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-01") -> DataFrame:
     t = tables(spark, root)
     lo, hi = ts(start), ts(end)
-    usage = H.usage_platform(accepted(t).where(in_range("created_at", lo, hi)), t.plan_groups)
+    usage = H.usage_platform(accepted(t, before=hi).where(in_range("created_at", lo, hi)), t.plan_groups)
     errors = classified_errors(t).where(in_range("created_at", lo, hi))
     return H.sla_overview(usage, errors)
 
@@ -98,7 +98,7 @@ def health_score(spark: SparkSession, root: str, start_day="2025-03-01", days=31
     lo = ts(start_day)
     hi = lo + F.make_dt_interval(days=F.lit(days))
     return H.daily_health(
-        accepted(t).where(in_range("created_at", lo, hi)), classified_errors(t).where(in_range("created_at", lo, hi)), start_day, days
+        accepted(t, before=hi).where(in_range("created_at", lo, hi)), classified_errors(t).where(in_range("created_at", lo, hi)), start_day, days
     )
 
 
@@ -130,7 +130,7 @@ def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-
     """
     t = tables(spark, root)
     lo, hi = ts(start), ts(end)
-    usage = H.usage_platform(accepted(t).where(in_range("created_at", lo, hi)), t.plan_groups)
+    usage = H.usage_platform(accepted(t, before=hi).where(in_range("created_at", lo, hi)), t.plan_groups)
     errors = classified_errors(t).where(in_range("created_at", lo, hi))
     def bucket(c):
         return F.date_trunc(period, c)
