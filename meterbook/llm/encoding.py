@@ -8,18 +8,31 @@ tokenizer would join across such a cut are encoded in one go.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterable
 
-#: Words remembered by one Python worker; the memory is emptied when full.
-REMEMBERED_WORDS = 1_000_000
+import regex
+
+#: Words, and parts of words, remembered by one Python worker; a memory is emptied when full.
+REMEMBERED = 300_000
+
+#: How byte-level tokenizers cut a text when their file names no pattern of its own.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _encoders: dict[str, "Encoder"] = {}
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(spare)) for b in range(256)}
+
+
 class Encoder:
-    """Encodes with the tokenizer file at ``path``; ids come as little-endian unsigned integers of ``width`` bytes."""
+    """Encodes with the tokenizer file at ``path``; ids come packed as little-endian unsigned integers of ``width`` bytes."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -28,35 +41,71 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         # The strings of special tokens are ordinary text when a document contains them.
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.width = array(self.kind).itemsize
         # Byte-level pre-tokenizers keep the space before a word as part of it.
         self.keeps_space = self.ids("a b") != self.ids("a") + self.ids("b")
-        self.known: dict[str, bytes] = {}
+        self.letters = _byte_letters()
+        self.cut, self.lower = self._cutter()
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _cutter(self):
+        """What cuts Latin-1 words as the tokenizer's own steps do, and whether they are lower-cased; None if unknown."""
+        steps = json.loads(self.tokenizer.to_str())
+        flat = lambda step, key: [] if step is None else step.get(key, [step])
+        norms, cuts = flat(steps["normalizer"], "normalizers"), flat(steps["pre_tokenizer"], "pretokenizers")
+        lower = any(n["type"] == "Lowercase" for n in norms)
+        # Composing changes no Latin-1 text, and no piece holds the white space that is replaced.
+        if not all(n["type"] in ("NFC", "Lowercase") or n["type"] == "Replace" and n["pattern"] == {"Regex": r"\s+"} for n in norms):
+            return None, lower
+        if [c["type"] for c in cuts] == ["ByteLevel"] and cuts[0]["use_regex"] and not cuts[0]["add_prefix_space"]:
+            return regex.compile(BYTE_LEVEL_PATTERN).findall, lower
+        if [c["type"] for c in cuts] == ["Split", "ByteLevel"] and cuts[0]["behavior"] == "Removed" and cuts[0]["invert"] and "Regex" in cuts[0]["pattern"] and not cuts[1]["use_regex"]:
+            return regex.compile(cuts[0]["pattern"]["Regex"]).findall, lower
+        return None, lower
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _parts(self, text: str) -> list[str]:
-        if not self.keeps_space:
-            return text.split(" ")
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The packed ids of each whole text; a missing or empty text has none."""
-        parts = [self._parts(text) if text else [] for text in texts]
-        known = self.known
-        fresh = {word for words in parts for word in words if word not in known}
-        if len(known) + len(fresh) > REMEMBERED_WORDS:
-            known.clear()
-            fresh = {word for words in parts for word in words}
-        fresh = list(fresh)
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[word] = array(self.kind, found.ids).tobytes()
-        return [b"".join([known[word] for word in words]) for words in parts]
+    def _word(self, word: str) -> bytes:
+        try:
+            word.encode("latin-1")
+        except UnicodeEncodeError:
+            return array(self.kind, self.ids(word)).tobytes()
+        if self.cut is None:
+            return array(self.kind, self.ids(word)).tobytes()
+        out = []
+        for piece in self.cut(word.lower() if self.lower else word):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                if len(self.pieces) >= REMEMBERED:
+                    self.pieces.clear()
+                shown = piece.encode().decode("latin-1").translate(self.letters)
+                ids = self.pieces[piece] = array(self.kind, [t.id for t in self.model.tokenize(shown)]).tobytes()
+            out.append(ids)
+        return b"".join(out)
+
+    def encode(self, text: str | None) -> bytes:
+        """The packed ids of the whole text; a missing or empty text has none."""
+        if not text:
+            return b""
+        words = text.split(" ")
+        if self.keeps_space:
+            if "  " in text or text[0] == " " or text[-1] == " ":
+                return array(self.kind, self.ids(text)).tobytes()
+            words[1:] = [" " + word for word in words[1:]]
+        known = self.words
+        out = []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                ids = known[word] = self._word(word)
+            out.append(ids)
+        return b"".join(out)
 
 
 def encoder(path: str) -> Encoder:
@@ -78,4 +127,4 @@ def encode_all(path: str, texts: Iterable[str | None], end: int) -> list[bytes]:
     """Packed ids of each text, closed by the id ``end``."""
     enc = encoder(path)
     close = array(enc.kind, [end]).tobytes()
-    return [ids + close for ids in enc.encode(texts)]
+    return [enc.encode(text) + close for text in texts]
