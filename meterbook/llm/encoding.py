@@ -69,23 +69,31 @@ class Encoder:
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces.clear()
+            shown = piece.encode().decode("latin-1").translate(self.letters)
+            ids = self.pieces[piece] = array(self.kind, [t.id for t in self.model.tokenize(shown)]).tobytes()
+        return ids
+
     def _word(self, word: str) -> bytes:
         try:
             word.encode("latin-1")
         except UnicodeEncodeError:
             return array(self.kind, self.ids(word)).tobytes()
-        if self.cut is None:
+        if self.cut is None or not word:
             return array(self.kind, self.ids(word)).tobytes()
-        out = []
-        for piece in self.cut(word.lower() if self.lower else word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                shown = piece.encode().decode("latin-1").translate(self.letters)
-                ids = self.pieces[piece] = array(self.kind, [t.id for t in self.model.tokenize(shown)]).tobytes()
-            out.append(ids)
-        return b"".join(out)
+        if self.lower:
+            word = word.lower()
+        # Most words are letters with at most one mark at the end; both are pieces as they are.
+        letters = word[1:] if self.keeps_space and word[0] == " " else word
+        if letters.isalpha():
+            return self._piece(word)
+        if letters[:-1].isalpha() and letters[-1] in ",.":
+            return self._piece(word[:-1]) + self._piece(word[-1])
+        return b"".join([self._piece(piece) for piece in self.cut(word)])
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of the whole text; a missing or empty text has none."""

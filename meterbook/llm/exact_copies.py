@@ -44,14 +44,17 @@ def remember(arriving: DataFrame, state_folder: str) -> DataFrame:
     A later call with the same folder and more documents goes on from the state that is there.
     """
     spark = arriving.sparkSession
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
+    # Many small stores shouldn't each reserve disk space in advance.
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         groups = arriving.groupBy("digest").agg(_best().alias("best"), F.count(F.lit(1)).alias("group_size"))
         groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_folder).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     state = spark.read.format("statestore").load(state_folder)
     best, count = (state.schema["value"].dataType.names[i] for i in (0, 1))
     return state.select(F.col("key.digest").alias("digest"), F.col(f"value.`{best}`").alias("best"), F.col(f"value.`{count}`").alias("group_size"))
