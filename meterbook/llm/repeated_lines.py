@@ -4,8 +4,9 @@ Each document is a sequence of line ranks. The suffixes of all sequences are ran
 line, then by their first 2, 4, 8 ... lines: the rank of a longer beginning follows from the ranks of its
 two halves. A suffix whose beginning occurs once needs no further round, so each round only handles
 what still repeats. Suffixes that share a rank form an interval of the suffix array whose
-common prefix has that many lines. A run counts once it has ``min_words`` words, and then every
-copy but the first, in the order of document ids and lines, is deleted.
+common prefix has that many lines; beginnings of other lengths are two overlapping ones. A repeated run
+counts where ``MOST_LINES`` lines of it or fewer have ``min_words`` words. Of such lines every copy but the
+first, in the order of document ids and lines, is deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from meterbook.llm.tables import kept, run_folder, table, text_key
 
 #: Words that a repeated run has at least. Shorter repeats, such as headings and licence lines, are normal text.
 MIN_WORDS = 40
+#: A power of two. Longer runs are unions of runs of this length.
+MOST_LINES = 8
 
 _DOC = ["doc_id", "key"]
 
@@ -32,33 +35,40 @@ def _ranked(rows: DataFrame, columns: list[str], folder: str, name: str) -> Data
     return rows.join(order, columns)
 
 
+def _later_copies(runs: DataFrame, name: list[str], length: int) -> DataFrame:
+    """The lines of all runs but the first of each ``name``."""
+    first = runs.groupBy(*name).agg(F.min(F.struct(*_DOC, "line")).alias("first"))
+    copies = runs.join(first, name).filter(~F.struct(*_DOC, "line").eqNullSafe(F.col("first")))
+    return copies.select(*_DOC, F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
+
+
 def repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, key (of the text) and the sorted numbers of the lines to delete; documents without any are left out.
 
     A missing text has no lines. Rows repeated verbatim are one document, so they don't delete each other.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("key"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    lines = texts.select(*_DOC, F.posexplode("lines").alias("line", "content")).select(
-        *_DOC, "line", F.xxhash64("content").alias("a"), F.crc32(F.encode("content", "utf-8")).alias("b"), F.regexp_count("content", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
+    counts = F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")))
+    lines = texts.select(*_DOC, F.posexplode(F.arrays_zip("lines", counts.alias("words"))).alias("line", "x")).select(
+        *_DOC, "line", F.xxhash64("x.lines").alias("a"), F.crc32(F.encode("x.lines", "utf-8")).alias("b"), F.col("x.words").alias("words")
     ).distinct()
-    level = kept(_ranked(lines, ["a", "b"], folder, "order-0").select(*_DOC, "line", "words", "rank"), folder, "level-0")
-    found: list[DataFrame] = []
+    level = kept(_ranked(lines, ["a", "b"], folder, "order-1").select(*_DOC, "line", "words", "rank"), folder, "level-1")
+    single = level.select(*_DOC, "line", F.col("words").alias("last"))
+    found = [_later_copies(level.filter(F.col("words") >= min_words), ["rank"], 1)]
     length = 1
-    while True:
-        # Runs of exactly this many lines that are long enough. A longer run is the union of such ones.
-        enough = level.filter(F.col("words") >= min_words)
-        first = enough.groupBy("rank").agg(F.min(F.struct(*_DOC, "line")).alias("first"))
-        copies = enough.join(first, "rank").filter(F.struct(*_DOC, "line") != F.col("first"))
-        found.append(copies.select(*_DOC, F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line")))
-        # Two repeated halves, one behind the other, may be a repeated run of twice the length.
-        short = level.filter(F.col("words") < min_words)
-        if length >= min_words or short.isEmpty():
-            break
-        other = level.select(*_DOC, (F.col("line") - length).alias("line"), F.col("words").alias("more"), F.col("rank").alias("behind"))
-        pairs = short.join(other, [*_DOC, "line"]).select(*_DOC, "line", (F.col("words") + F.col("more")).alias("words"), "rank", "behind")
+    while length < MOST_LINES:
+        # Beginnings of length + 1 to 2 * length lines: one of ``length`` lines and another that starts ``step`` lines on.
+        grown, pairs = level, None
+        for step in range(1, length + 1):
+            last = single.select(*_DOC, (F.col("line") - (length + step - 1)).alias("line"), "last")
+            grown = grown.join(last, [*_DOC, "line"]).withColumn("words", F.col("words") + F.col("last")).drop("last")
+            other = level.select(*_DOC, (F.col("line") - step).alias("line"), F.col("rank").alias("behind"))
+            pairs = grown.join(other, [*_DOC, "line"])
+            found.append(_later_copies(pairs.filter(F.col("words") >= min_words), ["rank", "behind"], length + step))
         length *= 2
-        ranked = _ranked(pairs.withColumnRenamed("rank", "ahead"), ["ahead", "behind"], folder, f"order-{length}")
-        level = kept(ranked.select(*_DOC, "line", "words", "rank"), folder, f"level-{length}")
+        if length < MOST_LINES:
+            ranked = _ranked(pairs.withColumnRenamed("rank", "ahead"), ["ahead", "behind"], folder, f"order-{length}")
+            level = kept(ranked.select(*_DOC, "line", "words", "rank"), folder, f"level-{length}")
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
