@@ -11,7 +11,7 @@ first, in the order of document ids and lines, is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.llm.tables import kept, run_folder, table, text_key
@@ -75,22 +75,18 @@ def repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) ->
     return every.groupBy(*_DOC).agg(F.array_sort(F.collect_set("line")).alias("deleted"))
 
 
-def _same_document(a: DataFrame, b: DataFrame) -> Column:
-    return a["_id"].eqNullSafe(b["doc_id"]) & (a["_key"] == b["key"])
-
-
 def without_repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the later copies of repeated runs; adds ``lines_before`` and ``lines_deleted``.
 
     The other lines keep their order. A document may end up empty; a missing text stays missing.
     """
-    deleted = repeated_lines(docs, folder, min_words)
+    deleted = repeated_lines(docs, folder, min_words).select(F.col("doc_id").alias("_doc"), F.col("key").alias("_text"), F.col("deleted").alias("_deleted"))
     keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_key", text_key())
-    joined = keyed.join(deleted.withColumnRenamed("deleted", "_deleted"), _same_document(keyed, deleted), "left").drop(deleted["doc_id"]).drop("key")
+    joined = keyed.join(deleted, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text")), "left")
     lines = F.split("text", "\n")
     remaining = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_deleted", i)), "\n")
     return joined.select(
-        *[(F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(remaining) if name == "text" else keyed[name]).alias(name) for name in docs.columns],
+        *[(F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(remaining) if name == "text" else F.col(f"`{name}`")).alias(name) for name in docs.columns],
         F.coalesce(F.size(lines), F.lit(0)).alias("lines_before"), F.coalesce(F.size("_deleted"), F.lit(0)).alias("lines_deleted"),
     )
 
