@@ -6,6 +6,7 @@ explicitly with a time zone argument, so the session itself must run in UTC.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
@@ -49,6 +50,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="meterbook-ckpt-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -60,7 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="meterbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_root()
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

@@ -9,7 +9,7 @@ precedes the stored winner demotes it. Copies of an id change nothing.
 
 from __future__ import annotations
 
-import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -21,26 +21,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from meterbook.functions.measures import trim_blanks
 from meterbook.operators.ledger import fingerprint
 from meterbook.session import checkpoint_root, ensure_utc
+from meterbook.sources.files import holds_data, make_folder, stream_parquet
 from meterbook.sources.schemas import SCHEMAS
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` (a folder of parts, or one file) as a file stream."""
     ensure_utc(spark)
-    path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    # A single file: a one-character glob keeps the parent folder as the base path.
-    return reader.option("basePath", root).parquet(path[:-1] + "[" + path[-1] + "]")
+    return stream_parquet(spark, posixpath.join(root, f"{name}.parquet"), SCHEMAS[name], max_files_per_trigger)
 
 
 def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run's checkpoints and tables under the shared checkpoint root."""
-    folder = os.path.join(checkpoint_root(spark), job, run_id or uuid.uuid4().hex)
-    os.makedirs(folder, exist_ok=True)
+    folder = posixpath.join(checkpoint_root(spark), job, run_id or uuid.uuid4().hex)
+    make_folder(spark, folder)
     return folder
 
 
@@ -142,6 +136,6 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path)):
+    if holds_data(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
