@@ -32,7 +32,7 @@ SIGNATURES, PER_PARTITION = 56, 4
 #: three with odds below one in a million.
 SHARED = 3
 #: Shingles of one chunk of a family; larger families are compared chunk by chunk.
-CHUNK_SHINGLES = 3_000_000
+CHUNK_SHINGLES = 500_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
