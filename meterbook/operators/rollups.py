@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.errors import effective_status, error_status
+from meterbook.sources.files import holds_data
 from meterbook.functions.measures import DEFAULT_TZ, MONEY, local_date, local_floor, tokens
 
 HOURLY_MEASURES = (
@@ -77,10 +78,9 @@ def touched_hours(usage: DataFrame, since: Column, tz: str) -> DataFrame:
 
 
 def _read_watermark(spark: SparkSession, path: str):
-    try:
-        row = spark.read.schema("watermark timestamp").json(path).first()
-    except Exception:
+    if not holds_data(spark, path):
         return None
+    row = spark.read.schema("watermark timestamp").json(path).first()
     return row["watermark"] if row else None
 
 
@@ -175,7 +175,7 @@ def _ops_errors(errors: DataFrame) -> DataFrame:
         F.lit(0).alias("s"),
         real.cast("int").alias("e"),
         (real & F.col("is_business_limited")).cast("int").alias("bl"),
-        (real & provider & ~effective_status().isin(429, 529)).cast("int").alias("up"),
+        (provider & ~effective_status().isin(429, 529)).cast("int").alias("up"),
         F.lit(0).cast("long").alias("tokens"),
         F.lit(None).cast("int").alias("duration_ms"),
     )

@@ -181,10 +181,13 @@ def capacity_utilization(usage: DataFrame, accounts: DataFrame, groups: DataFram
     acc = bounded_broadcast(accounts.select(F.col("id").alias("account_id"), F.col("concurrency").alias("limit"), F.col("group_ids")))
     a = per_account.join(acc, "account_id", "left")
     account_level = a.select(F.lit("account").alias("level"), F.col("account_id").alias("entity_id"), "s", "used", "limit")
+    # Idle accounts of a group add to what it can take.
+    group_limits = accounts.select(F.explode(F.array_distinct("group_ids")).alias("entity_id"), "concurrency").groupBy("entity_id").agg(F.sum("concurrency").alias("limit"))
     group_level = (
-        a.select(F.explode(F.array_distinct("group_ids")).alias("entity_id"), "s", "used", "limit")
+        a.select(F.explode(F.array_distinct("group_ids")).alias("entity_id"), "s", "used")
         .groupBy("entity_id", "s")
-        .agg(F.sum("used").alias("used"), F.sum("limit").alias("limit"))
+        .agg(F.sum("used").alias("used"))
+        .join(group_limits, "entity_id")
         .select(F.lit("group").alias("level"), "entity_id", "s", "used", "limit")
     )
     per_user = inflight.groupBy("user_id", "s").agg(F.count(F.lit(1)).alias("used"))

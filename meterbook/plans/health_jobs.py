@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from meterbook.functions.errors import classify_errors
 from meterbook.functions.measures import in_range, ts
@@ -125,8 +126,8 @@ def platform_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-01", period="day", min_errors=5, now="2025-04-01") -> DataFrame:
     """Scheduled digest per period as rows (period_start, section, key, value):
-    overview counts and rates, latency percentiles, the error types seen at
-    least ``min_errors`` times, and account health at report time.
+    overview counts and rates, latency percentiles, all error types of periods
+    with at least ``min_errors`` errors, and account health at report time.
     """
     t = tables(spark, root)
     lo, hi = ts(start), ts(end)
@@ -157,7 +158,8 @@ def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-
     digest = (
         sla.groupBy(bucket("created_at").alias("period_start"), F.col("error_type").alias("key"))
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
-        .where(F.col("value") >= min_errors)
+        .withColumn("_all", F.sum("value").over(Window.partitionBy("period_start")))
+        .where(F.col("_all") >= min_errors)
         .select("period_start", F.lit("error_digest").alias("section"), "key", "value")
     )
     health = (

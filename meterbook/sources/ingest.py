@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from meterbook.functions.measures import trim_blanks, trim_or_null
 from meterbook.functions.errors import classify_errors
 from meterbook.session import checkpoint_root
+from meterbook.sources.files import holds_data
 
 
 def effective_request_type() -> Column:
@@ -157,10 +158,7 @@ def append_usage(spark: SparkSession, batch: DataFrame, table_path: str) -> Data
     Returns the per-id report. The stored table is read for its keys first, so
     running the same batch again appends nothing.
     """
-    try:
-        stored = spark.read.parquet(table_path).select("id", "request_id", "api_key_id")
-    except Exception:
-        stored = None
+    stored = spark.read.parquet(table_path).select("id", "request_id", "api_key_id") if holds_data(spark, table_path) else None
     checkpoint_root(spark)
     report = label_usage_batch(batch, stored).checkpoint()
     inserted = report.where(F.col("status") == "inserted").drop("status", "n_copies")

@@ -96,11 +96,19 @@ def test_redaction_masks_secrets_and_keeps_prose(spark):
     assert r.startswith("see ") and r.endswith(" ok") and "token=" in r and out["n"] >= 5
 
 
-def test_sanitize_masks_keys_and_keeps_the_recent_tail():
-    body = json.dumps({"model": "m", "api_key": "secret", "max_tokens": 5, "messages": [{"role": "user", "content": "x" * 400} for _ in range(10)] + [{"role": "user", "content": "last"}]})
-    text, cut = T.sanitize_body(body, 1000)
-    doc = json.loads(text)
-    assert cut and doc["api_key"] == "[REDACTED]" and doc["max_tokens"] == 5
-    assert doc["messages"][-1]["content"] == "last" and len(text.encode()) <= 1000
-    assert T.sanitize_body("{bad", 100) == (None, False)
-    assert T.is_sensitive_key("x_refresh_token") and not T.is_sensitive_key("input_tokens") and T.is_sensitive_key("Cookie")
+def test_sanitized_bodies_hide_secrets_and_keep_recent_turns(spark):
+    # Made-up bodies and credentials for the test.
+    turns = [{"role": "user", "parts": [{"text": str(i) * 300}]} for i in range(9)]
+    bodies = [json.dumps({"model": "m", "x_refresh_token": "hidden", "max_tokens": 5, "Cookie": "hid\"den"}), json.dumps({"model": "m", "api_key": "hidden", "contents": turns}), "{cut off", None]
+    logs = spark.createDataFrame(list(enumerate(bodies)), "id long, request_body string")
+    got = {r["id"]: r for r in T.sanitize_payloads(logs, 1000).collect()}
+    assert json.loads(got[0]["sanitized_body"]) == {"model": "m", "x_refresh_token": T.MASK, "max_tokens": 5, "Cookie": T.MASK}
+    assert json.loads(got[1]["sanitized_body"]) == {"model": "m", "turns": turns[-2:]} and got[1]["truncated"]
+    assert got[2]["sanitized_body"] is None and 3 not in got
+
+
+def test_chains_cover_every_request_format(spark):
+    # Made-up chat turns for the test.
+    bodies = ['{"messages":[{"role":"user","content":"a"},{"role":"assistant","content":"b"}]}', '{"contents":[{"role":"user","parts":[{"text":"a"}]},{"role":"model","parts":[{"text":"b"}]}]}', '{"input":"hello"}']
+    got = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "b string").select(T.turn_chain(F.col("b"))).collect()]
+    assert [[t[:2] for t in chain] for chain in got] == [["u:", "a:"], ["u:", "a:"], ["u:"]]
