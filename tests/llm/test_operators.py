@@ -185,7 +185,7 @@ def test_repeated_passages_equal_all_windows(docs, empty, scratch):
 
 
 def test_context_scores_count_words_and_sum_to_one(spark, docs, scratch):
-    scores = context_model.score_texts(docs, scratch + "/a", "doc_id % 5 != 2").collect()
+    scores = context_model.score_texts(docs, scratch + "/a", "doc_id % 5 != 2", "source").collect()
     counts: dict = {}
     rows = {r["doc_id"]: [*context_model.tokens(r["text"]), b""] for r in docs.collect()}
     for i, words in rows.items():
@@ -199,11 +199,29 @@ def test_context_scores_count_words_and_sum_to_one(spark, docs, scratch):
         assert r["base_score"] == pytest.approx(sum(math.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in words))
         assert r["score"] < 0
     # Whatever came before, the chances of all next bytes add up to one.
-    every = spark.createDataFrame([(97, b, 3 if b == 98 else 0) for b in range(256)] + [(98, b, 1 if b == 32 else 0) for b in range(256)], "context long, byte long, n long")
+    every = spark.createDataFrame([(97, b, 3 if b == 98 else 0, b % 3) for b in range(256)] + [(98, b, 1 if b == 32 else 0, 0) for b in range(256)], "context long, byte long, n0 long, n1 long")
     sums: dict = {}
-    for r in context_model.byte_scores(every, scratch + "/b").collect():
-        sums[r["context"]] = sums.get(r["context"], 0) + 10 ** r["score"]
-    assert all(s == pytest.approx(1) for s in sums.values()) and len(sums) == 2
+    for r in context_model.byte_scores(every, 2, scratch + "/b").collect():
+        for kind in ("s0", "s1"):
+            sums[r["context"], kind] = sums.get((r["context"], kind), 0) + 10 ** r[kind]
+    assert all(s == pytest.approx(1) for s in sums.values()) and len(sums) == 4
+
+
+def test_context_model_beats_single_words_on_held_out_text(spark, empty, odd, scratch):
+    """Two made-up languages with spellings of their own; most words of a held-out text are new."""
+    rng = random.Random(8)
+    parts = {"x": ["ka", "to", "mi", "ru"], "y": ["sch", "er", "ung", "ein"]}
+    rows = []
+    for i in range(400):
+        lang = "xy"[i % 2]
+        rows.append((i, " ".join("".join(rng.choice(parts[lang]) for _ in range(rng.randint(1, 6))) for _ in range(40)), lang))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held = context_model.score_texts(table, scratch + "/c", "doc_id % 7 != 2").filter("doc_id % 7 = 2").collect()
+    assert all(r["score"] > r["base_score"] for r in held) and len(held) == 57
+    assert context_model.score_texts(empty, scratch + "/d", "true", "source").count() == 0
+    # A row repeated verbatim scores as if it stood there once.
+    twice = context_model.score_texts(odd, scratch + "/e", "false", "source").filter("doc_id = 3").collect()
+    assert [r["n_tokens"] for r in twice] == [len(context_model.tokens(made_up(2, 20)[3][1])) + 1]
 
 
 def test_misspelled_terms_count_and_quotation_softens():
