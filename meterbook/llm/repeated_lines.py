@@ -51,7 +51,8 @@ def repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) ->
     counts = F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")))
     lines = texts.select(*_DOC, F.posexplode(F.arrays_zip("lines", counts.alias("words"))).alias("line", "x")).select(
         *_DOC, "line", F.xxhash64("x.lines").alias("a"), F.crc32(F.encode("x.lines", "utf-8")).alias("b"), F.col("x.words").alias("words")
-    ).distinct()
+    )
+    lines = kept(lines.distinct(), folder, "lines")
     level = kept(_ranked(lines, ["a", "b"], folder, "order-1").select(*_DOC, "line", "words", "rank"), folder, "level-1")
     single = level.select(*_DOC, "line", F.col("words").alias("last"))
     found = [_later_copies(level.filter(F.col("words") >= min_words), ["rank"], 1)]
