@@ -11,8 +11,13 @@ first, in the order of document ids and lines, is deleted.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from pyspark.sql.window import Window
 
 from meterbook.llm.tables import kept, run_folder, table, text_key
 
@@ -35,11 +40,24 @@ def _ranked(rows: DataFrame, columns: list[str], folder: str, name: str) -> Data
     return rows.join(order, columns)
 
 
-def _later_copies(runs: DataFrame, name: list[str], length: int) -> DataFrame:
-    """The lines of all runs but the first of each ``name``."""
-    first = runs.groupBy(*name).agg(F.min(F.struct(*_DOC, "line")).alias("first"))
-    copies = runs.join(first, name).filter(~F.struct(*_DOC, "line").eqNullSafe(F.col("first")))
-    return copies.select(*_DOC, F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
+def _longer(level: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Beginnings of length + 1 to 2 * length lines: one of ``length`` lines and another that starts ``step`` lines on.
+
+    Whatever lies between the two repeats as well, so the other one is ``step`` rows on or the run doesn't repeat.
+    """
+    lines = Window.partitionBy(*_DOC).orderBy("line")
+    ahead = [F.lead(F.struct("line", "rank", "words", "before"), step).over(lines).alias(f"next{step}") for step in range(1, length + 1)]
+    runs = [
+        F.when(
+            F.col(f"next{step}.line") == F.col("line") + step,
+            F.struct(F.lit(length + step).alias("length"), F.col(f"next{step}.rank").alias("behind"), (F.col(f"next{step}.before") - F.col("before") + F.col(f"next{step}.words")).alias("words")),
+        )
+        for step in range(1, length + 1)
+    ]
+    rows = level.select("*", *ahead).select(*_DOC, "line", "before", F.col("rank").alias("ahead"), F.explode(F.array_compact(F.array(*runs))).alias("run")).select(*_DOC, "line", "before", "ahead", "run.*")
+    # Runs of few words only matter where the next round builds on them.
+    further = F.lit(2 * length < MOST_LINES) & (F.col("length") == 2 * length)
+    return rows.filter(further | (F.col("words") >= min_words))
 
 
 def repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -47,33 +65,37 @@ def repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) ->
 
     A missing text has no lines. Rows repeated verbatim are one document, so they don't delete each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("key"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    counts = F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+")))
-    lines = texts.select(*_DOC, F.posexplode(F.arrays_zip("lines", counts.alias("words"))).alias("line", "x")).select(
-        *_DOC, "line", F.xxhash64("x.lines").alias("a"), F.crc32(F.encode("x.lines", "utf-8")).alias("b"), F.col("x.words").alias("words")
-    )
-    lines = kept(lines.distinct(), folder, "lines")
-    level = kept(_ranked(lines, ["a", "b"], folder, "order-1").select(*_DOC, "line", "words", "rank"), folder, "level-1")
-    single = level.select(*_DOC, "line", F.col("words").alias("last"))
-    found = [_later_copies(level.filter(F.col("words") >= min_words), ["rank"], 1)]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("key"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "x"))
+    words = F.regexp_count("x", F.lit(r"[^\x20\x09-\x0D]+"))
+    lines = kept(texts.select(*_DOC, "line", F.xxhash64("x").alias("a"), F.crc32(F.encode("x", "utf-8")).alias("b"), words.alias("words")), folder, "lines")
+    single = _ranked(lines, ["a", "b"], folder, "order-1").select(*_DOC, "line", "words", "rank").repartition(*_DOC).dropDuplicates([*_DOC, "line"])
+    before = F.sum("words").over(Window.partitionBy(*_DOC).orderBy("line")) - F.col("words")
+    found = [kept(single.withColumn("before", before).withColumn("length", F.lit(1)), folder, "runs-1")]
     length = 1
     while length < MOST_LINES:
-        # Beginnings of length + 1 to 2 * length lines: one of ``length`` lines and another that starts ``step`` lines on.
-        grown, pairs = level, None
-        for step in range(1, length + 1):
-            last = single.select(*_DOC, (F.col("line") - (length + step - 1)).alias("line"), "last")
-            grown = grown.join(last, [*_DOC, "line"]).withColumn("words", F.col("words") + F.col("last")).drop("last")
-            other = level.select(*_DOC, (F.col("line") - step).alias("line"), F.col("rank").alias("behind"))
-            pairs = grown.join(other, [*_DOC, "line"])
-            found.append(_later_copies(pairs.filter(F.col("words") >= min_words), ["rank", "behind"], length + step))
+        longer = _longer(found[-1].filter(F.col("length") == length), length, min_words)
+        ranked = _ranked(longer, ["length", "ahead", "behind"], folder, f"order-{2 * length}")
+        found.append(kept(ranked.select(*_DOC, "line", "words", "rank", "before", "length"), folder, f"runs-{2 * length}"))
         length *= 2
-        if length < MOST_LINES:
-            ranked = _ranked(pairs.withColumnRenamed("rank", "ahead"), ["ahead", "behind"], folder, f"order-{length}")
-            level = kept(ranked.select(*_DOC, "line", "words", "rank"), folder, f"level-{length}")
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return every.groupBy(*_DOC).agg(F.array_sort(F.collect_set("line")).alias("deleted"))
+    place = F.struct(*_DOC, "line")
+    runs = reduce(DataFrame.unionByName, [f.select(*_DOC, "line", "words", "rank", "length") for f in found]).filter(F.col("words") >= min_words).drop("words")
+    first = runs.groupBy("length", "rank").agg(F.min(place).alias("first"))
+    copies = runs.join(first, ["length", "rank"]).filter(~place.eqNullSafe(F.col("first")))
+    deleted = copies.select(*_DOC, F.explode(F.sequence("line", F.col("line") + F.col("length") - 1)).alias("line"))
+    return deleted.groupBy(*_DOC).agg(F.array_sort(F.collect_set("line")).alias("deleted"))
+
+
+@F.pandas_udf(StringType())
+def _remaining(texts: pd.Series, deleted: pd.Series) -> pd.Series:
+    """Each text without its deleted lines; null where none are."""
+
+    def left(text: str | None, gone: list[int] | None) -> str | None:
+        if text is None:
+            return None
+        numbers = set(gone)
+        return "\n".join([line for i, line in enumerate(text.split("\n")) if i not in numbers])
+
+    return pd.Series([left(t, d) for t, d in zip(texts, deleted)], dtype=object)
 
 
 def without_repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -84,11 +106,11 @@ def without_repeated_lines(docs: DataFrame, folder: str, min_words: int = MIN_WO
     deleted = repeated_lines(docs, folder, min_words).select(F.col("doc_id").alias("_doc"), F.col("key").alias("_text"), F.col("deleted").alias("_deleted"))
     keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_key", text_key())
     joined = keyed.join(deleted, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text")), "left")
-    lines = F.split("text", "\n")
-    remaining = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_deleted", i)), "\n")
+    # Only texts that lose lines go through Python.
+    remaining = _remaining(F.when(F.col("_deleted").isNotNull(), F.col("text")), "_deleted")
     return joined.select(
         *[(F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(remaining) if name == "text" else F.col(f"`{name}`")).alias(name) for name in docs.columns],
-        F.coalesce(F.size(lines), F.lit(0)).alias("lines_before"), F.coalesce(F.size("_deleted"), F.lit(0)).alias("lines_deleted"),
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("lines_before"), F.coalesce(F.size("_deleted"), F.lit(0)).alias("lines_deleted"),
     )
 
 
