@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.measures import in_range
 from meterbook.sources.ingest import accepted_usage
 from meterbook.sources.tables import Tables
 
@@ -13,15 +14,18 @@ def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def accepted(t: Tables, before: Column | None = None) -> DataFrame:
-    """Accepted usage: the rows an idempotent ingest of the raw usage log keeps.
+def accepted(t: Tables, condition: Column | None = None) -> DataFrame:
+    """Accepted usage: the rows an idempotent ingest of the raw usage log keeps, of these the ones that meet ``condition``."""
+    return accepted_usage(t.usage_logs, condition)
 
-    ``before`` is the end of the caller's time range. Rows at or after it are
-    dropped ahead of the dedup, where the scan can skip them: such a row never
+
+def accepted_between(t: Tables, start: Column, end: Column, condition: Column | None = None) -> DataFrame:
+    """Accepted usage created in [start, end).
+
+    Rows at or after ``end`` are dropped ahead of the choice of winners too: such a row never
     wins over an earlier copy of its request, and the range excludes it anyway.
-    A row without a time is kept, since it can win its request.
+    A row without a time is kept there, since it can win its request.
     """
-    raw = t.usage_logs
-    if before is not None:
-        raw = raw.where(F.col("created_at").isNull() | (F.col("created_at") < before))
-    return accepted_usage(raw)
+    raw = t.usage_logs.where(F.col("created_at").isNull() | (F.col("created_at") < end))
+    inside = in_range("created_at", start, end)
+    return accepted_usage(raw, inside if condition is None else inside & condition)

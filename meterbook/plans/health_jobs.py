@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from meterbook.functions.errors import classify_errors
 from meterbook.functions.measures import in_range, ts
 from meterbook.operators import health as H
-from meterbook.plans.common import accepted, tables
+from meterbook.plans.common import accepted, accepted_between, tables
 from meterbook.sources.ingest import ingest_errors
 
 
@@ -40,7 +40,7 @@ def ingest_error_logs(spark: SparkSession, root: str) -> DataFrame:
 def sla_overview(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-01") -> DataFrame:
     t = tables(spark, root)
     lo, hi = ts(start), ts(end)
-    usage = H.usage_platform(accepted(t, before=hi).where(in_range("created_at", lo, hi)), t.plan_groups)
+    usage = H.usage_platform(accepted_between(t, lo, hi), t.plan_groups)
     errors = classified_errors(t).where(in_range("created_at", lo, hi))
     return H.sla_overview(usage, errors)
 
@@ -99,7 +99,7 @@ def health_score(spark: SparkSession, root: str, start_day="2025-03-01", days=31
     lo = ts(start_day)
     hi = lo + F.make_dt_interval(days=F.lit(days))
     return H.daily_health(
-        accepted(t, before=hi).where(in_range("created_at", lo, hi)), classified_errors(t).where(in_range("created_at", lo, hi)), start_day, days
+        accepted_between(t, lo, hi), classified_errors(t).where(in_range("created_at", lo, hi)), start_day, days
     )
 
 
@@ -131,7 +131,7 @@ def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-
     """
     t = tables(spark, root)
     lo, hi = ts(start), ts(end)
-    usage = H.usage_platform(accepted(t, before=hi).where(in_range("created_at", lo, hi)), t.plan_groups)
+    usage = H.usage_platform(accepted_between(t, lo, hi), t.plan_groups)
     errors = classified_errors(t).where(in_range("created_at", lo, hi))
     def bucket(c):
         return F.date_trunc(period, c)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from meterbook.functions.errors import classify_errors
 from meterbook.functions.measures import in_range, ts
 from meterbook.operators import search as S
-from meterbook.plans.common import accepted, tables
+from meterbook.plans.common import accepted, accepted_between, tables
 
 
 def search_usage(spark: SparkSession, root: str, user_id=1, start="2025-03-01", end="2025-04-01", request_type=2, model="orca-mid-3", page_no=2, size=20) -> DataFrame:
     t = tables(spark, root)
     cond = (
         (F.col("user_id") == user_id)
-        & in_range("created_at", ts(start), ts(end))
         & (F.col("effective_request_type") == request_type)
         & (F.col("model") == model)
     )
-    return S.search_usage(accepted(t), t.app_users, t.api_keys, t.upstream_accounts, t.plan_groups, cond, page_no, size)
+    usage = accepted_between(t, ts(start), ts(end), cond)
+    return S.search_usage(usage, t.app_users, t.api_keys, t.upstream_accounts, t.plan_groups, F.lit(True), page_no, size)
 
 
 def search_errors(spark: SparkSession, root: str, statuses=(429, 529), owner="provider", text="rate", start="2025-03-01", end="2025-04-01", email_suffix=".example") -> DataFrame:
@@ -46,8 +46,9 @@ def search_moderation_logs(spark: SparkSession, root: str, start="2025-03-01", e
 
 def request_timeline(spark: SparkSession, root: str, user_id=1, start="2025-03-15", end="2025-03-16") -> DataFrame:
     t = tables(spark, root)
-    window = (F.col("user_id") == user_id) & in_range("created_at", ts(start), ts(end))
-    return S.request_timeline(accepted(t).where(window), t.error_logs.where(window), t.plan_groups, t.upstream_accounts)
+    own = F.col("user_id") == user_id
+    errors = t.error_logs.where(own & in_range("created_at", ts(start), ts(end)))
+    return S.request_timeline(accepted_between(t, ts(start), ts(end), own), errors, t.plan_groups, t.upstream_accounts)
 
 
 def users_by_attributes(spark: SparkSession, root: str, conditions=(("email", "mail3"), ("username", "er"))) -> DataFrame:

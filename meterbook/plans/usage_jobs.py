@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.measures import DEFAULT_TZ, in_range, local_midnight, ts
+from meterbook.functions.measures import DEFAULT_TZ, local_midnight, ts
 from meterbook.operators import usage as U
-from meterbook.plans.common import accepted, tables
+from meterbook.plans.common import accepted, accepted_between, tables
 
 
 def spending_ranking(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-01", n=12) -> DataFrame:
     """Top users by charged cost in [start, end) UTC, with totals over all users."""
     t = tables(spark, root)
-    usage = accepted(t, before=ts(end)).where(in_range("created_at", ts(start), ts(end)))
+    usage = accepted_between(t, ts(start), ts(end))
     return U.spending_ranking(usage, t.app_users, n=n)
 
 
@@ -47,7 +47,7 @@ def top_n_trend(spark: SparkSession, root: str, start="2025-03-01", end="2025-04
     t = tables(spark, root)
     lo = F.to_utc_timestamp(F.lit(start).cast("timestamp"), tz)
     hi = F.to_utc_timestamp(F.lit(end).cast("timestamp"), tz)
-    return U.top_n_trend(accepted(t, before=hi).where(in_range("created_at", lo, hi)), tz, "api_key_id", n)
+    return U.top_n_trend(accepted_between(t, lo, hi), tz, "api_key_id", n)
 
 
 def period_costs(spark: SparkSession, root: str, now="2025-03-31 12:00", days=30, tz=DEFAULT_TZ) -> DataFrame:
@@ -75,7 +75,7 @@ def account_report(spark: SparkSession, root: str, start="2025-03-01", end="2025
     t = tables(spark, root)
     lo = F.to_utc_timestamp(F.lit(start).cast("timestamp"), tz)
     hi = F.to_utc_timestamp(F.lit(end).cast("timestamp"), tz)
-    return U.account_report(accepted(t, before=hi).where(in_range("created_at", lo, hi)), F.lit(today).cast("date"), tz)
+    return U.account_report(accepted_between(t, lo, hi), F.lit(today).cast("date"), tz)
 
 
 def dashboard_snapshot(spark: SparkSession, root: str, start="2025-03-01", now="2025-03-31 12:30", tz=DEFAULT_TZ) -> DataFrame:

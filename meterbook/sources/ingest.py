@@ -103,10 +103,15 @@ def winner_ids(norm: DataFrame) -> DataFrame:
     return norm.groupBy(*_request_key()).agg(F.min(F.struct("created_at", "id"))["id"].alias("id")).select("id")
 
 
-def accepted_usage(raw: DataFrame) -> DataFrame:
-    """The usage rows an idempotent ingest keeps, normalised, one row per id."""
+def accepted_usage(raw: DataFrame, condition: Column | None = None) -> DataFrame:
+    """The usage rows an idempotent ingest keeps, normalised, one row per id.
+
+    ``condition`` selects among them. It reaches the scan of the full rows, since copies of an id
+    are identical. Winners are still chosen from all rows, of which only the key columns are read.
+    """
     norm = normalize_usage(raw)
-    return norm.join(winner_ids(norm), "id", "left_semi").dropDuplicates(["id"])
+    rows = norm if condition is None else norm.where(condition)
+    return rows.join(winner_ids(norm), "id", "left_semi").dropDuplicates(["id"])
 
 
 def label_usage_batch(raw: DataFrame, existing_keys: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.measures import ts
 from meterbook.operators import ledger as L
 from meterbook.sources import upkeep as S
-from meterbook.sources.ingest import append_usage
+from meterbook.sources.ingest import accepted_usage, append_usage
 
 from tests.rows import frame
 
@@ -40,6 +40,15 @@ def test_append_is_idempotent(spark, scratch):
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "log_date=*"))) == ["log_date=2025-03-01", "log_date=2025-03-02"]
 
 
+def test_selected_usage_leaves_out_resent_requests_won_before_the_range(spark):
+    # Request "b" is sent again on the next day; its first copy lies before the range.
+    again = frame(spark, "usage_logs", [{"id": 5, "request_id": "b", "created_at": "2025-03-03 00:00:01"}, {"id": 6, "request_id": "c", "created_at": "2025-03-03 08:00:00"}])
+    usage = _batch(spark).unionByName(again)
+    selected = accepted_usage(usage, F.col("created_at") >= ts("2025-03-03"))
+    assert [r["id"] for r in selected.collect()] == [6]
+    assert sorted(r["id"] for r in accepted_usage(usage).collect()) == [1, 3, 4, 6]
+
+
 def test_retention_snapshot_keeps_only_live_rows(spark, scratch):
     usage = frame(spark, "usage_logs", [{"id": i, "created_at": c} for i, c in enumerate(["2024-12-01", "2025-01-02", "2025-03-30"])])
     out = os.path.join(scratch, "kept")
