@@ -13,23 +13,30 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from meterbook.llm.tables import table
+from meterbook.llm.similar_texts import shingle_sets
+from meterbook.llm.tables import table, text_key
 
 #: Labelled documents of each class that the lexicon is learned from; a fixed random sample beyond that.
 SAMPLE_PER_CLASS = 20_000
-#: Terms have at least this many letters, and the lexicon at most this many terms.
-SHORTEST, MOST_TERMS = 4, 2_000
-#: A term occurs in one of this many toxic texts of the sample at least, and in ``FEWEST_TEXTS``. Rarer
-#: beginnings mostly show which texts have near copies.
-SHARE, FEWEST_TEXTS = 20, 4
+#: Letters of the shortest terms and of the longest ones.
+SHORTEST, LONGEST = 4, 12
+#: A term occurs in this many toxic texts at least, whatever their number.
+FEWEST_TEXTS = 4
+#: How many times more frequent a term is in toxic texts than in clean ones.
+TIMES_MORE = 20
+#: Terms expected in the lexicon by chance alone, if toxic and clean texts used the same words.
+CHANCE_TERMS = 0.05
 #: Letters a term needs for each edit that its spelling may differ by.
 LETTERS_PER_EDIT = 5
+#: Parts of a text's shingles that are compared to find near copies in the sample.
+SKETCH = 64
 #: Words on each side of a hit that decide how it is meant.
 CONTEXT = 8
 THRESHOLD = 0.7
@@ -108,7 +115,7 @@ def words_of(text: str | None) -> list[str]:
 
 def _beginnings(text: str | None) -> set[str]:
     words = {w.translate(DISGUISES) for w in set(words_of(text))}
-    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), 12) + 1)}
+    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
 
 def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
@@ -160,34 +167,88 @@ def training_rows(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
+def sketches(texts: list[str | None]) -> np.ndarray:
+    """A row for each text: the smallest shingle in each of ``SKETCH`` parts of their domain, -1 in empty parts."""
+    out = np.full((len(texts), SKETCH), -1, np.int64)
+    for row, shingles in zip(out, shingle_sets(texts)):
+        # They are sorted, so the first of each part is the smallest.
+        parts, first = np.unique(shingles >> np.uint64(58), return_index=True)
+        row[parts.astype(np.int64)] = (shingles[first] >> np.uint64(1)).astype(np.int64)
+    return out
+
+
+def near_copies(rows: np.ndarray) -> np.ndarray:
+    """The family of each sketch: the place of one sketch in it. Near copies agree in half of their parts or more."""
+    family = list(range(len(rows)))
+
+    def top(i: int) -> int:
+        while family[i] != i:
+            family[i] = i = family[family[i]]
+        return i
+
+    first: dict[int, int] = {}
+    for i, row in enumerate(rows):
+        others = {first.setdefault(value, i) for value in row[row >= 0].tolist()} - {i}
+        for j in others:
+            if 2 * int(((row == rows[j]) & (row >= 0)).sum()) >= int(((row >= 0) | (rows[j] >= 0)).sum()):
+                family[top(i)] = top(j)
+    return np.array([top(i) for i in range(len(rows))], np.int64)
+
+
+def _with_families(sample: DataFrame) -> DataFrame:
+    """``sample`` with ``family``, the same number for near copies of each other and null for a text without any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = sketches(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([row.tobytes() for row in found], pa.binary())], names=["key", "sketch"])
+
+    # The sample is bounded, and so are its sketches.
+    found = sample.select("key", "text").mapInArrow(run, "key long, sketch binary").toArrow()
+    family = near_copies(np.frombuffer(b"".join(found.column("sketch").to_pylist()), np.int64).reshape(-1, SKETCH))
+    shared = np.bincount(family, minlength=1)[family] > 1
+    members = sample.sparkSession.createDataFrame(pa.table({"key": found.column("key").to_numpy()[shared], "family": family[shared]}))
+    return sample.join(F.broadcast(members), "key", "left")
+
+
+def unlikely(bad: Column, good: Column, toxic: int, clean: int) -> Column:
+    """How unlikely chance puts a term in so many toxic texts: the Chernoff bound of its odds, as a negative logarithm."""
+    share = toxic / (toxic + clean)
+    both = bad + good
+    return bad * F.log(bad / (both * share)) + F.when(good > 0, good * F.log(good / (both * (1 - share)))).otherwise(0.0)
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
-    """The lexicon of the labelled sample. Copies of a text count once, so that their rare words don't look frequent."""
+    """The lexicon of the labelled sample. Near copies of a text count once, so that their rare words don't look frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                found.update((toxic, b) for b in _beginnings(text))
-                found[toxic, ""] += 1
-            yield pa.RecordBatch.from_pydict({"toxic": pa.array([t for t, _ in found], pa.int32()), "term": [b for _, b in found], "n": pa.array(list(found.values()), pa.int64())})
-
-    sample = training_rows(docs, labels).dropDuplicates(["text"])
-    counts = sample.mapInArrow(count, "toxic int, term string, n long").groupBy("term").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")
-    )
-    counts = counts.persist()
+            for text, toxic, family in zip(*(batch.column(name).to_pylist() for name in ("text", "toxic", "family"))):
+                found.update((toxic, family, b) for b in _beginnings(text))
+                found[toxic, family, ""] += 1
+            toxics, families, terms = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(toxics, pa.int32()), pa.array(families, pa.int64()), pa.array(terms, pa.string()), pa.array(list(found.values()), pa.int64())], names=["toxic", "family", "term", "n"])
+
+    chosen = training_rows(docs, labels).dropDuplicates(["text"]).withColumn("key", text_key()).persist()
+    sample = _with_families(chosen)
+    once = sample.mapInArrow(count, "toxic int, family long, term string, n long").groupBy("term", "toxic", "family").agg(F.sum("n").alias("n"))
+    texts = F.when(F.col("family").isNull(), F.col("n")).otherwise(1)
+    counts = once.groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, texts).otherwise(0)).alias("bad"), F.sum(F.when(F.col("toxic") == 0, texts).otherwise(0)).alias("good")).persist()
     try:
         totals = counts.filter("term = ''").first()
         if totals is None or not totals["bad"]:
             return Lexicon({})
         toxic, clean = totals["bad"], totals["good"]
-        # A share of a bounded sample: at most some thousand beginnings pass.
-        frequent = counts.filter((F.col("term") != "") & (F.col("bad") >= max(FEWEST_TEXTS, toxic // SHARE)) & (F.col("bad") > 20 * F.col("good") * toxic / max(1, clean)))
-        rows = frequent.orderBy(F.desc("bad"), "term").limit(10 * MOST_TERMS).collect()
+        tried = counts.filter((F.col("term") != "") & (F.col("bad") + F.col("good") >= FEWEST_TEXTS))
+        least = math.log(max(1, tried.count()) / CHANCE_TERMS)
+        marked = tried.filter((F.col("bad") >= FEWEST_TEXTS) & (F.col("bad") > TIMES_MORE * F.col("good") * toxic / max(1, clean)))
+        rows = marked.filter(unlikely(F.col("bad"), F.col("good"), toxic, clean) > least).collect()
+        terms = choose_terms({r["term"]: (r["bad"], r["good"]) for r in rows}, toxic, clean)
+        return Lexicon(terms)
     finally:
         counts.unpersist()
-    terms = choose_terms({r["term"]: (r["bad"], r["good"]) for r in rows}, toxic, clean)
-    return Lexicon(dict(sorted(terms.items(), key=lambda t: (-t[1], t[0]))[:MOST_TERMS]))
+        chosen.unpersist()
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

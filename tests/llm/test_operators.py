@@ -232,6 +232,19 @@ def test_misspelled_terms_count_and_quotation_softens():
     assert toxicity.score(None, lexicon) == toxicity.score("", lexicon) == 0
 
 
+def test_rare_toxic_words_are_learned_but_not_those_of_near_copies(spark):
+    """Made-up words: a small group of toxic texts has an insult of its own, and another one is one text with small changes."""
+    rng = random.Random(5)
+    text = lambda extra: " ".join([*("".join(rng.choice("aeioubdgt") for _ in range(6)) for _ in range(40)), extra])
+    copied = text("zorbak").split(" ")
+    rows = [(i, text("vilekin" if i % 6 == 0 else "")) for i in range(3000)]
+    rows += [(5000 + i, text("quimpel")) for i in range(18)] + [(6000 + i, " ".join([*copied[:i], "changed", *copied[i + 1 :]])) for i in range(18)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0 or i >= 5000)) for i, _ in rows], "doc_id long, toxic int")
+    lexicon = toxicity.fit(table, labels)
+    assert lexicon.weight("vilekin") > 0 and lexicon.weight("quimpel") > 0 and lexicon.weight("zorbak") == 0
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((300, 32))
