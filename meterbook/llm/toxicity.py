@@ -3,7 +3,8 @@
 The lexicon is learned from labelled documents: beginnings of words that mark toxic texts. It is kept
 as a trie. A word is matched by walking the trie together with the rows of the Levenshtein automaton
 of the word, so one walk finds every term within the allowed number of edits and
-leaves branches that are too far. Each hit is weighed by the window of words around it: marks of
+leaves branches that are too far. Most words are far from every term; an index of shortened terms tells so
+without a walk. A word that clean texts use is no misspelling. Each hit is weighed by the window of words around it: marks of
 quotation or report make it count less, other hits make it count more.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ FEWEST_TEXTS = 4
 TIMES_MORE = 20
 #: Terms expected in the lexicon by chance alone, if toxic and clean texts used the same words.
 CHANCE_TERMS = 0.05
-#: Letters a term needs for each edit that its spelling may differ by.
+#: Letters of a term for each edit that its spelling may differ by; shorter terms may differ by one.
 LETTERS_PER_EDIT = 5
 #: Parts of a text's shingles that are compared to find near copies in the sample.
 SKETCH = 64
@@ -50,17 +51,50 @@ DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7"
 _WORDS = regex.compile(r"[\p{L}\p{N}@$]+(?:[!*][\p{L}\p{N}@$]+)*")
 
 
+def _edits(term: str) -> int:
+    return max(1, len(term) // LETTERS_PER_EDIT)
+
+
+def _shortened(word: str, letters: int) -> set[str]:
+    """The word and whatever is left of it without up to so many letters."""
+    forms = last = {word}
+    for _ in range(letters):
+        last = {w[:i] + w[i + 1 :] for w in last for i in range(len(w))}
+        forms = forms | last
+    return forms
+
+
+def _pieces(term: str, edits: int) -> list[tuple[int, int | None, str]]:
+    """Slices of a word within so many edits, one or two, of the term; at least one of them holds what is given here."""
+    part = len(term) // (edits + 1)
+    ends = [(0, part, term[:part]), (edits * part - len(term), None, term[edits * part :])]
+    # With an edit on either side, the middle moves by one letter at most.
+    return ends + [(part + by, 2 * part + by, term[part : 2 * part]) for by in (-1, 0, 1) if edits > 1]
+
+
 class Lexicon:
-    """Terms with weights in a trie; matches words that begin with a term, give or take a few edits."""
+    """Terms with weights in a trie; matches words that begin with a term, or are one give or take a few edits.
+
+    ``known`` words are spelled as they are meant, so they match without edits or not at all.
+    """
 
-    def __init__(self, terms: dict[str, float]):
-        self.terms = terms
+    def __init__(self, terms: dict[str, float], known: Iterable[str] = ()):
+        self.terms, self.known = terms, frozenset(known)
         self.root: dict = {}
         for term in terms:
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
+        # Two words within k edits of each other are equal once each has lost some k letters or fewer.
+        self.near = {n: set() for n in {_edits(t) for t in terms}}
+        for term in terms:
+            self.near[_edits(term)] |= _shortened(term, _edits(term))
+        self.pieces: dict[int, dict[tuple, set[str]]] = {n: {} for n in self.near}
+        for term in terms:
+            for start, end, piece in _pieces(term, _edits(term)):
+                self.pieces[_edits(term)].setdefault((start, end), set()).add(piece)
+        self.lengths = {n: (min(own) - n, max(own) + n) for n in self.near for own in [[len(t) for t in terms if _edits(t) == n]]}
         self.seen: dict[str, float] = {}
 
     def weight(self, word: str) -> float:
@@ -75,27 +109,36 @@ class Lexicon:
     def _match(self, word: str) -> float:
         plain = word.translate(DISGUISES)
         best = self._prefix(plain)
-        if best or len(plain) < LETTERS_PER_EDIT:
+        if best:
             return best if plain == word else best / 2
-        # A state of the automaton is a row of edit distances between the trie's path and each
-        # beginning of the word. The first letter must agree, which keeps the walk short.
-        child = self.root.get(plain[0])
-        allowed = min(2, len(plain) // LETTERS_PER_EDIT)
-        pending = [(child, 1, [1, *range(len(plain))])] if child else []
+        return 0.0 if word in self.known else self.misspelled(plain)
+
+    def misspelled(self, plain: str) -> float:
+        """The weight of the best term that the whole word differs from by the edits allowed for it."""
+        allowed = 0
+        for edits, (low, high) in self.lengths.items():
+            if edits > allowed and low <= len(plain) <= high:
+                for (start, end), held in self.pieces[edits].items():
+                    if plain[start:end] in held:
+                        if not self.near[edits].isdisjoint(_shortened(plain, edits)):
+                            allowed = edits
+                        break
+        if not allowed:
+            return 0.0
+        # A state of the automaton is a row of edit distances between the trie's path and each beginning of the word.
+        best, pending = 0.0, [(self.root, [*range(len(plain) + 1)])]
         while pending:
-            node, depth, row = pending.pop()
-            if "" in node and depth >= LETTERS_PER_EDIT:
-                # Whole words only: a misspelled beginning would match too much.
-                edits = row[-1]
-                if edits <= min(allowed, depth // LETTERS_PER_EDIT):
-                    best = max(best, self.terms[node[""]] / 2**edits)
+            node, row = pending.pop()
+            # Whole words only: a misspelled beginning would match too much.
+            if "" in node and row[-1] <= _edits(node[""]):
+                best = max(best, self.terms[node[""]] / 2 ** row[-1])
             for letter, below in node.items():
                 if letter:
                     after = [row[0] + 1]
                     for i, own in enumerate(plain, 1):
                         after.append(min(after[-1] + 1, row[i] + 1, row[i - 1] + (own != letter)))
                     if min(after) <= allowed:
-                        pending.append((below, depth + 1, after))
+                        pending.append((below, after))
         return best
 
     def _prefix(self, word: str) -> float:
@@ -245,18 +288,31 @@ def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
         marked = tried.filter((F.col("bad") >= FEWEST_TEXTS) & (F.col("bad") > TIMES_MORE * F.col("good") * toxic / max(1, clean)))
         rows = marked.filter(unlikely(F.col("bad"), F.col("good"), toxic, clean) > least).collect()
         terms = choose_terms({r["term"]: (r["bad"], r["good"]) for r in rows}, toxic, clean)
-        return Lexicon(terms)
+        return Lexicon(terms, _known_words(sample, terms, toxic, clean))
     finally:
         counts.unpersist()
         chosen.unpersist()
 
 
+def _known_words(sample: DataFrame, terms: dict[str, float], toxic: int, clean: int) -> list[str]:
+    """Words close to a term that clean texts use too, and toxic ones not much more often."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in batches:
+            found = Counter((toxic, w) for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()) for w in set(words_of(text)) if lexicon.weight(w))
+            yield pa.RecordBatch.from_pydict({"toxic": pa.array([t for t, _ in found], pa.int32()), "word": pa.array([w for _, w in found], pa.string()), "n": pa.array(list(found.values()), pa.int64())})
+
+    counts = sample.select("text", "toxic").mapInArrow(close, "toxic int, word string, n long").groupBy("word").pivot("toxic", [0, 1]).sum("n").fillna(0)
+    return sorted(r["word"] for r in counts.filter((F.col("0") > 0) & (F.col("1") * clean <= TIMES_MORE * F.col("0") * toxic)).collect())
+
+
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with the column ``toxicity``, from 0 to 1; a missing or empty text scores 0."""
-    terms = lexicon.terms
+    terms, known = lexicon.terms, lexicon.known
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Lexicon(terms)
+        own = Lexicon(terms, known)
         for batch in batches:
             scores = pa.array([score(t, own) for t in batch.column("text").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])

@@ -232,6 +232,13 @@ def test_misspelled_terms_count_and_quotation_softens():
     assert toxicity.score(None, lexicon) == toxicity.score("", lexicon) == 0
 
 
+def test_misspelled_first_letters_and_short_terms_count():
+    lexicon = toxicity.Lexicon({"idiot": 2.0, "stupid": 2.0, "scum": 2.0, "disgusting": 2.0}, ["scam"])
+    for word in ("ydiot", "tupid", "sstupid", "scvm", "cum", "tisgustin"):
+        assert 0 < lexicon.weight(word) < 2, word
+    assert lexicon.weight("scam") == lexicon.weight("scvn") == lexicon.weight("radiot") == 0
+
+
 def test_rare_toxic_words_are_learned_but_not_those_of_near_copies(spark):
     """Made-up words: a small group of toxic texts has an insult of its own, and another one is one text with small changes."""
     rng = random.Random(5)
@@ -243,6 +250,7 @@ def test_rare_toxic_words_are_learned_but_not_those_of_near_copies(spark):
     labels = spark.createDataFrame([(i, int(i % 6 == 0 or i >= 5000)) for i, _ in rows], "doc_id long, toxic int")
     lexicon = toxicity.fit(table, labels)
     assert lexicon.weight("vilekin") > 0 and lexicon.weight("quimpel") > 0 and lexicon.weight("zorbak") == 0
+    assert toxicity.fit(table, labels.filter("false")).terms == {}
 
 
 def test_nearest_vectors_equal_brute_force(spark):
