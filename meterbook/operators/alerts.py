@@ -98,16 +98,15 @@ def _episode_step(rules: dict):
             if value is None or pd.isna(value):
                 streak = 0
                 continue
-            if breached:
-                streak += 1
-                if streak >= need and active is None and (last_fired is None or t - last_fired >= cooldown_us):
+            streak = streak + 1 if breached else 0
+            if streak >= need:
+                if active is None and (last_fired is None or t - last_fired >= cooldown_us):
                     active, last_fired = t, t
                     events.append((int(rule_id), int(t), "firing"))
-            else:
-                streak = 0
-                if active is not None:
-                    events.append((int(rule_id), int(active), "resolved:" + str(int(t))))
-                    active = None
+            elif active is not None:
+                # After a minute without traffic the streak starts anew, so a breached minute can end an episode too.
+                events.append((int(rule_id), int(active), "resolved:" + str(int(t))))
+                active = None
         state.update(streak=streak, active=active, last_fired=last_fired)
         return pd.DataFrame(events, columns=["rule_id", "fired_us", "event"])
 

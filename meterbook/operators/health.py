@@ -489,50 +489,3 @@ def platform_daily(usage: DataFrame, errors: DataFrame) -> DataFrame:
         _rounded_long(F.col("_p99")).alias("duration_p99"),
         F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
     )
-
-
-RULE_LIMIT = 10_000
-
-
-def tag_errors(errors: DataFrame, rules: DataFrame) -> DataFrame:
-    """The first enabled pass-through rule, by ascending priority, that matches each error.
-
-    ``rules(rule_id, priority, enabled, platforms array<string>, status_codes
-    array<int>, keywords array<string>, match_mode)``. A rule with no status
-    codes and no keywords never matches; 'all' needs every configured kind,
-    'any' one of them. The rule list is a bounded table, attached to every row
-    as one scalar subquery value (no join), then searched in order.
-    """
-    if rules.limit(RULE_LIMIT + 1).count() > RULE_LIMIT:
-        raise ValueError(f"more than {RULE_LIMIT} pass-through rules")
-    ordered = rules.where(F.col("enabled")).select(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "priority",
-                    "rule_id",
-                    F.transform(F.coalesce("platforms", F.array().cast("array<string>")), lambda p: F.lower(p)).alias("platforms"),
-                    F.coalesce("status_codes", F.array().cast("array<int>")).alias("status_codes"),
-                    F.transform(F.coalesce("keywords", F.array().cast("array<string>")), lambda k: F.lower(k)).alias("keywords"),
-                    F.lower(F.coalesce("match_mode", F.lit("any"))).alias("match_mode"),
-                )
-            )
-        )
-    ).scalar()
-    status = F.coalesce(F.col("upstream_status_code"), F.col("status_code"))
-    body = F.lower(F.coalesce(F.col("error_body"), F.lit("")))
-    platform = F.lower(F.coalesce(F.col("platform"), F.lit("")))
-
-    def matches(r):
-        has_codes = F.size(r["status_codes"]) > 0
-        has_words = F.size(r["keywords"]) > 0
-        code_hit = F.coalesce(F.array_contains(r["status_codes"], status), F.lit(False))
-        word_hit = F.exists(r["keywords"], lambda k: body.contains(k))
-        plat_ok = (F.size(r["platforms"]) == 0) | F.array_contains(r["platforms"], platform)
-        all_mode = (~has_codes | code_hit) & (~has_words | word_hit)
-        any_mode = (has_codes & code_hit) | (has_words & word_hit)
-        return plat_ok & (has_codes | has_words) & F.when(r["match_mode"] == "all", all_mode).otherwise(any_mode)
-
-    # The rule list becomes a column first: subqueries cannot sit inside higher-order functions.
-    first = F.try_element_at(F.filter(F.col("_rules"), matches), F.lit(1))
-    return errors.withColumn("_rules", ordered).withColumn("passthrough_rule_id", first["rule_id"]).drop("_rules")

@@ -98,27 +98,28 @@ def payment_limit_usage(orders: DataFrame) -> DataFrame:
 
 
 def revenue_report(orders: DataFrame, now: Column, days: int = 30, top: int = 10) -> DataFrame:
-    """Totals, today, average, pending count, zero-filled daily series, methods and top payers.
+    """Totals of all time, of the last ``days`` days and of today, average, pending count, zero-filled daily series, methods and top payers.
 
-    Revenue orders are paid, recharging or completed orders created in the last
-    ``days`` days; amounts are summed regardless of currency.
+    Revenue orders are paid, recharging or completed orders of any age, dated by their payment;
+    amounts are summed regardless of currency.
     """
-    since = now - F.make_dt_interval(days=F.lit(days))
-    rev = orders.where(F.col("status").isin(*REVENUE_STATUSES) & (F.col("created_at") >= since)).select(
-        "user_id", "payment_type", "amount", F.to_date("created_at").alias("day")
-    )
+    rev = orders.where(F.col("status").isin(*REVENUE_STATUSES)).select("user_id", "payment_type", "amount", F.to_date("paid_at").alias("day"))
     today = F.to_date(now)
+    recent = (F.col("day") > F.date_sub(today, days)) & (F.col("day") <= today)
     s = rev.agg(
         F.coalesce(F.sum("amount"), F.lit(0)).alias("total"),
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when(F.col("day") == today, F.col("amount"))), F.lit(0)).alias("today_amount"),
         F.count(F.when(F.col("day") == today, 1)).alias("today_n"),
+        F.coalesce(F.sum(F.when(recent, F.col("amount"))), F.lit(0)).alias("period_amount"),
+        F.count(F.when(recent, 1)).alias("period_n"),
     )
     pending_n = orders.where(F.col("status") == "PENDING").select(F.count(F.lit(1))).scalar()
     head = s.select(
         F.explode(
             F.array(
                 F.struct(F.lit("summary").alias("kind"), F.col("total").cast(PAY).alias("value"), F.col("n").alias("extra")),
+                F.struct(F.lit("period").alias("kind"), F.col("period_amount").cast(PAY).alias("value"), F.col("period_n").alias("extra")),
                 F.struct(F.lit("today").alias("kind"), F.col("today_amount").cast(PAY).alias("value"), F.col("today_n").alias("extra")),
                 F.struct(
                     F.lit("average").alias("kind"),
@@ -131,7 +132,7 @@ def revenue_report(orders: DataFrame, now: Column, days: int = 30, top: int = 10
     ).select("r.kind", F.lit(None).cast("string").alias("key"), "r.value", "r.extra")
     spark = orders.sparkSession
     spine = spark.range(days).select(F.date_sub(today, (days - 1) - F.col("id").cast("int")).alias("day"))
-    daily = rev.groupBy("day").agg(F.sum("amount").alias("v"), F.count(F.lit(1)).alias("c"))
+    daily = rev.where(recent).groupBy("day").agg(F.sum("amount").alias("v"), F.count(F.lit(1)).alias("c"))
     day_rows = spine.join(daily, "day", "left").select(
         F.lit("day").alias("kind"),
         F.date_format("day", "yyyy-MM-dd").alias("key"),

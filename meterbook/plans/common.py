@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.measures import in_range
+from meterbook.session import checkpoint_root
 from meterbook.sources.ingest import accepted_usage
 from meterbook.sources.tables import Tables
 
 
+def new_table(spark: SparkSession, name: str) -> str:
+    """The path of a table that this run is going to write, in the shared folder of ``spark.checkpoint.dir``."""
+    return posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+
+
 def tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from meterbook.functions.errors import classify_errors
 from meterbook.functions.measures import in_range, ts
+from meterbook.operators import error_rules
 from meterbook.operators import health as H
 from meterbook.plans.common import accepted, accepted_between, tables
 from meterbook.sources.ingest import ingest_errors
@@ -174,3 +175,9 @@ def ops_digest(spark: SparkSession, root: str, start="2025-03-01", end="2025-04-
         .select("period_start", "r.*")
     )
     return overview.unionByName(digest).unionByName(health)
+
+
+def tag_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The pass-through rule that governs each logged error."""
+    t = tables(spark, root)
+    return error_rules.tag_errors(t.error_logs, t.error_rules)

@@ -9,6 +9,8 @@ from meterbook.functions.errors import classify_errors
 from meterbook.functions.measures import in_range, ts
 from meterbook.operators import search as S
 from meterbook.plans.common import accepted, accepted_between, tables
+from meterbook.sources.system_logs import index_system_logs
+from meterbook.sources.system_logs import search_system_logs as search_index
 
 
 def search_usage(spark: SparkSession, root: str, user_id=1, start="2025-03-01", end="2025-04-01", request_type=2, model="orca-mid-3", page_no=2, size=20) -> DataFrame:
@@ -44,6 +46,11 @@ def search_moderation_logs(spark: SparkSession, root: str, start="2025-03-01", e
     return S.search_moderation(t.moderation_logs, cond)
 
 
+def search_system_logs(spark: SparkSession, root: str, level="error", start="2025-02-01", end="2025-04-01", text="cobalt") -> DataFrame:
+    """The newest matches among the service's own log events."""
+    return search_index(index_system_logs(tables(spark, root).system_events), level, ts(start), ts(end), text)
+
+
 def request_timeline(spark: SparkSession, root: str, user_id=1, start="2025-03-15", end="2025-03-16") -> DataFrame:
     t = tables(spark, root)
     own = F.col("user_id") == user_id

@@ -57,25 +57,6 @@ def canonical_endpoint(c: str) -> Column:
     return out
 
 
-# Log levels and components kept when indexing system log events.
-INDEXED_LEVELS = ("warn", "warning", "error", "fatal", "panic", "dpanic")
-INDEXED_COMPONENTS = ("http.access", "audit")
-
-
-def index_system_logs(events: DataFrame) -> DataFrame:
-    """System log events worth indexing: warn and above, plus access and audit components.
-
-    ``events(level, component, fields map<string,string>, ...)``; a component
-    in ``fields`` overrides the logger's own.
-    """
-    level = F.lower(F.btrim("level"))
-    comp = F.lower(F.btrim(F.coalesce(F.nullif(F.btrim(F.col("fields")["component"]), F.lit("")), F.col("component"))))
-    keep = level.isin(*INDEXED_LEVELS)
-    for c in INDEXED_COMPONENTS:
-        keep = keep | F.coalesce(comp.contains(c), F.lit(False))
-    return events.where(keep)
-
-
 def normalize_usage(raw: DataFrame) -> DataFrame:
     """Trimmed request id, effective request type, requested and upstream model, canonical endpoint, log date."""
     requested = F.coalesce(trim_or_null("requested_model"), F.col("model"))

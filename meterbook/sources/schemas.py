@@ -88,6 +88,17 @@ MODERATION_LOGS = (
     "input_excerpt STRING, created_at TIMESTAMP"
 )
 
+ERROR_RULES = (
+    "rule_id BIGINT, name STRING, enabled BOOLEAN, priority INT, match_mode STRING, platforms ARRAY<STRING>, "
+    "error_codes ARRAY<INT>, keywords ARRAY<STRING>, response_code INT, custom_message STRING, skip_monitoring BOOLEAN"
+)
+
+SYSTEM_EVENTS = "id BIGINT, logged_at TIMESTAMP, level STRING, component STRING, message STRING, fields STRING"
+
+RESPONSE_CAPTURES = (
+    "id BIGINT, api_key_id BIGINT, vendor STRING, model STRING, streamed BOOLEAN, body STRING, captured_at TIMESTAMP"
+)
+
 SCHEMAS = {
     "usage_logs": USAGE_LOGS,
     "error_logs": ERROR_LOGS,
@@ -101,6 +112,9 @@ SCHEMAS = {
     "affiliate_ledger": AFFILIATE_LEDGER,
     "probe_history": PROBE_HISTORY,
     "moderation_logs": MODERATION_LOGS,
+    "error_rules": ERROR_RULES,
+    "system_events": SYSTEM_EVENTS,
+    "response_captures": RESPONSE_CAPTURES,
 }
 
 # Tables whose rows carry a soft-delete stamp.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.errors import classify_errors
 from meterbook.operators import health as H
 
-from tests.rows import frame
+from tests.rows import frame, t
 
 
 def _classes(spark, bodies):
@@ -98,43 +98,23 @@ def test_sla_overview_counts_business_limited_and_provider_statuses(spark):
     assert out["all"]["sla"] == round(10 / 13, 4)
 
 
-def test_pass_through_rules_first_match_by_priority(spark):
-    rules = spark.createDataFrame(
-        [
-            (1, 10, True, [], [], [], "any"),
-            (2, 20, True, ["Gemini"], [429], ["quota"], "all"),
-            (3, 30, True, [], [500, 502], ["overloaded"], "any"),
-            (4, 5, False, [], [502], [], "any"),
-        ],
-        "rule_id int, priority int, enabled boolean, platforms array<string>, status_codes array<int>, keywords array<string>, match_mode string",
-    )
-    errors = frame(
-        spark,
-        "error_logs",
-        [
-            {"id": 1, "platform": "gemini", "upstream_status_code": 429, "error_body": "Quota exceeded", "created_at": "2025-03-01"},
-            {"id": 2, "platform": "gemini", "upstream_status_code": 429, "error_body": "slow", "created_at": "2025-03-01"},
-            {"id": 3, "platform": "openai", "status_code": 400, "error_body": "Model OVERLOADED", "created_at": "2025-03-01"},
-            {"id": 4, "platform": "openai", "status_code": 502, "created_at": "2025-03-01"},
-            {"id": 5, "platform": "openai", "status_code": 404, "created_at": "2025-03-01"},
-        ],
-    )
-    got = {r["id"]: r["passthrough_rule_id"] for r in H.tag_errors(errors, rules).collect()}
-    assert got == {1: 2, 2: None, 3: 3, 4: 3, 5: None}
-
+def test_canonical_endpoints(spark):
+    from meterbook.sources.ingest import canonical_endpoint
 
-def test_system_log_index_and_canonical_endpoints(spark):
-    from meterbook.sources.ingest import canonical_endpoint, index_system_logs
-
-    logs = spark.createDataFrame(
-        [(1, "INFO", "app", {}), (2, " Warn ", "app", {}), (3, "info", "gateway", {"component": "http.access"}), (4, "debug", "audit.trail", None)],
-        "id int, level string, component string, fields map<string,string>",
-    )
-    assert sorted(r["id"] for r in index_system_logs(logs).collect()) == [2, 3, 4]
     paths = spark.createDataFrame([(" /v1/chat/completions/ ",), ("/openai/v1/responses",), ("/images/edits",), ("/other",)], "p string")
     assert [r[0] for r in paths.select(canonical_endpoint("p")).collect()] == ["/v1/chat/completions", "/v1/responses", "/v1/images/edits", "/other"]
 
 
+def test_an_episode_ends_at_a_breached_minute_after_a_gap(spark):
+    from meterbook.operators.alerts import DEFAULT_RULES, alert_episodes
+
+    # Breaches in minutes 0 to 3 and 5 to 8, no traffic in 4, calm in 9.
+    rule = DEFAULT_RULES[0].rule_id
+    rows = [(rule, t(f"2025-03-01 00:0{m}:00"), None if m == 4 else 1.0, m not in (4, 9)) for m in range(10)]
+    got = alert_episodes(spark.createDataFrame(rows, "rule_id int, minute_end timestamp, value double, breached boolean")).collect()
+    assert [(r["fired_at"].minute, r["resolved_at"].minute) for r in got] == [(2, 5)]
+
+
 def test_peak_concurrent_sessions_matches_a_sequential_sweep(spark):
     import datetime as dt
     import random

@@ -204,3 +204,20 @@ def test_running_sum_keeps_the_decimal_scale(spark):
         acc += v
         want[i] = acc
     assert got == want
+
+
+def test_windows_of_a_split_key_equal_brute_force(spark):
+    rnd = random.Random(8)
+    rows = []
+    for key, gap in ((1, 2), (2, 9), (3, 40), (4, 1)):
+        t = -50
+        for _ in range(400):
+            # Bursts, ties and pauses of many windows.
+            t += rnd.choice([0, 1, rnd.randint(0, gap), rnd.randint(0, gap), 500 if rnd.random() < 0.03 else 1])
+            rows.append((len(rows), key, t))
+    df = spark.createDataFrame(rows, "id long, k long, t long").repartition(5)
+    for split_above in (0, 300, 10_000):
+        got = greedy_windows(df.where("k < 4 or id % 2 = 0"), ["k"], "t", {"w": 10, "w3": 3}, split_above)
+        kept = [r for r in rows if r[1] < 4 or r[0] % 2 == 0]
+        want = {name: _brute_greedy(kept, length) for name, length in (("w", 10), ("w3", 3))}
+        assert {r["id"]: (r["w"], r["w3"]) for r in got.collect()} == {r[0]: (want["w"][r[0]], want["w3"][r[0]]) for r in kept}

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from meterbook.functions import masking
 from meterbook.operators import payloads as T
 
 from tests.rows import frame
@@ -89,7 +90,7 @@ def test_violation_counts_match_brute_force(spark):
 def test_redaction_masks_secrets_and_keeps_prose(spark):
     # Made-up secrets for the test.
     text = "see https://x.example/a?b=1 token=abcdef123456 sent Bearer abcdefghijklmnop sk-live-0123456789abcdef key and 123e4567-e89b-12d3-a456-426614174000 ok"
-    out = spark.createDataFrame([(text,)], "t string").select(T.redact(F.col("t")).alias("r"), T.redaction_hits(F.col("t")).alias("n")).first()
+    out = spark.createDataFrame([(text,)], "t string").select(masking.redact(F.col("t")).alias("r"), masking.redaction_hits(F.col("t")).alias("n")).first()
     r = out["r"]
     for secret in ("https://", "abcdef123456", "abcdefghijklmnop", "sk-live-0123456789abcdef", "123e4567-e89b"):
         assert secret not in r
@@ -102,7 +103,7 @@ def test_sanitized_bodies_hide_secrets_and_keep_recent_turns(spark):
     bodies = [json.dumps({"model": "m", "x_refresh_token": "hidden", "max_tokens": 5, "Cookie": "hid\"den"}), json.dumps({"model": "m", "api_key": "hidden", "contents": turns}), "{cut off", None]
     logs = spark.createDataFrame(list(enumerate(bodies)), "id long, request_body string")
     got = {r["id"]: r for r in T.sanitize_payloads(logs, 1000).collect()}
-    assert json.loads(got[0]["sanitized_body"]) == {"model": "m", "x_refresh_token": T.MASK, "max_tokens": 5, "Cookie": T.MASK}
+    assert json.loads(got[0]["sanitized_body"]) == {"model": "m", "x_refresh_token": masking.MASK, "max_tokens": 5, "Cookie": masking.MASK}
     assert json.loads(got[1]["sanitized_body"]) == {"model": "m", "turns": turns[-2:]} and got[1]["truncated"]
     assert got[2]["sanitized_body"] is None and 3 not in got
 
