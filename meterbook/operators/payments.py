@@ -239,9 +239,11 @@ def reconcile_rebates(ledger: DataFrame, orders: DataFrame, users: DataFrame, ra
     inviters = users.select(F.col("id").alias("invitee"), F.col("inviter_id"))
     o = orders.where(F.col("paid_at").isNotNull()).select(F.col("id").alias("order_id"), F.col("user_id").alias("invitee"), "amount", "paid_at").join(inviters, "invitee")
     win = F.make_dt_interval(mins=F.lit(minutes))
-    pairs = cand.join(o, "invitee").where(
-        (F.col("inviter_id") == F.col("inviter"))
-        & (F.abs(F.col("amount") * F.lit(rate).cast("decimal(10,4)") - F.col("l_amount")) < F.lit("0.00000001").cast("decimal(20,8)"))
+    # Times within the limit lie in the same stretch of that length or in neighbouring ones, so no pair further apart is formed.
+    stretch = lambda at: F.floor(F.unix_micros(at) / F.lit(minutes * 60_000_000)).cast("long")
+    near = o.withColumnRenamed("inviter_id", "inviter").withColumn("stretch", F.explode(F.array(*(stretch("paid_at") + by for by in (-1, 0, 1)))))
+    pairs = cand.withColumn("stretch", stretch("l_at")).join(near, ["invitee", "inviter", "stretch"]).where(
+        (F.abs(F.col("amount") * F.lit(rate).cast("decimal(10,4)") - F.col("l_amount")) < F.lit("0.00000001").cast("decimal(20,8)"))
         & (F.col("l_at") >= F.col("paid_at") - win)
         & (F.col("l_at") <= F.col("paid_at") + win)
     )

@@ -7,12 +7,8 @@ page's few rows to the dimensions.
 
 from __future__ import annotations
 
-import ipaddress
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from meterbook.functions.broadcast import bounded_broadcast
@@ -137,47 +133,54 @@ def audience(users: DataFrame, subs: DataFrame, rule_groups: list[list[dict]], n
     return j.select(F.col("id").alias("user_id"), matched.alias("matched"), first.alias("first_group"))
 
 
-def _in_network(addr, nets) -> bool:
-    return any(addr.version == n.version and addr in n for n in nets)
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
-def _parse_networks(entries) -> list:
-    out = []
-    for e in entries if entries is not None else []:
-        try:
-            out.append(ipaddress.ip_network(str(e).strip(), strict=False))
-        except ValueError:
-            continue
-    return out
-
-
-@F.pandas_udf(StringType())
-def ip_violation(ip: pd.Series, allow: pd.Series, deny: pd.Series) -> pd.Series:
-    """'invalid', 'denied', 'not_allowed' or null for each (address, allow list, deny list)."""
-    out = []
-    for a, wl, bl in zip(ip, allow, deny):
-        try:
-            addr = ipaddress.ip_address(str(a).strip()) if a is not None else None
-        except ValueError:
-            addr = None
-        if addr is None:
-            out.append("invalid")
-            continue
-        if _in_network(addr, _parse_networks(bl)):
-            out.append("denied")
-        elif wl is not None and len(wl) > 0 and not _in_network(addr, _parse_networks(wl)):
-            out.append("not_allowed")
-        else:
-            out.append(None)
-    return pd.Series(out, dtype=object)
+def address_bits(address: Column) -> Column:
+    """The version and the bits of an IPv4 or IPv6 address as text, null for anything else; equal for all spellings of an address."""
+    text = F.lower(F.regexp_replace(address, r"^\s+|\s+$", ""))
+    octets = F.split(text, r"\.")
+    four = F.concat(F.lit("4"), F.array_join(F.transform(octets, lambda o: F.lpad(F.bin(o.try_cast("long")), 8, "0")), ""))
+
+    # The last 32 bits of an IPv6 address may be written as an IPv4 address.
+    tail = F.split(F.regexp_extract(text, rf":((?:{_OCTET}\.){{3}}{_OCTET})$", 1), r"\.")
+    pair = lambda i: F.lower(F.hex(F.try_element_at(tail, F.lit(i)).try_cast("long") * 256 + F.try_element_at(tail, F.lit(i + 1)).try_cast("long")))
+    plain = F.when(F.size(tail) == 4, F.concat(F.regexp_replace(text, r"[\d.]+$", ""), pair(1), F.lit(":"), pair(3))).otherwise(text)
+    halves = F.split(F.regexp_replace(plain, r"%[^%/]+$", ""), "::", -1)
+    groups = lambda half: F.when(F.coalesce(half, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(half, ":", -1))
+    left, right = groups(halves[0]), groups(F.try_element_at(halves, F.lit(2)))
+    missing = 8 - F.size(left) - F.size(right)
+    filled = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(missing, F.lit(0))), right)
+    six = F.concat(F.lit("6"), F.array_join(F.transform(filled, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), ""))
+    shaped = F.when(F.size(halves) == 1, missing == 0).otherwise((F.size(halves) == 2) & (missing >= 1))
+    valid = shaped & F.forall(filled, lambda g: g.rlike("^[0-9a-f]{1,4}$"))
+    return F.when(text.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), four).when(text.contains(":") & valid, six)
+
+
+def network_bits(entry: Column) -> Column:
+    """The bits that all addresses of a network begin with: an address, or a block such as 10.0.0.0/8. Null for anything else."""
+    parts = F.split(F.regexp_replace(entry, r"^\s+|\s+$", ""), "/", -1)
+    bits, size = address_bits(parts[0]), F.when(parts[1].rlike(r"^\d{1,4}$"), parts[1].try_cast("int"))
+    # One character more, for the version.
+    return F.when(F.size(parts) == 1, bits).when((F.size(parts) == 2) & (size < F.length(bits)), F.left(bits, size + 1))
 
 
 def ip_policy_audit(usage: DataFrame, keys: DataFrame) -> DataFrame:
-    """Requests whose client address breaks the key's allow or deny list (deny wins)."""
-    k = keys.where((F.size(F.coalesce("ip_whitelist", F.array())) > 0) | (F.size(F.coalesce("ip_blacklist", F.array())) > 0)).select(
-        F.col("id").alias("api_key_id"), "ip_whitelist", "ip_blacklist"
-    )
-    j = usage.select("id", "api_key_id", "ip_address").join(k, "api_key_id")
-    return j.withColumn("reason", ip_violation("ip_address", "ip_whitelist", "ip_blacklist")).where(F.col("reason").isNotNull()).select(
-        "id", "api_key_id", "ip_address", "reason"
+    """Requests whose client address breaks the key's allow or deny list (deny wins).
+
+    Each key's lists become bit prefixes once. An address lies in a network if its bits begin with the network's.
+    """
+    def prefixes(name: str) -> Column:
+        return F.filter(F.transform(F.coalesce(name, F.array().cast("array<string>")), network_bits), lambda n: n.isNotNull())
+
+    listed = lambda name: F.size(F.coalesce(name, F.array().cast("array<string>"))) > 0
+    lists = keys.where(listed("ip_whitelist") | listed("ip_blacklist")).select(
+        F.col("id").alias("api_key_id"), prefixes("ip_whitelist").alias("allowed"), prefixes("ip_blacklist").alias("denied"), listed("ip_whitelist").alias("closed")
     )
+    j = usage.select("id", "api_key_id", "ip_address", address_bits(F.col("ip_address")).alias("bits")).join(lists, "api_key_id")
+
+    def inside(name: str) -> Column:
+        return F.exists(name, lambda n: F.col("bits").startswith(n))
+
+    reason = F.when(F.col("bits").isNull(), "invalid").when(inside("denied"), "denied").when(F.col("closed") & ~inside("allowed"), "not_allowed")
+    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("id", "api_key_id", "ip_address", "reason")

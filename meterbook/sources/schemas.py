@@ -99,6 +99,13 @@ RESPONSE_CAPTURES = (
     "id BIGINT, api_key_id BIGINT, vendor STRING, model STRING, streamed BOOLEAN, body STRING, captured_at TIMESTAMP"
 )
 
+LEGACY_EXPORT = (
+    "id BIGINT, source STRING, name STRING, email STRING, role INT, status INT, quota BIGINT, `group` STRING, github_id STRING, "
+    "oidc_id STRING, created_at BIGINT, user_id BIGINT, key STRING, unlimited_quota BOOLEAN, remain_quota BIGINT, used_quota BIGINT, "
+    "type INT, token_id BIGINT, channel_id BIGINT, model_name STRING, prompt_tokens INT, completion_tokens INT, amount BIGINT, "
+    "money DECIMAL(20,2), payment_status STRING, used_user_id BIGINT, expired_time BIGINT, priority BIGINT"
+)
+
 SCHEMAS = {
     "usage_logs": USAGE_LOGS,
     "error_logs": ERROR_LOGS,
@@ -115,6 +122,7 @@ SCHEMAS = {
     "error_rules": ERROR_RULES,
     "system_events": SYSTEM_EVENTS,
     "response_captures": RESPONSE_CAPTURES,
+    "legacy_export": LEGACY_EXPORT,
 }
 
 # Tables whose rows carry a soft-delete stamp.
