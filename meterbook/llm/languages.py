@@ -20,14 +20,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from meterbook.llm.tables import table
+from meterbook.llm.tables import slices, table
 
 #: Labelled documents of each language that the model is learned from, about; a fixed random choice beyond that.
 SAMPLE_PER_LANGUAGE = 1000
@@ -41,8 +40,8 @@ GROUPS = 1 << 16
 LONGEST_GROUP = 4
 #: Words of a long text that are passed at once; what comes before and after reaches them through transfer matrices.
 SEGMENT = 512
-#: Bytes of the texts that are labelled together, and words whose odds are remembered.
-BYTES_AT_ONCE, REMEMBERED = 4_000_000, 500_000
+#: Words whose odds are remembered.
+REMEMBERED = 500_000
 
 UNDETERMINED = "und"
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType()), StructField("lang", StringType())]))
@@ -290,12 +289,7 @@ def with_languages(docs: DataFrame, model: Tagger) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tagger(languages, lexicon, weights, moves)
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            at = 0
-            while at < batch.num_rows:
-                end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, side="right")))
-                part = batch.slice(at, end - at)
-                at = end
+            for part in slices(batch):
                 texts = part.column("text").to_pylist() if languages else [None] * part.num_rows
                 odds, bounds = own.label(texts)
                 found = np.flatnonzero(np.diff(bounds))

@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from meterbook.llm.tables import slices
+
 #: A prime with 2^30 dividing PRIME - 1; products of two residues fit in 64 unsigned bits.
 PRIME, ROOT = np.uint64(3 * 2**30 + 1), 5
 #: Prefix hashes are pairs of residues, so different stretches agree with odds of about 2^-62.
 BASES = (np.uint64(2_654_435_761), np.uint64(805_459_861))
 #: Words of a run at least.
 SHORTEST = 12
-#: Bytes of the texts that are searched together, and numbers that one transform holds.
-BYTES_AT_ONCE, NUMBERS_AT_ONCE = 4_000_000, 1 << 18
+#: Numbers that one transform holds.
+NUMBERS_AT_ONCE = 1 << 18
 
 RUNS = ArrayType(StructType([StructField(name, LongType()) for name in ("start", "length", "period")]))
 
@@ -169,16 +171,6 @@ def find_runs(codes: np.ndarray) -> np.ndarray:
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def _stretches(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in slices of bounded size, at least one in each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, side="right")))
-        yield texts.slice(at, end - at)
-        at = end
-
-
 def _search(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The runs of each text, and the text without what repeats in them."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
@@ -220,10 +212,8 @@ def with_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for texts in _stretches(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([*(batch.column(n).slice(at, len(texts)) for n in names), *_search(texts)], names=[*names, "runs", "collapsed"])
-                at += len(texts)
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), *_search(part.column("text"))], names=[*names, "runs", "collapsed"])
 
     return docs.mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm.tables import kept, run_folder, table, text_key
+from meterbook.llm.tables import kept, run_folder, slices, table, text_key
 
 WORDS = 5
 #: Linked sets share at least this part of their union, in hundredths.
@@ -95,7 +95,8 @@ def _members(docs: DataFrame) -> DataFrame:
     """doc_id, key, n, node (a fingerprint of the set) and its signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Words in Python take many times the room of their text, so few are held at once.
+        for batch in (part for whole in batches for part in slices(whole)):
             sets = shingle_sets(batch.column("text").to_pylist())
             node = np.array([_fingerprint(s) for s in sets], np.uint64).view(np.int64)
             signed = [signatures(s).view(np.int64) for s in sets]

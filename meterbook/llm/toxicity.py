@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meterbook.llm.similar_texts import shingle_sets
-from meterbook.llm.tables import table, text_key
+from meterbook.llm.tables import slices, table, text_key
 
 #: Labelled documents of each class that the lexicon is learned from; a fixed random sample beyond that.
 SAMPLE_PER_CLASS = 20_000
@@ -313,7 +313,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Lexicon(terms, known)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             scores = pa.array([score(t, own) for t in batch.column("text").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
 
