@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm.tables import kept, run_folder, slices, table, text_key
+from meterbook.llm.tables import bounded_batches, kept, run_folder, slices, table, text_key
 
 WORDS = 5
 #: Linked sets share at least this part of their union, in hundredths.
@@ -104,7 +104,7 @@ def _members(docs: DataFrame) -> DataFrame:
             arrays = [batch.column("doc_id"), batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(node), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*signed, np.zeros(0, np.int64)])))]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "key", "n", "node", "signatures"])
 
-    return docs.select("doc_id", "key", "text").mapInArrow(run, "doc_id long, key long, n long, node long, signatures array<long>")
+    return bounded_batches(docs.select("doc_id", "key", "text")).mapInArrow(run, "doc_id long, key long, n long, node long, signatures array<long>")
 
 
 def _fingerprint(shingles: np.ndarray) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meterbook.llm.similar_texts import shingle_sets
-from meterbook.llm.tables import slices, table, text_key
+from meterbook.llm.tables import bounded_batches, slices, table, text_key
 
 #: Labelled documents of each class that the lexicon is learned from; a fixed random sample beyond that.
 SAMPLE_PER_CLASS = 20_000
@@ -317,7 +317,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             scores = pa.array([score(t, own) for t in batch.column("text").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return bounded_batches(docs).mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
