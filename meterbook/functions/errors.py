@@ -142,8 +142,12 @@ def effective_status() -> Column:
 FAILOVER_KINDS = ("failover", "retry_exhausted_failover", "failover_on_400")
 
 
+def is_failover(kind: Column) -> Column:
+    return F.split_part(kind, F.lit(":"), F.lit(1)).isin(*FAILOVER_KINDS)
+
+
 def failover_attempts() -> Column:
     """Number of nested upstream attempts that were failovers (0 for a null array)."""
     attempts = F.col("upstream_errors")
-    hits = F.filter(attempts, lambda a: F.split_part(a["kind"], F.lit(":"), F.lit(1)).isin(*FAILOVER_KINDS))
+    hits = F.filter(attempts, lambda a: is_failover(a["kind"]))
     return F.when(attempts.isNull(), F.lit(0)).otherwise(F.size(hits)).cast("long")

@@ -1,6 +1,6 @@
-"""Captured responses: token usage, assembled output and billable images.
+"""Captured responses: token usage, assembled output, billable images, and what they cost.
 
-Input is an event table ``(request_id, vendor, seq, data)``: one JSON
+``captured_events`` cuts stored bodies into an event table ``(request_id, vendor, seq, data)``: one JSON
 payload per row (a whole body or one SSE ``data:`` line), ``seq`` ordering
 the events of a request. Everything is parsed JVM-side with variants and
 aggregated per request, so a long stream is one group of small rows.
@@ -11,6 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.measures import MONEY, money_sum
+from meterbook.operators.rating import rate_tokens, with_base_prices
+
+def captured_events(captures: DataFrame) -> DataFrame:
+    """The JSON payloads of each captured body in order: its ``data:`` lines, or the body itself where it has none.
+
+    Comments and the closing marker of a stream are left out. Lines end with LF or CRLF.
+    """
+    lines = F.filter(F.split("body", r"\r?\n"), lambda line: line.startswith("data:"))
+    data = F.transform(lines, lambda line: F.btrim(F.substr(line, F.lit(6))))
+    payloads = F.when(F.size(data) > 0, F.filter(data, lambda d: d != "[DONE]")).otherwise(F.array("body"))
+    return captures.where(F.col("body").isNotNull()).select(F.col("id").alias("request_id"), F.lower("vendor").alias("vendor"), F.posexplode(payloads).alias("seq", "data"))
+
+
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -34,7 +48,8 @@ def extract_usage(events: DataFrame) -> DataFrame:
     v = F.col("_v")
     e = events.withColumn("_v", F.try_parse_json("data"))
     a_usage = F.coalesce(F.try_variant_get(v, "$.usage", "variant"), F.try_variant_get(v, "$.message.usage", "variant"))
-    o_usage = F.try_variant_get(v, "$.response.usage", "variant")
+    # A body that isn't a stream is the response itself.
+    o_usage = F.coalesce(F.try_variant_get(v, "$.response.usage", "variant"), F.when(F.try_variant_get(v, "$.type", "string").isNull(), F.try_variant_get(v, "$.usage", "variant")))
     o_ok = F.coalesce(F.schema_of_variant(o_usage).startswith("OBJECT"), F.lit(False))
     o_in, o_out = _int(o_usage, "$.input_tokens"), _int(o_usage, "$.output_tokens")
     o_cached_t = F.schema_of_variant(F.try_variant_get(o_usage, "$.input_tokens_details.cached_tokens", "variant"))
@@ -74,6 +89,7 @@ def extract_usage(events: DataFrame) -> DataFrame:
         F.sum("o_cr").alias("o_cr"),
         F.sum("o_bad").alias("malformed"),
         F.max_by("g", F.when(F.col("g").isNotNull(), F.col("seq"))).alias("g"),
+        F.max(F.coalesce("a_in", "a_out", "a_cr", "a_cc", "o_in", "g.i").isNotNull()).alias("metered"),
     )
     vendor = F.col("vendor")
     def pick(a, o, gg):
@@ -88,9 +104,40 @@ def extract_usage(events: DataFrame) -> DataFrame:
         pick(F.col("a_cc"), F.lit(0), F.lit(0)).alias("cache_creation_tokens"),
         pick(F.lit(0), F.lit(0), F.col("g.img")).alias("image_output_tokens"),
         F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed_events"),
+        "metered",
+    )
+
+
+def meter_responses(captures: DataFrame, prices: DataFrame, keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each captured response with its customer, what it costs, and ``outcome``: 'billed', or why it can't be.
+
+    A response without readable token counts, without a known key or without a price can't be billed.
+    The charge takes the multiplier of the key's group; a negative one counts as 0.
+    """
+    counts = extract_usage(captured_events(captures)).withColumnRenamed("request_id", "id").drop("vendor")
+    multipliers = groups.select(F.col("id").alias("group_id"), "rate_multiplier")
+    owners = keys.select(F.col("id").alias("api_key_id"), "user_id", "group_id").join(multipliers, "group_id", "left").drop("group_id").withColumn("known", F.lit(True))
+    rows = captures.select("id", "api_key_id", "vendor", "model", "captured_at").join(counts, "id", "left").join(owners, "api_key_id", "left")
+    # This vendor counts cached tokens among the input.
+    uncached = F.when(F.lower("vendor") == "openai", F.greatest(F.col("input_tokens") - F.col("cache_read_tokens"), F.lit(0))).otherwise(F.col("input_tokens"))
+    usage = rows.withColumns({
+        "input_tokens": uncached, "cache_creation_5m_tokens": F.lit(0), "cache_creation_1h_tokens": F.lit(0),
+        "service_tier": F.lit(None).cast("string"), "rate_multiplier": F.coalesce("rate_multiplier", F.lit(1).cast("decimal(10,4)")),
+    })
+    rated = rate_tokens(with_base_prices(usage, prices))
+    outcome = F.when(~F.coalesce("metered", F.lit(False)), "no_usage").when(F.col("known").isNull(), "no_key").when(F.col("base").isNull(), "no_price").otherwise("billed")
+    billed = F.col("outcome") == "billed"
+    return rated.withColumn("outcome", outcome).select(
+        "id", "user_id", "api_key_id", F.to_date("captured_at").alias("day"), "outcome",
+        F.when(billed, F.col("total_cost")).otherwise(0).cast(MONEY).alias("total_cost"), F.when(billed, F.col("actual_cost")).otherwise(0).cast(MONEY).alias("charge"),
     )
 
 
+def daily_charges(metered: DataFrame) -> DataFrame:
+    """Responses and money per customer, day and outcome."""
+    return metered.groupBy("user_id", "day", "outcome").agg(F.count(F.lit(1)).alias("responses"), money_sum("total_cost").alias("total_cost"), money_sum("charge").alias("charge"))
+
+
 # Delta event types and the output part they extend.
 DELTA_KINDS = {
     "response.output_text.delta": "text",
@@ -100,17 +147,22 @@ DELTA_KINDS = {
 }
 
 
+# The same for the parts of a content block.
+BLOCK_KINDS = {"text_delta": "text", "thinking_delta": "reasoning", "input_json_delta": "tool_arguments"}
+
+
 def assemble_responses(events: DataFrame) -> DataFrame:
     """Full text, reasoning and tool-call arguments per response from its ordered deltas."""
     v = F.try_parse_json("data")
-    etype = F.try_variant_get(v, "$.type", "string")
-    kind = F.try_element_at(F.create_map(*[F.lit(x) for kv in DELTA_KINDS.items() for x in kv]), etype)
-    d = events.select(
-        "request_id",
-        "seq",
-        kind.alias("kind"),
-        F.coalesce(F.try_variant_get(v, "$.output_index", "int"), F.lit(0)).alias("output_index"),
-        F.try_variant_get(v, "$.delta", "string").alias("delta"),
+    named = lambda names, c: F.try_element_at(F.create_map(*[F.lit(x) for kv in names.items() for x in kv]), c)
+    text = lambda path: F.try_variant_get(F.col("_v"), path, "string")
+    block = F.col("_type") == "content_block_delta"
+    parts_text = F.array_join(F.transform(F.try_variant_get("_v", "$.candidates[0].content.parts", "array<variant>"), lambda p: F.try_variant_get(p, "$.text", "string")), "")
+    kind = F.when(block, named(BLOCK_KINDS, text("$.delta.type"))).when(F.col("_type").isNull() & parts_text.isNotNull(), "text").otherwise(named(DELTA_KINDS, F.col("_type")))
+    delta = F.when(block, F.coalesce(text("$.delta.text"), text("$.delta.thinking"), text("$.delta.partial_json"))).when(F.col("_type").isNull(), parts_text).otherwise(text("$.delta"))
+    index = F.coalesce(F.try_variant_get("_v", "$.output_index", "int"), F.try_variant_get("_v", "$.index", "int"), F.lit(0))
+    d = events.select("request_id", "seq", v.alias("_v")).withColumn("_type", text("$.type")).select(
+        "request_id", "seq", kind.alias("kind"), index.alias("output_index"), delta.alias("delta")
     ).where(F.col("kind").isNotNull() & F.col("delta").isNotNull())
     parts = d.groupBy("request_id", "kind", "output_index").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "delta"))), lambda x: x["delta"]), "").alias("part")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.measures import DEFAULT_TZ, local_midnight, ts
+from meterbook.operators import customers
 from meterbook.operators import usage as U
 from meterbook.plans.common import accepted, accepted_between, tables
 
@@ -101,3 +102,9 @@ def last_activity(spark: SparkSession, root: str) -> DataFrame:
 def group_margin(spark: SparkSession, root: str, tz=DEFAULT_TZ) -> DataFrame:
     t = tables(spark, root)
     return U.group_margin(accepted(t), t.plan_groups, tz)
+
+
+def customer_cohorts(spark: SparkSession, root: str, months=("2025-01", "2025-02", "2025-03")) -> DataFrame:
+    """Retention and revenue by sign-up month."""
+    t = tables(spark, root)
+    return customers.customer_cohorts(t.app_users, accepted(t), t.payment_orders, list(months))
