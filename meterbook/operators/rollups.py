@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.broadcast import bounded_broadcast
 from meterbook.functions.errors import effective_status, error_status
-from meterbook.sources.files import holds_data
 from meterbook.functions.measures import DEFAULT_TZ, MONEY, local_date, local_floor, tokens
+from meterbook.sources.files import holds_data, replace_partitions
 
 HOURLY_MEASURES = (
     "requests",
@@ -106,25 +106,8 @@ def refresh_usage_rollups(
         days = with_day.where(F.col("created_at") >= since).select("_day").distinct()
         if arrived is not None:
             days = days.unionByName(arrived.select(local_date("created_at", tz).alias("_day"))).distinct()
-    touched = with_day.join(F.broadcast(days), "_day", "left_semi")
-    hourly = usage_hourly(touched.drop("_day"), tz).withColumn("day", local_date("hour_start", tz))
-    hour_users, day_users = active_user_sets(touched.drop("_day"), tz)
-    daily = usage_daily(hourly, day_users, tz)
-    conf = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    prev = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
-    try:
-        hourly.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_root, "hourly"))
-        hour_users.withColumn("day", local_date("hour_start", tz)).write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_root, "hour_users"))
-        day_users.withColumn("d", F.col("day")).write.mode("overwrite").partitionBy("d").parquet(os.path.join(out_root, "day_users"))
-        daily.withColumn("d", F.col("day")).write.mode("overwrite").partitionBy("d").parquet(os.path.join(out_root, "daily"))
-    finally:
-        for k, v in prev.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    # The number of days in a run is small, whatever their size.
+    rebuild_days(with_day.join(F.broadcast(days), "_day", "left_semi").drop("_day"), out_root, [r[0] for r in days.collect() if r[0] is not None], tz)
     newest = usage.agg(F.max("created_at").alias("watermark"))
     if mark is not None:
         newest = newest.select(F.greatest(F.col("watermark"), F.lit(mark).cast("timestamp")).alias("watermark"))
@@ -132,22 +115,23 @@ def refresh_usage_rollups(
     return {"watermark": _read_watermark(spark, mark_path)}
 
 
+def rebuild_days(usage: DataFrame, out_root: str, days: list[_dt.date], tz: str = DEFAULT_TZ) -> None:
+    """Make the hourly and daily tables and both active-user sets of the local ``days`` what ``usage``, the rows of these days, says. Days without rows become empty."""
+    hourly = usage_hourly(usage, tz).withColumn("day", local_date("hour_start", tz))
+    hour_users, day_users = active_user_sets(usage, tz)
+    daily = usage_daily(hourly, day_users, tz)
+    written = {"hourly": hourly, "hour_users": hour_users.withColumn("day", local_date("hour_start", tz))}
+    for name, rows in written.items():
+        replace_partitions(rows, os.path.join(out_root, name), "day", days)
+    for name, rows in {"day_users": day_users, "daily": daily}.items():
+        replace_partitions(rows.withColumn("d", F.col("day")), os.path.join(out_root, name), "d", days)
+
+
 def backfill_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str, days: list, tz: str = DEFAULT_TZ) -> None:
     """Rebuild the given local days one at a time (bounded work per step), leaving the watermark alone."""
     for day in days:
-        one = usage.where(local_date("created_at", tz) == F.lit(day).cast("date"))
-        hourly = usage_hourly(one, tz).withColumn("day", local_date("hour_start", tz))
-        _, day_users = active_user_sets(one, tz)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            hourly.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_root, "hourly"))
-            usage_daily(hourly, day_users, tz).withColumn("d", F.col("day")).write.mode("overwrite").partitionBy("d").parquet(os.path.join(out_root, "daily"))
-        finally:
-            if prev is None:
-                spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-            else:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        day = _dt.date.fromisoformat(str(day))
+        rebuild_days(usage.where(local_date("created_at", tz) == F.lit(day)), out_root, [day], tz)
 
 
 def _ops_usage(usage: DataFrame, groups: DataFrame) -> DataFrame:
@@ -181,8 +165,11 @@ def _ops_errors(errors: DataFrame) -> DataFrame:
     )
 
 
-def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> DataFrame:
-    """Ops metrics per hour at three levels (hour, + platform, + group) in one Expand and one shuffle."""
+def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame, sketch: bool = False) -> DataFrame:
+    """Ops metrics per hour at three levels (hour, + platform, + group) in one Expand and one shuffle.
+
+    ``sketch`` adds ``durations``, from which the percentiles of any number of hours together can be told closely.
+    """
     both = _ops_usage(usage, groups).unionByName(_ops_errors(errors))
     agg = both.groupingSets(
         [["hour_start"], ["hour_start", "platform"], ["hour_start", "platform", "group_id"]], "hour_start", "platform", "group_id"
@@ -196,6 +183,7 @@ def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> DataFr
         F.sum("tokens").cast("long").alias("tokens"),
         F.percentile("duration_ms", [0.5, 0.99]).alias("_p"),
         F.max("duration_ms").cast("long").alias("duration_max"),
+        *([F.kll_sketch_agg_bigint(F.col("duration_ms").cast("long")).alias("durations")] if sketch else []),
     )
     level = F.when(F.col("_g") == 3, "hour").when(F.col("_g") == 1, "platform").otherwise("group")
     return (
@@ -215,10 +203,35 @@ def ops_hourly(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> DataFr
             F.col("_p")[0].alias("duration_p50"),
             F.col("_p")[1].alias("duration_p99"),
             "duration_max",
+            *(["durations"] if sketch else []),
         )
     )
 
 
+def refresh_ops_rollups(
+    spark: SparkSession, usage: DataFrame, errors: DataFrame, groups: DataFrame, out_root: str, now: _dt.datetime, arrived: DataFrame | None = None, delay_minutes: int = 5
+) -> _dt.datetime:
+    """Bring the stored hourly and daily ops metrics up to the last hour that ended ``delay_minutes`` before ``now``, and return its end.
+
+    UTC days from the last stored hour on are computed again, and so are the days of the rows in
+    ``arrived`` (created_at), which came since the last run. Running it again changes nothing.
+    """
+    closed = (now - _dt.timedelta(minutes=delay_minutes)).replace(minute=0, second=0, microsecond=0)
+    path, end = os.path.join(out_root, "hourly"), F.lit(closed).cast("timestamp")
+    stored = spark.read.parquet(path).agg(F.max("day")).first()[0] if holds_data(spark, path) else None
+    moments = usage.select("created_at").unionByName(errors.select("created_at")).where(F.col("created_at") < end)
+    fresh = (moments if stored is None else moments.where(F.col("created_at") >= F.lit(stored))).select(F.to_date("created_at").alias("day")).distinct()
+    if arrived is not None:
+        fresh = fresh.unionByName(arrived.select(F.to_date("created_at").alias("day"))).distinct()
+    days = [r[0] for r in fresh.collect() if r[0] is not None]
+    inside = (F.col("created_at") < end) & F.to_date("created_at").isin(days)
+    hourly = ops_hourly(usage.where(inside), errors.where(inside), groups, sketch=True).withColumn("day", F.to_date("hour_start"))
+    replace_partitions(hourly, path, "day", days)
+    kept = spark.read.schema(hourly.schema).parquet(path).where(F.col("day").isin(days)).drop("day")
+    replace_partitions(ops_daily(kept).withColumn("d", F.col("day")), os.path.join(out_root, "daily"), "d", days)
+    return closed
+
+
 def ops_daily(hourly: DataFrame) -> DataFrame:
     """Sums of counts; p50 weighted by successes; p99 and max as maxima (an approximation by design)."""
     w = F.when(F.col("duration_p50").isNotNull(), F.col("success_count"))
@@ -231,11 +244,11 @@ def ops_daily(hourly: DataFrame) -> DataFrame:
 
 
 def merge_overview(parts: DataFrame) -> DataFrame:
-    """R7 merge: combine partial aggregates (stored hours and raw edges) the way ``ops_daily`` does."""
-    w = F.when(F.col("duration_p50").isNotNull(), F.col("success_count"))
-    return parts.agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("success_count", "error_count", "business_limited_count", "sla_error_count", "upstream_error_count", "tokens")],
-        F.try_divide(F.sum(F.col("duration_p50") * w), F.sum(w).cast("double")).alias("duration_p50"),
-        F.max("duration_p99").alias("duration_p99"),
+    """Metrics of many hours, or parts of hours, together. Percentiles come from the merged sketches: their rank is off by about one in a hundred."""
+    merged = parts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("success_count", "error_count", "business_limited_count", "sla_error_count", "upstream_error_count", "tokens")],
+        F.kll_merge_agg_bigint("durations").alias("durations"),
         F.max("duration_max").alias("duration_max"),
     )
+    at = lambda rank: F.when(F.col("duration_max").isNotNull(), F.kll_sketch_get_quantile_bigint("durations", F.lit(rank))).cast("double")
+    return merged.withColumns({"duration_p50": at(0.5), "duration_p99": at(0.99)}).drop("durations")

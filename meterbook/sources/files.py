@@ -41,3 +41,28 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
         return reader.parquet(path)
     # A single file: a one-character glob keeps the parent folder as the base path.
     return reader.option("basePath", path.rpartition("/")[0]).parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite); a replayed batch rewrites its own."""
+    spark = df.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    finally:
+        if prev is None:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        else:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Make ``df`` the content of the partitions ``values`` of the table at ``path``; one that ``df`` has no rows for becomes empty."""
+    spark = df.sparkSession
+    overwrite_partitions(df, path, [column])
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    for value in values:
+        part = f"{path}/{column}={value}"
+        if value not in filled and exists(spark, part):
+            spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(part)

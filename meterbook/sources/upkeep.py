@@ -8,10 +8,14 @@ swaps use Spark's dynamic partition overwrite on the output the caller names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.measures import trim_blanks
+from meterbook.session import checkpoint_root
+from meterbook.sources.files import replace_partitions
 
 # Retention defaults in days.
 RETENTION_DAYS = {"usage_logs": 90, "error_logs": 30, "moderation_flagged": 180, "moderation_unflagged": 3}
@@ -68,19 +72,21 @@ def purge_rows(df: DataFrame, start: Column | None, end: Column | None, conditio
     return df.where(~F.coalesce(doomed, F.lit(False)))
 
 
-def rewrite_touched_partitions(spark: SparkSession, kept: DataFrame, start: Column, end: Column, out_path: str, date_col: str = "log_date") -> None:
-    """Overwrite only the date partitions the purge range touches, in ``out_path`` (dynamic overwrite)."""
-    dated = kept if date_col in kept.columns else kept.withColumn(date_col, F.to_date("created_at"))
-    touched = dated.where((F.col(date_col) >= F.to_date(start)) & (F.col(date_col) <= F.to_date(end)))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        touched.write.mode("overwrite").partitionBy(date_col).parquet(out_path)
-    finally:
-        if prev is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+def purge_usage_table(spark: SparkSession, table_path: str, start: dt.datetime, end: dt.datetime, condition: Column, date_col: str = "log_date") -> list[dt.date]:
+    """Delete the matching rows of [start, end) from a table partitioned by UTC date, and return the dates it touched.
+
+    Only dates with matching rows are written again; one that loses all its rows becomes empty. Refresh the rollups of these dates afterwards.
+    """
+    table = spark.read.parquet(table_path)
+    low, high = (F.lit(x).cast("timestamp") for x in (start, end))
+    near = table.where(F.col(date_col).between(start.date(), end.date()))
+    touched = near.where((F.col("created_at") >= low) & (F.col("created_at") < high) & condition).select(date_col).distinct()
+    days = sorted(r[0] for r in touched.collect())
+    # Read in full before the files that it comes from are replaced.
+    checkpoint_root(spark)
+    survivors = purge_rows(near.where(F.col(date_col).isin(days)), low, high, condition).checkpoint()
+    replace_partitions(survivors, table_path, date_col, days)
+    return days
 
 
 def billing_keys(usage: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from meterbook.functions.measures import trim_blanks
 from meterbook.operators.ledger import fingerprint
 from meterbook.session import checkpoint_root, ensure_utc
-from meterbook.sources.files import holds_data, make_folder, stream_parquet
+from meterbook.sources.files import holds_data, make_folder, overwrite_partitions, stream_parquet
 from meterbook.sources.schemas import SCHEMAS
 
 
@@ -121,20 +121,6 @@ def latest_labels(events: DataFrame) -> DataFrame:
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite); a replayed batch rewrites its own."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    finally:
-        if prev is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if holds_data(spark, path):
         return spark.read.parquet(path)

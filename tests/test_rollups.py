@@ -68,3 +68,28 @@ def test_daily_users_ignore_rows_without_a_user(spark):
     _, day_users = R.active_user_sets(usage, "UTC")
     daily = R.usage_daily(R.usage_hourly(usage, "UTC"), day_users, "UTC").collect()
     assert [(r["requests"], r["active_users"]) for r in daily] == [(3, 1)]
+
+
+def test_overview_merges_stored_hours_with_raw_edges(spark, sf001, scratch):
+    from meterbook.functions.errors import classify_errors
+    from meterbook.functions.measures import in_range, ts
+    from meterbook.plans import rollup_jobs
+    from meterbook.plans.common import accepted, tables
+
+    t = tables(spark, sf001)
+    # The first call stores the hours up to February; the second goes on from there.
+    rollup_jobs.overview_from_rollups(spark, sf001, "2025-02-01", "2025-02-02", "2025-02-20 12:04", scratch).collect()
+    start, end = "2025-02-10 06:30", "2025-03-20 18:45"
+    got = rollup_jobs.overview_from_rollups(spark, sf001, start, end, "2025-03-20 18:50", scratch).first()
+    inside = in_range("created_at", ts(start), ts(end))
+    usage, errors = accepted(t).where(inside), classify_errors(t.error_logs).where(inside)
+    want = R.ops_hourly(usage.withColumn("created_at", ts(start)), errors.withColumn("created_at", ts(start)), t.plan_groups).where("level = 'hour'").first()
+    for name in ("success_count", "error_count", "business_limited_count", "sla_error_count", "upstream_error_count", "tokens", "duration_max"):
+        assert got[name] == want[name]
+    durations = usage.join(t.plan_groups.select(F.col("id").alias("group_id")), "group_id").where("duration_ms IS NOT NULL")
+    for name, rank in (("duration_p50", 0.5), ("duration_p99", 0.99)):
+        below = durations.agg(F.avg((F.col("duration_ms") <= got[name]).cast("int"))).first()[0]
+        assert abs(below - rank) < 0.02
+    stored = spark.read.parquet(scratch + "/hourly")
+    assert stored.groupBy("level", "hour_start", "platform", "group_id").count().where("count > 1").count() == 0
+    assert spark.read.parquet(scratch + "/daily").where("level = 'hour'").count() == stored.select("day").distinct().count()

@@ -12,7 +12,7 @@ from meterbook.operators import ledger as L
 from meterbook.sources import upkeep as S
 from meterbook.sources.ingest import accepted_usage, append_usage
 
-from tests.rows import frame
+from tests.rows import frame, t
 
 
 def _batch(spark):
@@ -62,9 +62,24 @@ def test_purge_needs_a_range_and_keeps_null_comparisons(spark, scratch):
         S.purge_rows(usage, None, ts("2025-02-08"), F.col("account_id") == 7)
     kept = S.purge_rows(usage, ts("2025-02-01"), ts("2025-02-08"), F.col("account_id") == 7)
     assert sorted(r["id"] for r in kept.collect()) == [2, 3]
-    out = os.path.join(scratch, "table")
-    S.rewrite_touched_partitions(spark, kept, ts("2025-02-01"), ts("2025-02-08"), out)
-    assert [r["id"] for r in spark.read.parquet(out).collect()] == [2]
+
+
+def test_purged_days_leave_table_and_rollups(spark, scratch):
+    from meterbook.operators.rollups import refresh_usage_rollups
+    from meterbook.plans.upkeep_jobs import purge_stored_usage
+
+    rows = [(1, 7, "2025-02-02 03:00:00"), (2, 7, "2025-02-05 20:00:00"), (3, 8, "2025-02-05 21:00:00"), (4, 7, "2025-02-09"), (5, None, "2025-02-03")]
+    usage = frame(spark, "usage_logs", [{"id": i, "account_id": a, "created_at": at} for i, a, at in rows]).withColumn("log_date", F.to_date("created_at"))
+    table, rollups = scratch + "/usage", scratch + "/rollups"
+    usage.write.partitionBy("log_date").parquet(table)
+    refresh_usage_rollups(spark, spark.read.parquet(table), rollups)
+    for _ in range(2):
+        purge_stored_usage(spark, table, rollups, t("2025-02-01"), t("2025-02-08"), F.col("account_id") == 7)
+        left = spark.read.parquet(table)
+        assert sorted(r["id"] for r in left.collect()) == [3, 4, 5]
+        for name in ("hourly", "daily"):
+            assert spark.read.parquet(f"{rollups}/{name}").agg(F.sum("requests")).first()[0] == 3
+        assert sorted(str(r["day"]) for r in spark.read.parquet(rollups + "/day_users").select("day").distinct().collect()) == ["2025-02-03", "2025-02-06", "2025-02-09"]
 
 
 def test_archive_moves_each_key_once_and_reruns_change_nothing(spark):
