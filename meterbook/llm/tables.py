@@ -32,15 +32,6 @@ def kept(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_batches(df: DataFrame, size: int = 8 << 20) -> DataFrame:
-    """``df``, whose session hands rows to Python in batches of ``size`` bytes at most from now on.
-
-    Executors keep buffers of the largest batch they have seen, so a long job would hold on to them.
-    """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
-    return df
-
-
 def slices(batch: pa.RecordBatch, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in slices of about ``size`` bytes of text at most, at least one row in each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
