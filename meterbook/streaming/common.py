@@ -39,10 +39,13 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 LABEL_SCHEMA = "id long, request_id string, api_key_id long, status string, created_us long"
-STATE_SCHEMA = "ids array<long>, times array<long>, fps array<string>, parts array<long>"
+STATE_SCHEMA = "ids array<long>, times array<long>, fps array<string>, parts array<long>, archived string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _label_members(ids, times, fps) -> list[str]:
+def _label_members(ids, times, fps, archived=None) -> list[str]:
+    if archived is not None:
+        return ["duplicate" if fp == archived else "conflict" for fp in fps]
     win = min(range(len(ids)), key=lambda i: (times[i], ids[i]))
     return ["applied" if i == win else ("duplicate" if fps[i] == fps[win] else "conflict") for i in range(len(ids))]
 
@@ -51,11 +54,14 @@ def _accept_fn(payload: list[str]):
     def accept(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rid, key_id = key
         frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames).drop_duplicates("id") if frames else pd.DataFrame(columns=["id", "t", "fp", *payload])
+        rows = pd.concat(frames).drop_duplicates("id") if frames else pd.DataFrame(columns=["id", "t", "fp", "archived", *payload])
         if state.exists:
-            ids, times, fps, parts = (list(x) for x in state.get)
+            *lists, archived = state.get
+            ids, times, fps, parts = map(list, lists)
         else:
             ids, times, fps, parts = [], [], [], []
+            # A key that came to the archive later is still known here, with the charge that was applied.
+            archived = next((a for a in rows["archived"] if isinstance(a, str)), None) if len(rows) else None
         known = set(ids)
         fresh = rows[~rows["id"].isin(known)] if len(known) else rows
         if rid is None:
@@ -73,9 +79,9 @@ def _accept_fn(payload: list[str]):
             times.append(int(t))
             fps.append(fp)
             parts.append(int(p))
-        state.update((ids, times, fps, parts))
+        state.update((ids, times, fps, parts, archived))
         out = pd.DataFrame(
-            {"id": ids, "request_id": rid, "api_key_id": key_id, "status": _label_members(ids, times, fps), "created_us": times, "part": parts}
+            {"id": ids, "request_id": rid, "api_key_id": key_id, "status": _label_members(ids, times, fps, archived), "created_us": times, "part": parts}
         )
         new_rows = fresh.set_index("id")
         out["is_new"] = out["id"].isin(new_rows.index)
@@ -86,14 +92,18 @@ def _accept_fn(payload: list[str]):
     return accept
 
 
-def accept_stream(usage: DataFrame, payload: list[str] | None = None, part: Column | None = None) -> DataFrame:
+def accept_stream(usage: DataFrame, payload: list[str] | None = None, part: Column | None = None, archive: DataFrame | None = None) -> DataFrame:
     """Labels (applied, duplicate, conflict, rejected) of the members of each touched request key.
 
     ``payload`` columns travel with rows first seen in this micro-batch
     (``is_new``), so a sink can stage them once; older members carry nulls.
     ``part`` (a long, e.g. a user bucket) is kept per member and emitted with
     every label, so label events can be staged in the member's own partition.
+
+    Keys never expire, so their state lies on disk. ``archive`` (request_id, api_key_id, fingerprint) holds keys
+    that were applied before the stream began; a charge on one of them is never applied.
     """
+    usage.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     payload = list(payload or [])
     keyed = usage.select(
         trim_blanks("request_id").alias("request_id"),
@@ -104,6 +114,9 @@ def accept_stream(usage: DataFrame, payload: list[str] | None = None, part: Colu
         (part if part is not None else F.lit(0)).cast("long").alias("part"),
         *payload,
     )
+    # Spark filters the archive by the keys of the micro-batch before it moves any of it.
+    old = None if archive is None else archive.groupBy("request_id", "api_key_id").agg(F.min("fingerprint").alias("archived"))
+    keyed = keyed.withColumn("archived", F.lit(None).cast("string")) if old is None else keyed.join(old, ["request_id", "api_key_id"], "left")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keyed.schema.fields if f.name in payload)
     schema = LABEL_SCHEMA + ", part long, is_new boolean" + (", " + fields if fields else "")
     return keyed.groupBy("request_id", "api_key_id").applyInPandasWithState(

@@ -113,3 +113,43 @@ def test_chains_cover_every_request_format(spark):
     bodies = ['{"messages":[{"role":"user","content":"a"},{"role":"assistant","content":"b"}]}', '{"contents":[{"role":"user","parts":[{"text":"a"}]},{"role":"model","parts":[{"text":"b"}]}]}', '{"input":"hello"}']
     got = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "b string").select(T.turn_chain(F.col("b"))).collect()]
     assert [[t[:2] for t in chain] for chain in got] == [["u:", "a:"], ["u:", "a:"], ["u:"]]
+
+
+def test_sessions_equal_a_sequential_run_per_caller(spark):
+    # Made-up chats: a hot caller with a shared system prompt, branches, repeats and pauses.
+    rng = random.Random(6)
+    base, rows, chats = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc), [], []
+    for i in range(500):
+        caller = 1 if rng.random() < 0.6 else rng.randint(2, 4)
+        if not chats or rng.random() < 0.3:
+            turns = [f"hello {rng.randint(0, 6)}"]
+        else:
+            turns = rng.choice(chats[-12:])
+            turns = turns[: rng.randint(1, len(turns))] + [f"more {rng.randint(0, 3)}"]
+        chats.append(turns)
+        body = {"messages": [{"role": "user", "content": x} for x in turns]}
+        if caller == 1:
+            body["system"] = "be kind"
+        if i % 50 == 0:
+            body["messages"] = []
+        base += dt.timedelta(seconds=rng.choice([0, 5, 20, 60, 200]))
+        rows.append((i, caller, json.dumps(body), base))
+    df = spark.createDataFrame(rows, "id long, caller long, request_body string, created_at timestamp")
+    got = {r["id"]: (r["session_id"], r["matched_turns"], r["continued"]) for r in T.link_sessions(df, ["caller"]).collect()}
+    live: dict = {}
+    want = {}
+    for i, caller, text, at in rows:
+        body = json.loads(text)
+        chain = ("be kind",) * ("system" in body) + tuple(m["content"] for m in body["messages"])
+        want[i] = (i, 0, False)
+        if not body["messages"]:
+            continue
+        for n in range(len(chain), 0, -1):
+            session, until = live.get((caller, chain[:n]), (None, None))
+            if session is not None and until > at:
+                want[i] = (session, n, True)
+                if n < len(chain):
+                    del live[caller, chain[:n]]
+                break
+        live[caller, chain] = (want[i][0], at + dt.timedelta(minutes=5))
+    assert got == want and sum(w[2] for w in want.values()) > 50

@@ -46,6 +46,26 @@ def test_billing_stream_with_restart_equals_batch(spark, sf0001, scratch):
     assert applied.count() > 0
 
 
+def test_archived_keys_are_never_charged_again(spark, sf0001, scratch):
+    from meterbook.operators.ledger import fingerprint
+    from meterbook.functions.measures import trim_blanks
+
+    root = os.path.join(scratch, "in")
+    usage = _split_table(spark, sf0001, root, "usage_logs", 2)
+    keys = usage.where("request_id IS NOT NULL").select(trim_blanks("request_id").alias("request_id"), "api_key_id", fingerprint().alias("fingerprint"), F.pmod(F.xxhash64("request_id"), F.lit(5)).alias("n")).where("n < 2 AND request_id IS NOT NULL")
+    # Half of the archived charges differed from the ones that come now.
+    archive = keys.withColumn("fingerprint", F.when(F.col("n") == 0, F.col("fingerprint")).otherwise("other")).drop("n").groupBy("request_id", "api_key_id").agg(F.min("fingerprint").alias("fingerprint"))
+    folder = os.path.join(scratch, "billing")
+    for _ in range(2):
+        got = billing.stream_billing(spark, root, max_files_per_trigger=1, folder=folder, archive=archive)
+        want = settle_charges(usage, archive).select("id", "request_id", "api_key_id", "status")
+        pd.testing.assert_frame_equal(_frame(got, "id"), _frame(want, "id"))
+        applied = usage.dropDuplicates(["id"]).join(want.where("status = 'applied'"), "id", "left_semi")
+        counters = spark.read.parquet(folder + "/counters")
+        assert counters.where("user_id IS NOT NULL").agg(F.sum("applied_cost")).first()[0] == applied.agg(F.sum("actual_cost")).first()[0]
+        assert spark.read.parquet(folder + "/billing_keys").count() == applied.count()
+
+
 def test_rollup_stream_equals_batch(spark, sf0001, scratch):
     root = os.path.join(scratch, "in")
     usage = _split_table(spark, sf0001, root, "usage_logs", N_FILES)
