@@ -117,14 +117,17 @@ def refresh_usage_rollups(
 
 def rebuild_days(usage: DataFrame, out_root: str, days: list[_dt.date], tz: str = DEFAULT_TZ) -> None:
     """Make the hourly and daily tables and both active-user sets of the local ``days`` what ``usage``, the rows of these days, says. Days without rows become empty."""
+    # The rows feed four tables; only what these need of them is kept meanwhile.
+    usage = usage.select("created_at", "user_id", "input_tokens", "output_tokens", "cache_creation_tokens", "cache_read_tokens", "total_cost", "actual_cost", "duration_ms").persist()
     hourly = usage_hourly(usage, tz).withColumn("day", local_date("hour_start", tz))
     hour_users, day_users = active_user_sets(usage, tz)
     daily = usage_daily(hourly, day_users, tz)
     written = {"hourly": hourly, "hour_users": hour_users.withColumn("day", local_date("hour_start", tz))}
     for name, rows in written.items():
-        replace_partitions(rows, os.path.join(out_root, name), "day", days)
+        replace_partitions(rows.hint("rebalance", "day"), os.path.join(out_root, name), "day", days)
     for name, rows in {"day_users": day_users, "daily": daily}.items():
-        replace_partitions(rows.withColumn("d", F.col("day")), os.path.join(out_root, name), "d", days)
+        replace_partitions(rows.withColumn("d", F.col("day")).hint("rebalance", "d"), os.path.join(out_root, name), "d", days)
+    usage.unpersist()
 
 
 def backfill_usage_rollups(spark: SparkSession, usage: DataFrame, out_root: str, days: list, tz: str = DEFAULT_TZ) -> None:
@@ -226,9 +229,9 @@ def refresh_ops_rollups(
     days = [r[0] for r in fresh.collect() if r[0] is not None]
     inside = (F.col("created_at") < end) & F.to_date("created_at").isin(days)
     hourly = ops_hourly(usage.where(inside), errors.where(inside), groups, sketch=True).withColumn("day", F.to_date("hour_start"))
-    replace_partitions(hourly, path, "day", days)
+    replace_partitions(hourly.hint("rebalance", "day"), path, "day", days)
     kept = spark.read.schema(hourly.schema).parquet(path).where(F.col("day").isin(days)).drop("day")
-    replace_partitions(ops_daily(kept).withColumn("d", F.col("day")), os.path.join(out_root, "daily"), "d", days)
+    replace_partitions(ops_daily(kept).withColumn("d", F.col("day")).hint("rebalance", "d"), os.path.join(out_root, "daily"), "d", days)
     return closed
 
 

@@ -177,7 +177,8 @@ def ip_policy_audit(usage: DataFrame, keys: DataFrame) -> DataFrame:
     lists = keys.where(listed("ip_whitelist") | listed("ip_blacklist")).select(
         F.col("id").alias("api_key_id"), prefixes("ip_whitelist").alias("allowed"), prefixes("ip_blacklist").alias("denied"), listed("ip_whitelist").alias("closed")
     )
-    j = usage.select("id", "api_key_id", "ip_address", address_bits(F.col("ip_address")).alias("bits")).join(lists, "api_key_id")
+    # Few keys have lists, so addresses are read after the join.
+    j = usage.select("id", "api_key_id", "ip_address").join(lists, "api_key_id").withColumn("bits", address_bits(F.col("ip_address")))
 
     def inside(name: str) -> Column:
         return F.exists(name, lambda n: F.col("bits").startswith(n))

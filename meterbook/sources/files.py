@@ -60,9 +60,9 @@ def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
     """Make ``df`` the content of the partitions ``values`` of the table at ``path``; one that ``df`` has no rows for becomes empty."""
     spark = df.sparkSession
+    former = [value for value in values if exists(spark, f"{path}/{column}={value}")]
     overwrite_partitions(df, path, [column])
-    filled = {r[0] for r in df.select(column).distinct().collect()}
-    for value in values:
-        part = f"{path}/{column}={value}"
-        if value not in filled and exists(spark, part):
-            spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(part)
+    filled = {r[0] for r in df.select(column).distinct().collect()} if former else set()
+    for value in former:
+        if value not in filled:
+            spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(f"{path}/{column}={value}")

@@ -113,3 +113,29 @@ def test_minute_metric_stream_equals_batch(spark, sf0001, scratch):
     got = stream_minute_metrics(spark, root, max_files_per_trigger=1, folder=os.path.join(scratch, "minutes"))
     want = minute_metrics(accepted_usage(usage), errors)
     pd.testing.assert_frame_equal(_frame(got, "window_start"), _frame(want.select(*got.columns), "window_start"))
+
+
+def test_quota_event_stream_equals_batch(spark, sf0001, scratch):
+    from meterbook.operators.ledger import applied_charges, running_balance
+    from meterbook.streaming.quota import stream_quota_events
+
+    root = os.path.join(scratch, "in")
+    # In order of time but for some late rows, so that most users go on from their stored balance.
+    tables = {}
+    for name in ("usage_logs", "payment_orders"):
+        df = tables[name] = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        late = F.pmod(F.xxhash64("id"), F.lit(40)) == 0
+        chunk = F.when(late, 3).otherwise(F.floor(F.datediff("created_at", F.lit("2025-01-01")) / 30).cast("int"))
+        for i in range(4):
+            df.where(F.least(F.greatest(chunk, F.lit(0)), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+    # Thresholds just below the opening balance, so that they are crossed often.
+    users = spark.read.parquet(os.path.join(sf0001, "app_users.parquet")).withColumn("balance_notify_threshold_type", F.lit("fixed"))
+    users = users.withColumn("balance_notify_threshold", (F.col("balance") - F.lit("0.05").cast("decimal(20,8)")).cast("decimal(20,8)"))
+    users.write.parquet(os.path.join(root, "app_users.parquet"))
+    folder = os.path.join(scratch, "quota")
+    want = running_balance(applied_charges(accepted_usage(tables["usage_logs"])), tables["payment_orders"].dropDuplicates(["id"]), users).where("crossed")
+    for _ in range(2):
+        got = stream_quota_events(spark, root, max_files_per_trigger=1, folder=folder)
+        pd.testing.assert_frame_equal(_frame(got, "event_id"), _frame(want.select(*got.columns), "event_id"))
+    events = spark.read.parquet(folder + "/events")
+    assert want.count() > 0 and events.where("reset").select("user_id").distinct().count() < users.count()
