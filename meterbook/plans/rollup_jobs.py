@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.errors import classify_errors
-from meterbook.functions.measures import DEFAULT_TZ, in_range, ts
+from meterbook.functions.measures import DEFAULT_TZ, in_range
 from meterbook.operators import rollups as R
 from meterbook.plans.common import accepted, accepted_between, new_table, tables
 
