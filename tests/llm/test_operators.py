@@ -156,7 +156,7 @@ def test_repeated_lines_go_but_the_first(docs, odd, empty, scratch):
     for r in rows:
         lines = (r["text"] or "").split("\n")
         for a in range(len(lines)):
-            for b in range(a + 1, min(len(lines), a + repeated_lines.MOST_LINES) + 1):
+            for b in range(a + 1, len(lines) + 1):
                 if first.setdefault(tuple(lines[a:b]), (r["doc_id"], a)) != (r["doc_id"], a) and len(" ".join(lines[a:b]).split()) >= repeated_lines.MIN_WORDS:
                     gone[r["doc_id"]].update(range(a, b))
     for r in rows:
@@ -167,6 +167,33 @@ def test_repeated_lines_go_but_the_first(docs, odd, empty, scratch):
     assert repeated_lines.without_repeated_lines(empty, scratch + "/c").count() == 0
 
 
+def test_repeated_runs_of_short_lines_go_whatever_their_number(spark, scratch):
+    """Made-up lists of short lines and blank ones, with shared runs of all lengths at random places."""
+    rng = random.Random(6)
+    lines = lambda k: [" ".join(rng.choice("abcdefgh") + str(rng.randint(0, 99)) for _ in range(rng.choice((0, 1, 1, 2, 4, 30)))) for _ in range(k)]
+    shared = [lines(k) for k in (3, 9, 20, 45, 150)]
+    shared.append([f"one two three {i}" for i in range(20)])
+    texts = []
+    for _ in range(40):
+        run = rng.choice(shared)
+        a = rng.randint(0, len(run) // 2)
+        texts.append("\n".join(lines(rng.randint(0, 5)) + run[a : a + rng.randint(1, len(run))] + lines(rng.randint(0, 5)) + rng.choice(shared)[-9:]))
+    texts += ["\n".join(["first", *shared[-1]]), "\n".join([*shared[-1], "last"]), "\n".join(["x y"] * 70)]
+    table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, deleted long")
+    gone, first = {i: set() for i in range(len(texts))}, {}
+    for i, text in enumerate(texts):
+        rows = text.split("\n")
+        for a in range(len(rows)):
+            for b in range(a + 1, len(rows) + 1):
+                if first.setdefault("\n".join(rows[a:b]), (i, a)) != (i, a) and len(" ".join(rows[a:b]).split()) >= repeated_lines.MIN_WORDS:
+                    gone[i].update(range(a, b))
+    got = {r["doc_id"]: r for r in repeated_lines.without_repeated_lines(table, scratch + "/a").collect()}
+    for i, text in enumerate(texts):
+        assert got[i]["text"] == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone[i])
+        assert (got[i]["lines_deleted"], got[i]["deleted"]) == (len(gone[i]), i)
+    assert got[41]["text"] == "last" and gone[42]
+
+
 def test_repeated_passages_equal_all_windows(docs, empty, scratch):
     length = 60
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
