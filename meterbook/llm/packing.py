@@ -1,13 +1,14 @@
 """Mixture-controlled packing: deficit round-robin over the sources fills every sequence.
 
-Each source is a queue of documents. In every round a source's deficit grows by its quantum,
-its share of the target mixture times ``round_tokens``; it sends documents while the deficit
-covers them and carries the rest over. While a queue has documents, those through document d
-were sent by round r exactly if their tokens number at most ``r * quantum``. So the round of a
-document is ``ceil(tokens of its source up to its end / quantum)``, a running sum that Spark
-computes in parallel, with no state to hand from window to window or from partition to partition.
-Documents in the order of (round, source, place in the queue) form one stream of tokens, which is
-cut into full sequences.
+Each source is a queue of documents. With every window of ``window`` tokens a source's deficit grows by its
+quantum, its share of the target mixture times ``window``. As soon as the deficit covers a turn, the source sends that many
+tokens and carries the rest over. A turn is the quantum in whole tokens; sources with a small share save up for ``least`` tokens,
+so that documents aren't cut into crumbs. Sources start at different points of their turns, or small ones would all send at once.
+
+While a queue has documents, its turn ``j`` is due when ``j`` turns' worth of deficit has grown. So the due time of every
+piece of a document follows from the tokens ahead of it in its queue, a running sum that Spark computes in parallel,
+with no state to hand from window to window or from partition to partition. The pieces in the order of
+their due times form one stream of tokens, which is cut into full sequences.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from meterbook.llm.encoding import encode_all, encoder, tokenizer_file
 from meterbook.llm.tables import kept, run_folder, table
 
 WINDOW_TOKENS = 1024
+#: Tokens that a source sends at a time at least.
+LEAST_TOKENS = 64
 #: Parts of one queue, or of the whole stream, that are summed on their own.
 SUM_PARTS = 1024
 
@@ -62,11 +65,12 @@ def _sums_before(rows: DataFrame, keys: list[str], part: str, order: list[str |
     return rows.join(starts, [*keys, part]).withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop("_start")
 
 
-def schedule(lengths: DataFrame, targets: DataFrame | None = None, round_tokens: int = 64 * WINDOW_TOKENS) -> DataFrame:
-    """Place documents (row_id, source, n_tokens) in one token stream: adds ``position``, the tokens before each.
+def schedule(lengths: DataFrame, targets: DataFrame | None = None, window: int = WINDOW_TOKENS, least: int = LEAST_TOKENS) -> DataFrame:
+    """Place documents (row_id, source, n_tokens) piece by piece in one token stream.
 
+    Returns row_id and ``pieces``: start (the document's tokens before the piece), length and position (the stream's tokens before it).
     ``targets`` (source, weight) sets the mixture; by default each source has the share of its
-    tokens, so that all queues end together. Sources without a positive weight come last. Every document is placed.
+    tokens, so that all queues end together. Sources without a positive weight come last. Every token is placed.
     """
     queue = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))  # no source is a queue of its own
     rows = lengths.select("row_id", queue.alias("queue"), "n_tokens")
@@ -77,17 +81,26 @@ def schedule(lengths: DataFrame, targets: DataFrame | None = None, round_tokens:
         wanted = targets.groupBy(queue.alias("queue")).agg(F.sum("weight").cast("double").alias("weight"))
         weights = supply.join(wanted, "queue", "left").select("queue", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
     total = weights.agg(F.sum("weight").alias("all_weights"))
-    quanta = weights.join(F.broadcast(total)).select("queue", F.greatest(F.lit(1e-6), F.lit(float(round_tokens)) * F.col("weight") / F.col("all_weights")).alias("quantum"))
+    quantum = F.greatest(F.lit(1e-6), F.lit(float(window)) * F.col("weight") / F.col("all_weights"))
+    phase = F.pmod(F.xxhash64("queue"), F.lit(1 << 20)) / (1 << 20)
+    quanta = weights.join(F.broadcast(total)).select("queue", quantum.alias("quantum"), F.greatest(F.lit(least), F.round(quantum)).cast("long").alias("turn"), phase.alias("phase"))
 
     # Inside a queue the order is a fixed shuffle of its rows, cut into parts of even size.
     mixed = rows.withColumn("_mix", F.xxhash64("row_id"))
     queued = _sums_before(mixed.withColumn("_part", F.shiftright(F.col("_mix"), 54)), ["queue"], "_part", ["_mix", "row_id"], "n_tokens", "_ahead")
-    turns = queued.join(quanta, "queue").select("row_id", "queue", "n_tokens", "_ahead", F.ceil((F.col("_ahead") + F.col("n_tokens")) / F.col("quantum")).alias("turn"))
+    end = F.col("_ahead") + F.col("n_tokens")
+    turns = queued.join(quanta, "queue").withColumn("_turn", F.explode(F.sequence(F.expr("_ahead div turn"), F.expr("(_ahead + n_tokens - 1) div turn"))))
+    begin = F.greatest("_ahead", F.col("_turn") * F.col("turn"))
+    pieces = turns.select(
+        "row_id", "queue", (begin - F.col("_ahead")).alias("start"), (F.least(end, (F.col("_turn") + 1) * F.col("turn")) - begin).alias("length"),
+        ((F.col("_turn") + F.col("phase")) * F.col("turn") / F.col("quantum")).alias("due"), begin.alias("_begin"),
+    )
 
-    # Rounds have even sizes, so ranges of them are even parts of the stream.
-    last = turns.agg(F.max("turn").alias("last_turn"))
-    parts = turns.join(F.broadcast(last)).withColumn("_part", F.floor(F.col("turn") * F.lit(SUM_PARTS) / (F.col("last_turn") + 1)))
-    return _sums_before(parts, [], "_part", ["turn", "queue", "_ahead", "row_id"], "n_tokens", "position").select("row_id", "position")
+    # Equal spans of time hold about as many tokens, so they are even parts of the stream.
+    last = quanta.join(supply, "queue").agg(F.max((F.col("tokens") + F.col("turn")) / F.col("quantum")).alias("last_due"))
+    parts = pieces.join(F.broadcast(last)).withColumn("_part", F.floor(F.col("due") * F.lit(SUM_PARTS) / (F.col("last_due") + 1)))
+    placed = _sums_before(parts, [], "_part", ["due", "queue", "_begin"], "length", "position")
+    return placed.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("start", "length", "position"))).alias("pieces"))
 
 
 def pack(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, window: int = WINDOW_TOKENS, targets: DataFrame | None = None, with_ids: bool = True) -> DataFrame:
@@ -103,7 +116,7 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, window: int
     spark = docs.sparkSession
     stored = kept(tokenized(docs, tokenizer, end), folder, "tokens")
     total = stored.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    placed = stored.join(schedule(stored.drop("ids"), targets), "row_id")
+    placed = stored.join(schedule(stored.drop("ids"), targets, window, min(LEAST_TOKENS, window)), "row_id")
 
     full, rest = divmod(total, window)
     tail = [1 << b for b in reversed(range(window.bit_length())) if rest >> b & 1]
@@ -113,24 +126,24 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, window: int
         kind = encoder(tokenizer).kind
         for batch in batches:
             out: dict[str, list] = {name: [] for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")}
-            for doc, at, packed in zip(batch.column("doc_id").to_pylist(), batch.column("position").to_pylist(), batch.column("ids").to_pylist()):
+            for doc, sent, packed in zip(batch.column("doc_id").to_pylist(), batch.column("pieces").to_pylist(), batch.column("ids").to_pylist()):
                 ids = np.array(array(kind, packed), "<u4")
-                begin = 0
-                while begin < len(ids):
-                    spot = at + begin
-                    if spot < full * window:
-                        sequence, offset = divmod(spot, window)
-                        room = window - offset
-                    else:
-                        k = int(np.searchsorted(edges, spot, side="right"))
-                        sequence, offset, room = full + k - 1, spot - int(edges[k - 1]), int(edges[k]) - spot
-                    piece = ids[begin : begin + room]
-                    for name, value in zip(out, (doc, begin, len(piece), zlib.crc32(piece), len(ids), sequence, offset, piece if with_ids else None)):
-                        out[name].append(value)
-                    begin += len(piece)
+                for turn in sent:
+                    begin, end, spot = turn["start"], turn["start"] + turn["length"], turn["position"]
+                    while begin < end:
+                        if spot < full * window:
+                            sequence, offset = divmod(spot, window)
+                            room = window - offset
+                        else:
+                            k = int(np.searchsorted(edges, spot, side="right"))
+                            sequence, offset, room = full + k - 1, spot - int(edges[k - 1]), int(edges[k]) - spot
+                        piece = ids[begin : min(end, begin + room)]
+                        for name, value in zip(out, (doc, begin, len(piece), zlib.crc32(piece), len(ids), sequence, offset, piece if with_ids else None)):
+                            out[name].append(value)
+                        begin, spot = begin + len(piece), spot + len(piece)
             yield pa.RecordBatch.from_arrays([pa.array(out[n], pa.list_(pa.int64()) if n == "ids" else pa.int64()) for n in out], names=list(out))
 
-    pieces = placed.select("doc_id", "position", "ids").mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<long>")
+    pieces = placed.select("doc_id", "pieces", "ids").mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<long>")
     return pieces if with_ids else pieces.drop("ids")
 
 

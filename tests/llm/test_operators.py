@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import math
 import random
@@ -76,18 +77,17 @@ def test_packing_places_every_id_once(odd, empty, scratch):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = packing.pack(odd, scratch + "/a", path, window=64).collect()
     enc = Encoder(path)
-    want = sorted(zlib.crc32(np.array([*enc.ids(r["text"] or ""), 0], "<u4")) for r in odd.collect())
-    whole: dict = {}
+    texts = {r["doc_id"]: np.array([*enc.ids(r["text"] or ""), 0], "<u4") for r in odd.collect()}
+    copies = collections.Counter(r["doc_id"] for r in odd.collect())
+    packed = {i: np.zeros(len(ids), int) for i, ids in texts.items()}
     sequences: dict = {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4"))
-    # Pieces of one document follow each other in the stream, so copies can't mix.
-    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
-        if r["start"] == 0:
-            whole[len(whole)] = []
-        whole[len(whole) - 1] += r["ids"]
-    assert sorted(zlib.crc32(np.array(x, "<u4")) for x in whole.values()) == want
+        span = slice(r["start"], r["start"] + r["length"])
+        assert r["ids"] == texts[r["doc_id"]][span].tolist() and r["ids_crc32"] == zlib.crc32(texts[r["doc_id"]][span])
+        assert r["doc_tokens"] == len(texts[r["doc_id"]])
+        packed[r["doc_id"]][span] += 1
+    assert all((times == copies[i]).all() for i, times in packed.items())
     for spans in sequences.values():
         at = 0
         for offset, length in sorted(spans):
@@ -97,6 +97,33 @@ def test_packing_places_every_id_once(odd, empty, scratch):
     assert packing.pack(empty, scratch + "/b", path).count() == 0
 
 
+def test_every_sequence_holds_the_mixture(spark):
+    """One source has half of all tokens, some have less than a turn a window; some documents are longer than many windows."""
+    rng = random.Random(9)
+    share = {"a": 50, "b": 20, "c": 15, None: 9, "d": 3, "e": 2, "f": 1}
+    rows = []
+    for source, percent in share.items():
+        left = percent * 2000
+        while left:
+            rows.append((len(rows), source, min(left, rng.choice((1, 30, 400, 9000)))))
+            left -= rows[-1][2]
+    for least in (1, 64):
+        sent = {r["row_id"]: r["pieces"] for r in packing.schedule(spark.createDataFrame(rows, "row_id long, source string, n_tokens long"), least=least).collect()}
+        stream = np.full(200_000, -1)
+        for row, source, tokens in rows:
+            assert sum(p["length"] for p in sent[row]) == tokens
+            for p in sent[row]:
+                assert (stream[p["position"] : p["position"] + p["length"]] == -1).all()
+                stream[p["position"] : p["position"] + p["length"]] = list(share).index(source)
+        for k, percent in enumerate(share.values()):
+            quantum = 1024 * percent / 100
+            held = np.array([(stream[at : at + 1024] == k).sum() for at in range(0, 195 * 1024, 1024)])
+            # A source is ahead or behind by about a turn at most, over any number of windows.
+            turn = max(least, quantum)
+            assert abs(np.cumsum(held) - quantum * np.arange(1, 196)).max() <= 1.5 * turn + 64, (percent, least)
+            assert abs(held - quantum).max() <= turn + 64
+
+
 def test_hypergeometric_draws_follow_their_distribution(spark):
     from pyspark.sql import functions as F
 
