@@ -86,10 +86,12 @@ def schedule(lengths: DataFrame, targets: DataFrame | None = None, window: int =
     quanta = weights.join(F.broadcast(total)).select("queue", quantum.alias("quantum"), F.greatest(F.lit(least), F.round(quantum)).cast("long").alias("turn"), phase.alias("phase"))
 
     # Inside a queue the order is a fixed shuffle of its rows, cut into parts of even size.
-    mixed = rows.withColumn("_mix", F.xxhash64("row_id"))
-    queued = _sums_before(mixed.withColumn("_part", F.shiftright(F.col("_mix"), 54)), ["queue"], "_part", ["_mix", "row_id"], "n_tokens", "_ahead")
+    mixed = rows.withColumn("_mix", F.xxhash64("row_id")).withColumn("_part", F.shiftright(F.col("_mix"), 54))
+    queued = _sums_before(mixed, ["queue"], "_part", ["_mix", "row_id"], "n_tokens", "_ahead")
     end = F.col("_ahead") + F.col("n_tokens")
-    turns = queued.join(quanta, "queue").withColumn("_turn", F.explode(F.sequence(F.expr("_ahead div turn"), F.expr("(_ahead + n_tokens - 1) div turn"))))
+    # Joined part by part: all rows of a large source never meet in one task.
+    shares = mixed.select("queue", "_part").distinct().join(quanta, "queue")
+    turns = queued.join(shares, ["queue", "_part"]).withColumn("_turn", F.explode(F.sequence(F.expr("_ahead div turn"), F.expr("(_ahead + n_tokens - 1) div turn"))))
     begin = F.greatest("_ahead", F.col("_turn") * F.col("turn"))
     pieces = turns.select(
         "row_id", "queue", (begin - F.col("_ahead")).alias("start"), (F.least(end, (F.col("_turn") + 1) * F.col("turn")) - begin).alias("length"),
