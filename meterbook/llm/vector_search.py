@@ -49,9 +49,9 @@ def estimate(codes: np.ndarray, corrections: np.ndarray, queries: np.ndarray) ->
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """vec_id, embedding and its length, where it has a finite direction."""
+    """vec_id, embedding and its length, where it has a finite direction. Rows repeated verbatim are one vector."""
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("dim")).filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine)
+    return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("dim")).filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).dropDuplicates(["vec_id", "embedding"])
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:

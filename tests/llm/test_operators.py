@@ -311,7 +311,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((300, 32))
     vectors[7] = vectors[3]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 32), (902, [float("nan")] * 32), (903, [None] * 32)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(i, vectors[i].tolist()) for i in (0, 0, 3, 111)] + [(900, None), (901, [0.0] * 32), (902, [float("nan")] * 32), (903, [None] * 32)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got: dict = {}
     for r in vector_search.search(vector_search.build_index(table, 100), table.filter("vec_id % 10 = 0"), 5).orderBy("query_id", "rank").collect():
@@ -323,3 +323,4 @@ def test_nearest_vectors_equal_brute_force(spark):
         near[q] = -2
         hits += len(set(got[q]) & set(np.argsort(-near, kind="stable")[:5].tolist()))
     assert len(got) == 30 and hits >= 0.9 * 150
+    assert all(len(set(near)) == len(near) == 5 for near in got.values())
