@@ -91,7 +91,7 @@ def start_quota_events(spark: SparkSession, usage_stream: DataFrame, order_strea
     both = requests.select(F.struct(*fields).alias("request"), F.lit(None).cast(order_type).alias("top_up"), "part").unionByName(
         order_stream.select(F.lit(None).cast(requests.select(F.struct(*fields).alias("r")).schema["r"].dataType).alias("request"), F.struct(*ORDER_FIELDS).alias("top_up"), _bucket("user_id").alias("part"))
     )
-    return both.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(folder, "ckpt")).trigger(availableNow=True).start()
+    return both.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", os.path.join(folder, "ckpt")).trigger(availableNow=True).start()
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

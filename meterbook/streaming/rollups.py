@@ -74,7 +74,7 @@ def start_rollups(spark: SparkSession, usage_stream: DataFrame, folder: str, tz:
 
     return (
         accept_stream(usage_stream, ROLLUP_PAYLOAD)
-        .writeStream.foreachBatch(sink)
+        .writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", os.path.join(folder, "ckpt"))
         .trigger(availableNow=True)
         .start()
@@ -154,7 +154,7 @@ def start_minute_metrics(spark: SparkSession, usage_stream: DataFrame, error_str
 
     q_usage = (
         accept_stream(usage_stream, ROLLUP_PAYLOAD)
-        .writeStream.foreachBatch(usage_sink)
+        .writeStream.outputMode("update").foreachBatch(usage_sink)
         .option("checkpointLocation", os.path.join(folder, "ckpt_usage"))
         .trigger(availableNow=True)
         .start()

@@ -43,7 +43,7 @@ def start_sessions(spark: SparkSession, usage_stream: DataFrame, folder: str, id
 
     return (
         accept_stream(usage_stream, ["account_id", "created_at"], part)
-        .writeStream.foreachBatch(sink)
+        .writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", os.path.join(folder, "ckpt"))
         .trigger(availableNow=True)
         .start()

@@ -139,3 +139,32 @@ def test_quota_event_stream_equals_batch(spark, sf0001, scratch):
         pd.testing.assert_frame_equal(_frame(got, "event_id"), _frame(want.select(*got.columns), "event_id"))
     events = spark.read.parquet(folder + "/events")
     assert want.count() > 0 and events.where("reset").select("user_id").distinct().count() < users.count()
+
+
+def test_request_keys_are_kept_by_spark_and_copies_are_new_once(spark, scratch):
+    from meterbook.sources.schemas import SCHEMAS
+    from meterbook.streaming.common import accept_stream, latest_labels
+    from tests.rows import frame
+
+    first = [
+        {"id": 5, "request_id": "a", "created_at": "2025-01-02 00:00:05", "input_tokens": 1},
+        {"id": 6, "request_id": None, "created_at": "2025-01-02 00:00:06"},
+    ]
+    # Copies of both rows, an earlier request of the same key, and one that was charged otherwise.
+    second = [*first, {"id": 4, "request_id": " a", "created_at": "2025-01-02 00:00:04", "input_tokens": 1}, {"id": 7, "request_id": "a", "created_at": "2025-01-02 00:00:07"}]
+    src, out = os.path.join(scratch, "usage"), os.path.join(scratch, "labels")
+    os.makedirs(src)
+    labels = accept_stream(spark.readStream.schema(SCHEMAS["usage_logs"]).parquet(src), ["input_tokens"])
+    # A Python call for each key would take longer than all other work.
+    plan = labels._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+    def sink(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    for rows in (first, second):
+        frame(spark, "usage_logs", rows).coalesce(1).write.mode("append").parquet(src)
+        labels.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start().awaitTermination()
+    events = spark.read.parquet(out)
+    assert {r["id"]: r["status"] for r in latest_labels(events).collect()} == {4: "applied", 5: "duplicate", 6: "rejected", 7: "conflict"}
+    assert sorted((r["id"], r["batch_id"], r["input_tokens"]) for r in events.where("is_new").collect()) == [(4, 1, 1), (5, 0, 1), (6, 0, 0), (7, 1, 0)]
