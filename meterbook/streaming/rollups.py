@@ -53,8 +53,8 @@ def _accepted_in_buckets(spark: SparkSession, folder: str, buckets: list[str]) -
 
 def _stage_usage(batch: DataFrame, batch_id: int, folder: str, tz: str) -> DataFrame:
     b = batch.withColumn("bucket", bucket_key(F.timestamp_micros("created_us"), tz)).withColumn("batch_id", F.lit(batch_id)).persist()
-    overwrite_partitions(b.where("is_new").select("id", *ROLLUP_PAYLOAD, "bucket", "batch_id"), os.path.join(folder, "rows"), ["bucket", "batch_id"])
-    overwrite_partitions(b.select("id", "request_id", "api_key_id", "status", "created_us", "bucket", "batch_id"), os.path.join(folder, "labels"), ["bucket", "batch_id"])
+    overwrite_partitions(b.where("is_new").select("id", *ROLLUP_PAYLOAD, "bucket", "batch_id"), os.path.join(folder, "rows"), ["bucket", "batch_id"], gather="bucket")
+    overwrite_partitions(b.select("id", "request_id", "api_key_id", "status", "created_us", "bucket", "batch_id"), os.path.join(folder, "labels"), ["bucket", "batch_id"], gather="bucket")
     return b
 
 
@@ -70,7 +70,7 @@ def start_rollups(spark: SparkSession, usage_stream: DataFrame, folder: str, tz:
         fresh = R.usage_hourly(_accepted_in_buckets(spark, folder, buckets), tz).withColumn("bucket", bucket_key("hour_start", tz))
         spine = spark.createDataFrame([(h,) for h in buckets], "bucket string")
         result = spine.join(fresh, "bucket", "left").withColumn("requests", F.coalesce("requests", F.lit(0)).cast("long"))
-        overwrite_partitions(result, out, ["bucket"])
+        overwrite_partitions(result, out, ["bucket"], gather="bucket")
 
     return (
         accept_stream(usage_stream, ROLLUP_PAYLOAD)

@@ -29,8 +29,8 @@ def start_sessions(spark: SparkSession, usage_stream: DataFrame, folder: str, id
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        overwrite_partitions(b.where("is_new").select("id", "account_id", "api_key_id", "created_at", "part", "batch_id"), rows_p, ["part", "batch_id"])
-        overwrite_partitions(b.select("id", "request_id", "api_key_id", "status", "created_us", "part", "batch_id"), labels_p, ["part", "batch_id"])
+        overwrite_partitions(b.where("is_new").select("id", "account_id", "api_key_id", "created_at", "part", "batch_id"), rows_p, ["part", "batch_id"], gather="part")
+        overwrite_partitions(b.select("id", "request_id", "api_key_id", "status", "created_us", "part", "batch_id"), labels_p, ["part", "batch_id"], gather="part")
         parts = [r[0] for r in b.select("part").distinct().collect()]
         b.unpersist()
         if not parts:
@@ -39,7 +39,7 @@ def start_sessions(spark: SparkSession, usage_stream: DataFrame, folder: str, id
         ok = latest_labels(read_or_empty(spark, labels_p, LABEL_COLUMNS).where(F.col("part").isin(parts))).where(F.col("status").isin(*ACCEPTED_STATUSES)).select("id")
         sessions = traffic_sessions(rows.join(ok, "id", "left_semi"), ["account_id", "api_key_id"], idle_minutes).withColumn("part", part)
         spine = spark.createDataFrame([(p,) for p in parts], "part long")
-        overwrite_partitions(spine.join(sessions, "part", "left"), out, ["part"])
+        overwrite_partitions(spine.join(sessions, "part", "left"), out, ["part"], gather="part")
 
     return (
         accept_stream(usage_stream, ["account_id", "created_at"], part)

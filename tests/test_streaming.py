@@ -168,3 +168,11 @@ def test_request_keys_are_kept_by_spark_and_copies_are_new_once(spark, scratch):
     events = spark.read.parquet(out)
     assert {r["id"]: r["status"] for r in latest_labels(events).collect()} == {4: "applied", 5: "duplicate", 6: "rejected", 7: "conflict"}
     assert sorted((r["id"], r["batch_id"], r["input_tokens"]) for r in events.where("is_new").collect()) == [(4, 1, 1), (5, 0, 1), (6, 0, 0), (7, 1, 0)]
+
+
+def test_staged_rows_of_a_day_lie_in_one_file(spark, sf0001, scratch):
+    for job, folder, tables in ((rollups.stream_rollups, "roll", ["rows", "labels", "hourly"]),):
+        job(spark, sf0001, folder=os.path.join(scratch, folder))
+        for table in tables:
+            files = spark.read.parquet(os.path.join(scratch, folder, table)).select(F.input_file_name().alias("f"), "bucket").distinct()
+            assert files.groupBy("bucket").count().where("count > 1").count() == 0, table
