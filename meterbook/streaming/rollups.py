@@ -136,7 +136,7 @@ def start_minute_metrics(spark: SparkSession, usage_stream: DataFrame, error_str
         result = spine.join(fresh, "bucket", "left").withColumn("successes", F.coalesce("successes", F.lit(0)).cast("long")).withColumn(
             "errors", F.coalesce("errors", F.lit(0)).cast("long")
         )
-        overwrite_partitions(result, out, ["bucket"])
+        overwrite_partitions(result, out, ["bucket"], gather="bucket")
 
     def usage_sink(batch: DataFrame, batch_id: int) -> None:
         b = _stage_usage(batch, batch_id, folder, "UTC")
@@ -149,7 +149,7 @@ def start_minute_metrics(spark: SparkSession, usage_stream: DataFrame, error_str
         b = batch.select("id", "created_at", "is_count_tokens", "status_code", "upstream_errors").withColumn("bucket", bucket_key("created_at", "UTC")).withColumn(
             "batch_id", F.lit(batch_id)
         )
-        overwrite_partitions(b, err_path, ["bucket", "batch_id"])
+        overwrite_partitions(b, err_path, ["bucket", "batch_id"], gather="bucket")
         recompute(_touched(b))
 
     q_usage = (

@@ -171,7 +171,7 @@ def test_request_keys_are_kept_by_spark_and_copies_are_new_once(spark, scratch):
 
 
 def test_staged_rows_of_a_day_lie_in_one_file(spark, sf0001, scratch):
-    for job, folder, tables in ((rollups.stream_rollups, "roll", ["rows", "labels", "hourly"]),):
+    for job, folder, tables in ((rollups.stream_rollups, "roll", ["rows", "labels", "hourly"]), (rollups.stream_minute_metrics, "minutes", ["errors", "minutes"])):
         job(spark, sf0001, folder=os.path.join(scratch, folder))
         for table in tables:
             files = spark.read.parquet(os.path.join(scratch, folder, table)).select(F.input_file_name().alias("f"), "bucket").distinct()
