@@ -53,9 +53,9 @@ def start_quota_events(spark: SparkSession, usage_stream: DataFrame, order_strea
         b = batch.withColumn("batch_id", F.lit(batch_id)).persist()
         usage, orders = b.where("request IS NOT NULL"), b.where("top_up IS NOT NULL").select("top_up.*", "part", "batch_id")
         usage = usage.select("request.*", "part", "batch_id")
-        overwrite_partitions(usage.where("is_new").select("id", *CHARGE_PAYLOAD, "part", "batch_id"), rows_p, ["part", "batch_id"])
-        overwrite_partitions(usage.select("id", "request_id", "api_key_id", "status", "created_us", "part", "batch_id"), labels_p, ["part", "batch_id"])
-        overwrite_partitions(orders, orders_p, ["part", "batch_id"])
+        overwrite_partitions(usage.where("is_new").select("id", *CHARGE_PAYLOAD, "part", "batch_id"), rows_p, ["part", "batch_id"], gather="part")
+        overwrite_partitions(usage.select("id", "request_id", "api_key_id", "status", "created_us", "part", "batch_id"), labels_p, ["part", "batch_id"], gather="part")
+        overwrite_partitions(orders, orders_p, ["part", "batch_id"], gather="part")
         parts = [r[0] for r in b.select("part").distinct().collect() if r[0] is not None]
 
         latest = read_or_empty(spark, latest_p, LATEST_COLUMNS).where(F.col("part").isin(parts))
@@ -81,7 +81,7 @@ def start_quota_events(spark: SparkSession, usage_stream: DataFrame, order_strea
         place = _place(F.when(F.col("kind") == "charge", 1).otherwise(0))
         now = balances.groupBy("user_id").agg(F.max(place).alias("place"), F.max_by("balance_after", place).alias("balance_after")).withColumn("part", _bucket("user_id"))
         unchanged = latest.join(now.select("user_id").unionByName(late).distinct(), "user_id", "left_anti")
-        overwrite_partitions(unchanged.unionByName(now), latest_p, ["part"])
+        overwrite_partitions(unchanged.unionByName(now), latest_p, ["part"], gather="part")
         for df in (balances, late, b):
             df.unpersist()
 

@@ -176,3 +176,12 @@ def test_staged_rows_of_a_day_lie_in_one_file(spark, sf0001, scratch):
         for table in tables:
             files = spark.read.parquet(os.path.join(scratch, folder, table)).select(F.input_file_name().alias("f"), "bucket").distinct()
             assert files.groupBy("bucket").count().where("count > 1").count() == 0, table
+
+
+def test_staged_charges_of_a_user_group_lie_in_one_file(spark, sf0001, scratch):
+    from meterbook.streaming.quota import stream_quota_events
+
+    stream_quota_events(spark, sf0001, folder=scratch)
+    for table in ("rows", "labels", "orders", "latest"):
+        files = spark.read.parquet(os.path.join(scratch, table)).select(F.input_file_name().alias("f"), "part").distinct()
+        assert files.groupBy("part").count().where("count > 1").count() == 0, table
