@@ -1,17 +1,17 @@
-"""Language-model scores by context-tree weighting over the bytes of words.
+"""Language-model scores by context-tree weighting over the bytes of texts.
 
 A text is its words, lower-cased, each closed by a space, and one end sign. Every byte is eight
-binary decisions. For each decision and each context, the last 0 to ``DEPTH`` bytes of the word,
-Krichevsky-Trofimov estimates are mixed across all depths: with even odds a context stands for
-itself or is split by the byte before it, and the counts of the corpus decide between the two.
+binary decisions. For each decision and each context, the last 0 to ``DEPTH`` bytes of the text, spaces
+and earlier words included, Krichevsky-Trofimov estimates are mixed across all depths: with even odds a
+context stands for itself or is split by the byte before it, and the counts of the corpus decide between the two.
 
 Training documents fall into kinds, by default their languages, and each kind has a tree of its own. The
 kind of a scored text is taken as unknown: its probability is the mean over all trees.
 
-The model is computed in Spark from counts. Words are counted first, so frequent ones cost no more
-than rare ones. A context of two bytes and all longer ones that end with it form a subtree; subtrees
-are weighed in parallel and handed to the few contexts above them. The result is a table with the
-code length of each word, which grows with the corpus and is joined to the documents, never sent to one place.
+The model is computed in Spark from counts. A context of two bytes and all longer ones that end with it form a
+subtree; subtrees are weighed in parallel and handed to the few contexts above them. The result is a table with the
+code length of each byte in each context, which grows with the corpus. Every task keeps the most frequent rows at
+hand, a bounded number, and all others are joined to the documents.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm.tables import kept, run_folder, table
+from meterbook.llm.tables import kept, run_folder, slices, table
 
 #: Bytes of context at most; contexts of this length and the next byte fit in 64 bits.
 DEPTH = 5
@@ -34,16 +35,19 @@ DEPTH = 5
 TOP = 2
 #: Groups of subtrees that are weighed together.
 SUBTREE_PARTS = 256
-#: The most frequent words, whose code lengths every task keeps at hand; all others are joined.
-AT_HAND = 50_000
 #: Trees at most. The most frequent kinds get one each, and all further kinds share the last one.
 KINDS = 8
 #: The byte that ends a text. It can't occur in a word, as white space doesn't.
 END = 10
-#: Words that are put together from their bytes' scores in one piece of work.
-SPELLED_AT_ONCE = 200_000
-#: Different words that a task counts before it passes them on.
-COUNTED_AT_ONCE = 500_000
+#: The most frequent words and the most frequent bytes in context, which every task keeps at hand; all others are joined.
+WORDS_AT_HAND = 100_000
+BYTES_AT_HAND = 500_000
+#: Different words, or counted bytes in context, that a task holds before it passes them on.
+COUNTED_AT_ONCE = 4_000_000
+#: Bytes whose contexts are held at once.
+STRETCH = 2_000_000
+#: Bits for the number of a text among those looked up together. With a context and a byte they fit in 63 bits.
+TEXT_BITS = 15
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -81,68 +85,72 @@ def _matrix(frame: pd.DataFrame, name: str, kinds: int) -> np.ndarray:
     return frame[_columns(name, kinds)].to_numpy(float).T
 
 
-def word_counts(docs: DataFrame, kinds: int) -> DataFrame:
-    """word, c0, c1 ...: how often each word of ``text`` occurs in the training documents of each ``kind``.
+def _steps(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of each text, given as its words: the text's index, and the context and the byte packed into a number.
 
-    Documents whose kind is null are not learned from; words of these alone have 0.
+    The context runs on across spaces. Before a text it holds zeros.
     """
+    closed = [bytes(DEPTH) + b" ".join([*words, bytes([END])]) for words in texts]
+    sizes = np.fromiter(map(len, closed), np.int64, len(closed))
+    data = np.frombuffer(b"".join(closed), np.uint8)
+    owner = np.repeat(np.arange(len(closed), dtype=np.int32), sizes)
+    inside = np.ones(len(data), bool)
+    inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    for start in range(DEPTH, len(data), STRETCH):
+        end = min(start + STRETCH, len(data))
+        key = data[start:end].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            key |= data[start - back : end - back].astype(np.int64) << (8 * back)
+        yield owner[start:end][inside[start:end]], key[inside[start:end]]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[Counter] = [Counter() for _ in range(kinds)]
-        others: set[bytes] = set()
-
-        def rows() -> pa.RecordBatch:
-            words = list(others.union(*found))
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *[pa.array([f[w] for w in words], pa.int64()) for f in found]], names=["word", *_columns("c", kinds)])
-
-        for batch in batches:
-            for text, kind in zip(batch.column("text").to_pylist(), batch.column("kind").to_pylist()):
-                if kind is None:
-                    others.update(tokens(text))
-                else:
-                    found[kind].update(tokens(text))
-                    found[kind][b""] += 1
-            if sum(map(len, found)) + len(others) > COUNTED_AT_ONCE:
-                yield rows()
-                found, others = [Counter() for _ in range(kinds)], set()
-        # The end sign is scored even where nothing was learned.
-        others.add(b"")
-        yield rows()
 
-    types = ", ".join(f"{c} long" for c in _columns("c", kinds))
-    return docs.select("text", "kind").mapInArrow(count, f"word binary, {types}").groupBy("word").agg(*_sums("c", kinds))
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of bounded text and number."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1 << TEXT_BITS):
+            yield from slices(batch.slice(start, 1 << TEXT_BITS), STRETCH)
 
 
-def _steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of each word, its closing space included: the word's index, the context packed into a number, the byte.
+def counted(docs: DataFrame, kinds: int) -> DataFrame:
+    """How often each word and each byte after each context occurs in the training documents.
 
-    The empty word stands for the end of a text. Before a word's first byte the context holds zeros.
+    A row has either word and c, over all kinds, or key (context and byte) and n0, n1 ..., for each ``kind``.
+    Documents whose kind is null are not learned from; what occurs in these alone has 0.
     """
-    closed = [w + b" " if w else bytes([END]) for w in words]
-    sizes = np.fromiter(map(len, closed), np.int64, len(closed))
-    data = np.frombuffer(b"".join(closed), np.uint8)
-    owner = np.repeat(np.arange(len(closed)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    context = np.zeros(len(data), np.int64)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(data), np.int64)
-        before[back:] = data[:-back] if len(data) > back else 0
-        context |= np.where(place >= back, before, 0) << (8 * (back - 1))
-    return owner, context, data.astype(np.int64)
-
+    bits = 8 * (DEPTH + 1)
+    names = _columns("n", kinds)
 
-def context_counts(words: DataFrame, kinds: int) -> DataFrame:
-    """context, byte, n0, n1 ...: how often each byte follows each context of full depth, by kind. Contexts of unseen words have 0."""
+    def rows(words: Counter, found: list[np.ndarray], times: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        tagged, n = np.concatenate(found or [np.zeros(0, np.int64)]), np.concatenate(times or [np.zeros(0, np.int64)])
+        key, where = np.unique(tagged & ((1 << bits) - 1), return_inverse=True)
+        counts = [np.bincount(where, n * (tagged >> bits == k), len(key)).astype(np.int64) for k in range(kinds)]
+        none = lambda size, count, kind=pa.int64(): [pa.nulls(size, kind)] * count
+        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()), *none(len(words), kinds + 1)], names=["word", "c", "key", *names])
+        yield pa.RecordBatch.from_arrays([*none(len(key), 1, pa.binary()), *none(len(key), 1), pa.array(key), *map(pa.array, counts)], names=["word", "c", "key", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, context, byte = _steps(batch.column("word").to_pylist())
-            key, where = np.unique(context << 8 | byte, return_inverse=True)
-            n = [np.bincount(where, batch.column(c).to_numpy()[owner], len(key)).astype(np.int64) for c in _columns("c", kinds)]
-            yield pa.RecordBatch.from_arrays([pa.array(key >> 8), pa.array(key & 255), *map(pa.array, n)], names=["context", "byte", *_columns("n", kinds)])
+        # The end sign is scored even where nothing was learned.
+        words, found, times = Counter({b"": 0}), [], []
+        for part in _parts(batches):
+            texts = [tokens(text) for text in part.column("text").to_pylist()]
+            kind = pc.fill_null(part.column("kind"), kinds).to_numpy(zero_copy_only=False).astype(np.int64)
+            for k, text in zip(kind, texts):
+                if k < kinds:
+                    words.update(text)
+                    words[b""] += 1
+                else:
+                    words.update(dict.fromkeys(text, 0))
+            for owner, key in _steps(texts):
+                key, n = np.unique(kind[owner] << bits | key, return_counts=True)
+                found.append(key)
+                times.append(n)
+            if len(words) * 8 + sum(map(len, found)) > COUNTED_AT_ONCE:
+                yield from rows(words, found, times)
+                words, found, times = Counter(), [], []
+        yield from rows(words, found, times)
 
-    types = ", ".join(f"{c} long" for c in _columns("n", kinds))
-    return words.mapInArrow(count, f"context long, byte long, {types}").groupBy("context", "byte").agg(*_sums("n", kinds))
+    types = ", ".join(f"{c} long" for c in names)
+    return docs.select("text", "kind").mapInArrow(count, f"word binary, c long, key long, {types}").groupBy("word", "key").agg(F.sum("c").alias("c"), *_sums("n", kinds))
 
 
 class Level:
@@ -195,7 +203,7 @@ def _mix(levels: list[Level], first: int, context: np.ndarray, byte: np.ndarray,
 
 
 def byte_scores(counts: DataFrame, kinds: int, folder: str) -> DataFrame:
-    """context, byte, s0, s1 ...: the log10 probability of each byte after each context of full depth, by kind."""
+    """context, byte, n (over all kinds) and s0, s1 ..., the log10 probability of each byte after each context of full depth, by kind."""
     spark = counts.sparkSession
     root = F.col("context").bitwiseAND((1 << (8 * TOP)) - 1)
     counts = kept(counts.withColumn("part", F.pmod(F.xxhash64(root), F.lit(SUBTREE_PARTS))), folder, "contexts")
@@ -207,8 +215,8 @@ def byte_scores(counts: DataFrame, kinds: int, folder: str) -> DataFrame:
 
     # At most 2^16 contexts of 255 decisions, whatever the size of the corpus.
     types = ", ".join(f"{c} double" for p in parts for c in _columns(p, kinds))
-    tops = counts.groupBy("part").applyInPandas(subtree, f"key long, {types}").toPandas()
-    joint = Level.above(SimpleNamespace(key=tops["key"].to_numpy(), **{p: _matrix(tops, p, kinds) for p in parts}), TOP - 1)
+    tops = counts.groupBy("part").applyInPandas(subtree, f"key long, {types}").toArrow()
+    joint = Level.above(SimpleNamespace(key=tops["key"].to_numpy(), **{p: np.stack([tops[c].to_numpy() for c in _columns(p, kinds)]) for p in parts}), TOP - 1)
     shared = spark.sparkContext.broadcast(_tree(joint, TOP - 1, 0))
 
     def score(frame: pd.DataFrame) -> pd.DataFrame:
@@ -218,40 +226,22 @@ def byte_scores(counts: DataFrame, kinds: int, folder: str) -> DataFrame:
         _mix(_tree(_leaves(frame, kinds), DEPTH, TOP), TOP, context, byte, mixed, left)
         bits = (byte >> np.arange(7, -1, -1)[:, None] & 1)[:, None, :]
         scores = np.log10(np.where(bits, mixed, 1 - mixed)).sum(axis=0)
-        return pd.DataFrame({"context": context, "byte": byte} | dict(zip(_columns("s", kinds), scores)))
+        return pd.DataFrame({"context": context, "byte": byte, "n": _matrix(frame, "n", kinds).sum(axis=0)} | dict(zip(_columns("s", kinds), scores)))
 
     types = ", ".join(f"{c} double" for c in _columns("s", kinds))
-    return counts.groupBy("part").applyInPandas(score, f"context long, byte long, {types}")
+    return counts.groupBy("part").applyInPandas(score, f"context long, byte long, n double, {types}")
 
 
-def word_scores(words: DataFrame, kinds: int, folder: str) -> DataFrame:
-    """word, c (in all training documents) and s0, s1 ..., the log10 probability of the word and its closing space by kind.
-
-    The empty word stands for the end of a text.
-    """
-    scores = byte_scores(context_counts(words, kinds), kinds, folder)
-    parts = words.count() // SPELLED_AT_ONCE + 1
-    total = words.select("word", sum(F.col(c) for c in _columns("c", kinds)).alias("c"), F.pmod(F.xxhash64("word"), F.lit(parts)).alias("piece"))
-
-    def keys(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        owner, context, byte = _steps(frame["word"].tolist())
-        return owner, context << 8 | byte
-
-    # The words of a piece share most of their contexts, so each is asked for once.
-    def ask(frame: pd.DataFrame) -> pd.DataFrame:
-        key = np.unique(keys(frame)[1])
-        return pd.DataFrame({"piece": frame["piece"].iloc[0], "context": key >> 8, "byte": key & 255})
-
-    def spell(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        owner, key = keys(frame)
-        answers = answers.sort_values("key")
-        at = np.searchsorted(answers["key"].to_numpy(), key)
-        return pd.DataFrame({"word": frame["word"], "c": frame["c"]} | {s: np.bincount(owner, answers[s].to_numpy()[at], len(frame)) for s in _columns("s", kinds)})
-
-    asked = total.groupBy("piece").applyInPandas(ask, "piece long, context long, byte long")
-    answered = asked.join(scores, ["context", "byte"]).select("piece", (F.shiftleft("context", 8) + F.col("byte")).alias("key"), *_columns("s", kinds))
-    types = ", ".join(f"{c} double" for c in _columns("s", kinds))
-    return total.groupBy("piece").cogroup(answered.groupBy("piece")).applyInPandas(spell, f"word binary, c long, {types}")
+def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the greatest counts, down to a count at which they are ``most`` at most."""
+    size = F.floor(F.log2(F.col(count) + 1) * 8)
+    least, rows = None, 0
+    for r in table.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("size")).collect():
+        rows += r["rows"]
+        if rows > most:
+            break
+        least = r["size"]
+    return table.filter(F.lit(False) if least is None else size >= least)
 
 
 def score_texts(docs: DataFrame, folder: str, training: str, kind: str = "lang") -> DataFrame:
@@ -262,51 +252,66 @@ def score_texts(docs: DataFrame, folder: str, training: str, kind: str = "lang")
     words with add-one smoothing) and score, both as log10 probabilities. A missing text is empty
     and has its end alone, a missing kind is one more kind. Rows repeated verbatim are one document.
     """
-    named = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.when(F.expr(training), F.coalesce(F.expr(kind).cast("string"), F.lit(""))).alias("kind"))
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.when(F.expr(training), F.coalesce(F.expr(kind).cast("string"), F.lit(""))).alias("kind"))
     frequent_kinds = named.filter("kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS).collect()
     kinds = max(1, len(frequent_kinds))
     place = F.array_position(F.array(*[F.lit(r["kind"]) for r in frequent_kinds]).cast("array<string>"), F.col("kind"))
     numbered = named.select("text", F.when(place == 0, kinds - 1).otherwise(place - 1).cast("int").alias("kind"))
-    words = kept(word_counts(numbered, kinds), folder, "counts")
-    model = kept(word_scores(words, kinds, folder), folder, "words")
-    total, different = model.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    found = kept(counted(numbered, kinds), folder, "counts")
+    total, different = found.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     floor = float(np.log10(total + different + 1))
-    sums = ["n", "seen", "base", *_columns("s", kinds)]
+    words = found.filter("word is not null").select("word", "c")
+    context, byte = F.shiftright("key", 8).alias("context"), F.col("key").bitwiseAND(255).alias("byte")
+    names = _columns("s", kinds)
+    scores = byte_scores(found.filter("key is not null").select(context, byte, *_columns("n", kinds)), kinds, folder)
+    scores = kept(scores.select((F.shiftleft("context", 8) + F.col("byte")).alias("step"), "n", *names), folder, "scores")
 
-    # What one occurrence of a word adds to each sum.
-    added = model.select("word", "c", F.lit(1.0).alias("n"), (F.col("c") > 0).cast("double").alias("seen"), (F.log10(F.col("c") + 1) - floor).alias("base"), *_columns("s", kinds))
-    frequent = added.orderBy(F.desc("c"), "word").limit(AT_HAND).toPandas()
-    near = docs.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(frequent["word"])}, frequent[sums].to_numpy(float)))
+    near_words = most_frequent(words, "c", WORDS_AT_HAND).toArrow()
+    near_steps = most_frequent(scores, "n", BYTES_AT_HAND).toArrow().sort_by("step")
+    near = docs.sparkSession.sparkContext.broadcast((dict(zip(near_words["word"].to_pylist(), near_words["c"].to_pylist())), near_steps["step"].to_numpy(), np.stack([near_steps[s].to_numpy() for s in names])))
+    sums = ["n", "seen", "base", *names]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = near.value
-        for batch in batches:
-            owner, rare, times, own = [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                found = Counter(tokens(text))
-                found[b""] = 1
-                at = np.fromiter((known.get(w, -1) for w in found), np.int64, len(found))
-                count = np.fromiter(found.values(), np.int64, len(found))
-                own.append(count[at >= 0] @ values[at[at >= 0]])
-                far = [w for w in found if w not in known]
-                owner += [i] * (len(far) + 1)
-                rare += [*far, None]
-                times += [*count[at < 0].tolist(), 0]
-            rows = pa.array(owner, pa.int32())
-            table = np.zeros((len(owner), len(sums)))
-            table[[i for i, w in enumerate(rare) if w is None]] = np.reshape(own, (-1, len(sums)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("key").take(rows), pa.array(rare, pa.binary()), pa.array(times, pa.int64()), *map(pa.array, table.T.copy())], names=["doc_id", "key", "word", "times", *sums])
+        counts, steps, values = near.value
+        for part in _parts(batches):
+            texts = [tokens(text) for text in part.column("text").to_pylist()]
+            own = np.zeros((len(sums), len(texts)))
+            of_word, far_words, of_step, far_steps = [], [], [], []
+            for i, text in enumerate(texts):
+                c = np.fromiter((counts.get(w, -1) for w in (*text, b"")), np.int64, len(text) + 1)
+                far = np.flatnonzero(c < 0)
+                own[:3, i] = len(c), np.count_nonzero(c > 0), np.log10(c[c >= 0] + 1).sum() - floor * len(c)
+                of_word += [i] * len(far)
+                far_words += [text[at] if at < len(text) else b"" for at in far]
+            for owner, step in _steps(texts):
+                # In sorted order each search and each read is near the last one, which is several times faster.
+                both = np.sort(step << TEXT_BITS | owner)
+                owner, step = both & ((1 << TEXT_BITS) - 1), both >> TEXT_BITS
+                at = np.minimum(np.searchsorted(steps, step), max(len(steps) - 1, 0))
+                known = steps[at] == step if len(steps) else np.zeros(len(step), bool)
+                for k, value in enumerate(values, 3):
+                    own[k] += np.bincount(owner[known], value[at[known]], len(texts))
+                of_step.append(owner[~known])
+                far_steps.append(step[~known])
+            far_steps = np.concatenate(far_steps)
+            rows = pa.array(np.concatenate([np.arange(len(texts)), np.array(of_word, np.int64), *of_step]))
+            word = pa.concat_arrays([pa.nulls(len(texts), pa.binary()), pa.array(far_words, pa.binary()), pa.nulls(len(far_steps), pa.binary())])
+            step = pa.concat_arrays([pa.nulls(len(texts) + len(far_words), pa.int64()), pa.array(far_steps, pa.int64())])
+            nothing = pa.nulls(len(far_words) + len(far_steps), pa.float64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(rows), part.column("key").take(rows), word, step, *[pa.concat_arrays([pa.array(row), nothing]) for row in own]], names=["doc_id", "key", "word", "step", *sums])
 
     types = ", ".join(f"{c} double" for c in sums)
-    keyed = named.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("key"))
-    found = kept(keyed.mapInArrow(look_up, f"doc_id long, key long, word binary, times long, {types}"), folder, "found")
-    far = found.filter("word is not null").select("doc_id", "key", "word", "times").join(added, "word").select("doc_id", "key", *[(F.col("times") * F.col(c)).alias(c) for c in sums])
-    # Rows repeated verbatim add the same again; each has one row without a word.
-    everything = found.filter("word is null").select("doc_id", "key", F.lit(1).alias("copies"), *sums).unionByName(far.withColumn("copies", F.lit(0)))
+    keyed = named.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    parts = kept(keyed.mapInArrow(look_up, f"doc_id long, key long, word binary, step long, {types}"), folder, "found")
+    far_words = parts.filter("word is not null").select("doc_id", "key", "word").join(words, "word").select("doc_id", "key", (F.col("c") > 0).cast("double").alias("seen"), F.log10(F.col("c") + 1).alias("base"))
+    far_steps = parts.filter("step is not null").select("doc_id", "key", "step").join(scores.drop("n"), "step").drop("step")
+    # Rows repeated verbatim add the same again; each has one row of its own sums.
+    everything = parts.filter("n is not null").select("doc_id", "key", F.lit(1).alias("copies"), *sums)
+    everything = everything.unionByName(far_words, allowMissingColumns=True).unionByName(far_steps, allowMissingColumns=True)
     everything = everything.groupBy("doc_id", "key").agg(*[(F.sum(c) / F.sum("copies")).alias(c) for c in sums])
-    scores = F.array(*_columns("s", kinds))
-    best = F.array_max(scores)
-    odds = F.aggregate(scores, F.lit(0.0), lambda held, s: held + F.pow(F.lit(10.0), s - best))
+    each = F.array(*names)
+    best = F.array_max(each)
+    odds = F.aggregate(each, F.lit(0.0), lambda held, s: held + F.pow(F.lit(10.0), s - best))
     return everything.select(
         "doc_id", F.col("n").cast("long").alias("n_tokens"), F.col("seen").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (best + F.log10(odds / kinds)).alias("score")
     )

@@ -278,6 +278,26 @@ def test_context_model_beats_single_words_on_held_out_text(spark, empty, odd, sc
     assert [r["n_tokens"] for r in twice] == [len(context_model.tokens(made_up(2, 20)[3][1])) + 1]
 
 
+def test_the_order_of_words_changes_a_context_score(spark, scratch):
+    """Made-up texts: the last two hold the same words, and only one of them has the pairs that were learned."""
+    rows = [(i, "hot tea cold ice " * 5) for i in range(50)] + [(100, "hot tea cold ice"), (101, "ice cold tea hot")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r for r in context_model.score_texts(table, scratch, "doc_id < 50", "'x'").collect()}
+    assert scores[100]["base_score"] == pytest.approx(scores[101]["base_score"])
+    assert scores[100]["score"] > scores[101]["score"] + 3
+
+
+def test_context_scores_do_not_depend_on_what_is_at_hand(spark, odd, scratch, monkeypatch):
+    scored = lambda name: {(r["doc_id"], r["n_tokens"]): r for r in context_model.score_texts(odd, scratch + name, "doc_id % 3 != 1", "source").collect()}
+    near = scored("/near")
+    monkeypatch.setattr(context_model, "WORDS_AT_HAND", 20)
+    monkeypatch.setattr(context_model, "BYTES_AT_HAND", 50)
+    far = scored("/far")
+    assert near.keys() == far.keys()
+    for key, r in near.items():
+        assert list(far[key]) == pytest.approx(list(r))
+
+
 def test_misspelled_terms_count_and_quotation_softens():
     lexicon = toxicity.Lexicon({"idiot": 2.0, "worthless": 2.0})
     assert lexicon.weight("idiot") == lexicon.weight("idiots") == 2.0
