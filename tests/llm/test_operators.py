@@ -6,13 +6,17 @@ import collections
 import hashlib
 import math
 import random
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from meterbook.llm import context_model, exact_copies, mixing, packing, repeated_lines, repeated_passages, similar_texts, token_files, toxicity, vector_search
 from meterbook.llm.encoding import Encoder, tokenizer_file
+from meterbook.llm.tables import kept
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, key string"
 
@@ -221,6 +225,31 @@ def test_repeated_runs_of_short_lines_go_whatever_their_number(spark, scratch):
     assert got[41]["text"] == "last" and gone[42]
 
 
+def test_kept_tables_leave_no_shuffle_files(spark, scratch):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = files.getAllFiles().size()
+    kept(spark.range(1000).repartition(7, "id"), scratch, "numbers")
+    for _ in range(50):
+        if files.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert files.getAllFiles().size() <= before
+
+
+def test_many_texts_around_one_anchor_are_compared_in_little_memory():
+    count, length = 30_000, 400
+    text = np.random.default_rng(1).integers(97, 123, length + 8, dtype=np.uint8).tobytes()
+    frame = pd.DataFrame({"doc_id": np.arange(count), "key": np.arange(count), "anchor": 5, "start": 3, "offset": 20, "around": [text] * count})
+    tracemalloc.start()
+    try:
+        spans = pd.concat(repeated_passages.repeated_spans(iter([frame[: count // 2], frame[count // 2 :]]), length))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 10 * count * length
+    assert len(spans) == count and set(spans["low"]) == {3} and set(spans["high"]) == {3 + length + 8}
+
+
 def test_repeated_passages_equal_all_windows(docs, empty, scratch):
     length = 60
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
