@@ -33,6 +33,8 @@ SIGNATURES, PER_PARTITION = 56, 4
 SHARED = 3
 #: Shingles of one chunk of a family; larger families are compared chunk by chunk.
 CHUNK_SHINGLES = 500_000
+#: Words of bit sets that are compared with one set at a time.
+COMPARED_WORDS = 1_000_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -142,11 +144,11 @@ def _linked(sets: list[np.ndarray], label: np.ndarray) -> list[tuple[int, int]]:
     bits = np.zeros((len(sets), words), np.uint64)
     spot = shared[where[keep]]
     np.bitwise_or.at(bits, (owner[keep], spot >> 6), np.uint64(1) << (spot & 63).astype(np.uint64))
-    links, label = [], label.copy()
+    links, label, step = [], label.copy(), max(1, COMPARED_WORDS // max(1, words))
     for i in range(len(sets)):
         other = np.flatnonzero((label[i + 1 :] != label[i]) & (100 * np.minimum(size[i + 1 :], size[i]) >= SIMILARITY * np.maximum(size[i + 1 :], size[i]))) + i + 1
-        for at in range(0, len(other), 4096):
-            some = other[at : at + 4096]
+        for at in range(0, len(other), step):
+            some = other[at : at + step]
             common = np.bitwise_count(bits[some] & bits[i]).sum(axis=1, dtype=np.int64)
             for j in some[100 * common >= SIMILARITY * (size[some] + size[i] - common)]:
                 if label[j] != label[i]:

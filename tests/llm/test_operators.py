@@ -225,6 +225,21 @@ def test_repeated_runs_of_short_lines_go_whatever_their_number(spark, scratch):
     assert got[41]["text"] == "last" and gone[42]
 
 
+def test_sets_of_a_large_family_are_compared_in_little_memory():
+    pick = np.random.default_rng(1)
+    sets = [np.unique(pick.integers(0, 65_536, 64).astype(np.uint64)) for _ in range(3000)]
+    sets[-1] = sets[0]
+    connected = np.minimum(np.arange(len(sets)), 1)
+    tracemalloc.start()
+    try:
+        links = similar_texts._linked(sets, connected)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert links == [(0, len(sets) - 1)]
+    assert most < 45_000_000
+
+
 def test_kept_tables_leave_no_shuffle_files(spark, scratch):
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = files.getAllFiles().size()
