@@ -12,9 +12,10 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from meterbook.llm import context_model, exact_copies, mixing, packing, repeated_lines, repeated_passages, similar_texts, token_files, toxicity, vector_search
+from meterbook.llm import context_model, encoding, exact_copies, mixing, packing, repeated_lines, repeated_passages, similar_texts, token_files, toxicity, vector_search
 from meterbook.llm.encoding import Encoder, tokenizer_file
 from meterbook.llm.tables import kept
 
@@ -101,6 +102,18 @@ def test_packing_places_every_id_once(odd, empty, scratch):
     assert packing.pack(empty, scratch + "/b", path).count() == 0
 
 
+def test_packing_leaves_no_tokenizer_in_the_workers(odd, scratch):
+    path = tokenizer_file("byte_bpe_50k.json")
+
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": [path in encoding._encoders] * batch.num_rows})
+
+    packing.pack(odd, scratch + "/c", path, window=64).count()
+    after = odd.sparkSession.range(0, 64, 1, 8).mapInArrow(held, "held boolean")
+    assert not after.filter("held").count()
+
+
 def test_every_sequence_holds_the_mixture(spark):
     """One source has half of all tokens, some have less than a turn a window; some documents are longer than many windows."""
     rng = random.Random(9)
