@@ -179,14 +179,20 @@ def mix(docs: DataFrame) -> DataFrame:
     names = docs.columns
     rows = docs.select(F.struct(*names).alias("_row"), F.col("source").cast("string").alias("queue"), F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "text").alias("_mix"))
     rows = rows.withColumn("_part", F.shiftright(F.col("_mix"), 64 - SUM_PART_BITS))
+    # None of these is ever null, so the texts that the window has sent are in place for the join.
+    same = ["_none", "_name", "_part"]
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_none": F.col("queue").isNull(), "_name": F.coalesce("queue", F.lit(""))})
+
     # A source's order is cut into parts, so that a hot source is summed by many tasks.
     parts = rows.groupBy("queue", "_part").agg(F.sum("size").alias("_words"))
     ahead = Window.partitionBy("queue").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.withColumn("_start", F.coalesce(F.sum("_words").over(ahead), F.lit(0)))
     plan = draw_blocks(targets(parts.groupBy("queue").agg(F.sum("_words").alias("source_size"))))
-    inside = Window.partitionBy("queue", "_part").orderBy("_mix", "_row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    placed = placed.join(starts.select(F.col("queue").alias("_q"), F.col("_part").alias("_p"), "_start"), placed["queue"].eqNullSafe(F.col("_q")) & (F.col("_part") == F.col("_p")))
+    inside = Window.partitionBy(*same).orderBy("_mix", "_row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = identified(rows).withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    placed = placed.join(identified(starts).select(*same, "_start"), same)
     placed = placed.join(plan.withColumnRenamed("queue", "_plan"), placed["queue"].eqNullSafe(F.col("_plan")))
     first = F.col("_start") + F.col("_inside")
 

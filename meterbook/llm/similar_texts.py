@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm.tables import kept, run_folder, slices, table, text_key
+from meterbook.llm.tables import kept, run_folder, slices, table, text_key, tidy
 
 WORDS = 5
 #: Linked sets share at least this part of their union, in hundredths.
@@ -96,6 +96,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 def _members(docs: DataFrame) -> DataFrame:
     """doc_id, key, n, node (a fingerprint of the set) and its signatures."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words in Python take many times the room of their text, so few are held at once.
         for batch in (part for whole in batches for part in slices(whole)):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meterbook.llm.similar_texts import shingle_sets
-from meterbook.llm.tables import slices, table, text_key
+from meterbook.llm.tables import slices, table, text_key, tidy
 
 #: Labelled documents of each class that the lexicon is learned from; a fixed random sample beyond that.
 SAMPLE_PER_CLASS = 20_000
@@ -241,6 +241,7 @@ def near_copies(rows: np.ndarray) -> np.ndarray:
 def _with_families(sample: DataFrame) -> DataFrame:
     """``sample`` with ``family``, the same number for near copies of each other and null for a text without any."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = sketches(batch.column("text").to_pylist())
@@ -264,6 +265,7 @@ def unlikely(bad: Column, good: Column, toxic: int, clean: int) -> Column:
 def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The lexicon of the labelled sample. Near copies of a text count once, so that their rare words don't look frequent."""
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter()
@@ -297,6 +299,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
 def _known_words(sample: DataFrame, terms: dict[str, float], toxic: int, clean: int) -> list[str]:
     """Words close to a term that clean texts use too, and toxic ones not much more often."""
 
+    @tidy
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
         for batch in batches:
@@ -311,6 +314,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with the column ``toxicity``, from 0 to 1; a missing or empty text scores 0."""
     terms, known = lexicon.terms, lexicon.known
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Lexicon(terms, known)
         for batch in (part for whole in batches for part in slices(whole)):

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import collections
+import contextlib
 import hashlib
+import io
 import math
 import random
+import re
 import time
 import tracemalloc
 import zlib
 
 import numpy as np
 import pandas as pd
+import psutil
 import pyarrow as pa
 import pytest
 
 from meterbook.llm import context_model, encoding, exact_copies, mixing, packing, repeated_lines, repeated_passages, similar_texts, token_files, toxicity, vector_search
 from meterbook.llm.encoding import Encoder, tokenizer_file
-from meterbook.llm.tables import kept
+from meterbook.llm.tables import kept, tidy
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, key string"
 
@@ -159,6 +163,18 @@ def test_mixture_meets_its_targets(odd):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1
 
 
+def test_mixing_sends_texts_twice_at_most(docs):
+    spark, name = docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            mixing.mix(docs).explain("formatted")
+    finally:
+        spark.conf.set(name, before)
+    assert len(re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[[^\]]*_row", plan.getvalue())) == 2
+
+
 def test_exact_copies_keep_the_longest(spark, docs, scratch):
     from pyspark.sql import functions as F
 
@@ -264,6 +280,20 @@ def test_kept_tables_leave_no_shuffle_files(spark, scratch):
     assert files.getAllFiles().size() <= before
 
 
+def test_memory_of_a_task_is_given_back():
+    last = []
+
+    def work(batches):
+        for n in batches:
+            some = [bytes(2000) for _ in range(n)]
+            last.append(some[-1])  # lies behind the others, so they don't go by themselves
+            yield len(some)
+
+    held = psutil.Process().memory_info().rss
+    assert list(tidy(work)(iter([50_000]))) == [50_000]
+    assert psutil.Process().memory_info().rss - held < 50_000_000
+
+
 def test_many_texts_around_one_anchor_are_compared_in_little_memory():
     count, length = 30_000, 400
     text = np.random.default_rng(1).integers(97, 123, length + 8, dtype=np.uint8).tobytes()
